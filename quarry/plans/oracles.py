@@ -1,0 +1,10 @@
+"""Reference SQL (DuckDB dialect) stating what each query returns.
+
+Tables are registered as views under their own names.  Only queries whose
+result is fixed exactly have an entry: where a contract leaves a choice open
+(any row of a duplicated key, ties at a cut-off, samples, timings) or where
+DuckDB's Unicode case mapping differs from the JVM's, there is none, and the
+tests check those queries by their laws instead.
+"""
+
+ORACLES: dict[str, str] = {}
