@@ -78,3 +78,33 @@ def save_catalog_table(spark: SparkSession, base: str) -> DataFrame:
     location = run_dir(spark, "warehouse")
     save_table(read_table(spark, base, "customer_records"), "analytics.customers", location)
     return spark.sql("SELECT * FROM analytics.customers")
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+# ----------------------------------------------------------------------------
+
+_PAIR_COLUMNS = """t.transaction_id, t.amount, t.transaction_date, c.first_name, c.last_name, c.category"""
+
+JOIN_INNER_SQL = f"""SELECT t.customer_id, {_PAIR_COLUMNS}
+FROM transaction_records t JOIN customer_records c ON t.customer_id = c.customer_id"""
+
+JOIN_LEFT_SQL = f"""SELECT t.customer_id, {_PAIR_COLUMNS}
+FROM transaction_records t LEFT JOIN customer_records c ON t.customer_id = c.customer_id"""
+
+JOIN_RIGHT_SQL = f"""SELECT c.customer_id, {_PAIR_COLUMNS}
+FROM transaction_records t RIGHT JOIN customer_records c ON t.customer_id = c.customer_id"""
+
+JOIN_FULL_SQL = f"""SELECT coalesce(t.customer_id, c.customer_id) AS customer_id, {_PAIR_COLUMNS}
+FROM transaction_records t FULL JOIN customer_records c ON t.customer_id = c.customer_id"""
+
+JOIN_SEMI_SQL = """SELECT * FROM transaction_records t
+WHERE EXISTS (SELECT 1 FROM customer_records c WHERE c.customer_id = t.customer_id)"""
+
+JOIN_ANTI_SQL = """SELECT * FROM transaction_records t
+WHERE NOT EXISTS (SELECT 1 FROM customer_records c WHERE c.customer_id = t.customer_id)"""
+
+CUSTOMER_FULL_NAMES_SQL = """SELECT customer_id, first_name, last_name,
+       concat_ws(' ', first_name, last_name) AS full_name FROM customer_records"""
+
+ALL_CUSTOMERS_SQL = "SELECT * FROM customer_records"

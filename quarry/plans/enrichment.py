@@ -302,3 +302,52 @@ def category_summary_to_warehouse_job(spark: SparkSession, base: str) -> DataFra
                              jdbc_props={k: v for k, v in props.items() if v},
                              location=run_dir(spark, "warehouse"))
     return spark.table("analytics.transactions_summary")
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs whose result is fixed exactly.
+# ----------------------------------------------------------------------------
+
+# Valid transactions with the booking day parsed strictly as yyyy-MM-dd.
+VALID_TRANSACTIONS_CTE = """valid AS (
+  SELECT transaction_id, customer_id, amount,
+         CASE WHEN regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(transaction_date, '%Y-%m-%d')::DATE END AS transaction_date
+  FROM transaction_records
+  WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL AND amount IS NOT NULL
+    AND NOT isnan(amount) AND amount > 0)"""
+
+# Valid transactions with size tier, year and month.
+DERIVED_TRANSACTIONS_CTE = VALID_TRANSACTIONS_CTE + """,
+derived AS (
+  SELECT transaction_id, customer_id, amount, transaction_date,
+         CASE WHEN amount > 1000 THEN 'High' WHEN amount > 500 THEN 'Medium' ELSE 'Low' END
+           AS amount_category,
+         CAST(year(transaction_date) AS INTEGER) AS year,
+         CAST(month(transaction_date) AS INTEGER) AS month
+  FROM valid)"""
+
+CLEAN_TRANSACTIONS_SQL = "WITH " + VALID_TRANSACTIONS_CTE + " SELECT * FROM valid"
+
+DERIVE_TRANSACTION_COLUMNS_SQL = "WITH " + DERIVED_TRANSACTIONS_CTE + " SELECT * FROM derived"
+
+UNMATCHED_TRANSACTIONS_SQL = "WITH " + VALID_TRANSACTIONS_CTE + """
+SELECT * FROM valid v
+WHERE NOT EXISTS (SELECT 1 FROM customer_records c WHERE c.customer_id = v.customer_id)"""
+
+CLEANING_AUDIT_SQL = """
+WITH t AS (
+  SELECT *,
+         transaction_id IS NULL OR customer_id IS NULL OR amount IS NULL OR isnan(amount) AS missing,
+         CASE WHEN regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(transaction_date, '%Y-%m-%d')::DATE END AS parsed
+  FROM transaction_records)
+SELECT 'missing_required' AS rule, count(*) FILTER (WHERE missing)::BIGINT AS rows FROM t
+UNION ALL SELECT 'amount_not_positive', count(*) FILTER (WHERE NOT missing AND amount <= 0) FROM t
+UNION ALL SELECT 'date_unparsed', count(*) FILTER (WHERE transaction_date IS NOT NULL AND parsed IS NULL) FROM t
+UNION ALL SELECT 'date_missing', count(*) FILTER (WHERE transaction_date IS NULL) FROM t
+UNION ALL SELECT 'duplicate_transaction_row',
+  (SELECT count(*) FROM transaction_records) - (SELECT count(*) FROM (SELECT DISTINCT * FROM transaction_records))
+UNION ALL SELECT 'customer_filled', count(*) FILTER (WHERE first_name IS NULL OR last_name IS NULL OR category IS NULL)
+  FROM customer_records
+UNION ALL SELECT 'customer_duplicate_id', count(*) - count(DISTINCT customer_id) FROM customer_records"""

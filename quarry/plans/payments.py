@@ -89,3 +89,32 @@ def write_save_modes(spark: SparkSession, base: str) -> DataFrame:
     for r in results[1:]:
         df = df.unionByName(r)
     return df
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+# ----------------------------------------------------------------------------
+
+AMOUNT_IN_USD_SQL = """SELECT payment_id, amount, amount * CAST('1.1' AS DOUBLE) AS amount_usd
+FROM payment_records"""
+
+DAILY_PAYMENT_RECONCILIATION_SQL = """SELECT order_date, count(*)::BIGINT AS n,
+       sum(amount) AS total_amount,
+       count(*) FILTER (WHERE cust_id IS NOT NULL AND cust_id <> id)::BIGINT AS third_party,
+       count(*) FILTER (WHERE cust_id IS NULL)::BIGINT AS unbilled
+FROM payment_records GROUP BY order_date"""
+
+JOIN_PEOPLE_PAYMENTS_SQL = """SELECT p.id AS person_id, p.name, p.date, y.payment_id,
+       y.id AS payer_id, y.cust_id, y.order_date, y.amount
+FROM person_records p JOIN payment_records y ON p.id = y.cust_id AND p.date = y.order_date"""
+
+JOIN_PEOPLE_PAYMENT_AMOUNTS_SQL = """SELECT p.id, p.name, y.amount
+FROM person_records p JOIN payment_records y ON p.id = y.id"""
+
+ALL_PAYMENTS_SQL = "SELECT * FROM payment_records"
+
+SAVE_MODES_SQL = """
+SELECT 'overwrite' AS mode, payment_id, 1::BIGINT AS copies FROM payment_records
+UNION ALL SELECT 'append', payment_id, 2 FROM payment_records
+UNION ALL SELECT 'ignore', payment_id, 1 FROM payment_records
+UNION ALL SELECT 'errorifexists', payment_id, 1 FROM payment_records"""

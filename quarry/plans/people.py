@@ -286,3 +286,92 @@ STANDARDIZED_SCHEMA = (
     "last_login date, date date, manager_id bigint, raw_column string, name_clean string, "
     "category string"
 )
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB).  Name case mapping is left out: DuckDB's Unicode
+# case tables differ from the JVM's (for example for 'İ' and 'ß').
+# ----------------------------------------------------------------------------
+
+PERSON_COLUMNS = ("id, name, age, phone, status, amount, last_login, category, date, "
+                  "manager_id, raw_column")
+
+CATEGORY_SUMMARY_SQL = """SELECT category, count(*)::BIGINT AS total, avg(amount) AS avg_amount,
+       max(amount) AS max_amount FROM person_records GROUP BY category"""
+
+DROP_ROWS_ANY_NULL_SQL = """SELECT * FROM person_records
+WHERE id IS NOT NULL AND name IS NOT NULL AND age IS NOT NULL AND phone IS NOT NULL
+  AND status IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount) AND last_login IS NOT NULL
+  AND category IS NOT NULL AND date IS NOT NULL AND manager_id IS NOT NULL AND raw_column IS NOT NULL"""
+
+DROP_ROWS_MISSING_ID_AMOUNT_SQL = """SELECT * FROM person_records
+WHERE id IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)"""
+
+FILL_DEFAULTS_SQL = """SELECT id, name, age, phone, coalesce(status, 'Unknown') AS status,
+       CASE WHEN amount IS NULL OR isnan(amount) THEN 0.0 ELSE amount END AS amount,
+       last_login, category, date, manager_id, raw_column FROM person_records"""
+
+REPLACE_STATUS_PLACEHOLDERS_SQL = """SELECT id, name, age, phone,
+       CASE WHEN status IN ('N/A', '-') THEN 'Unknown' ELSE status END AS status,
+       amount, last_login, category, date, manager_id, raw_column FROM person_records"""
+
+DEDUP_ROWS_SQL = "SELECT DISTINCT * FROM person_records"
+
+DROP_AMOUNT_OUTLIERS_SQL = """SELECT * FROM person_records
+WHERE amount >= 0 AND amount <= 10000 AND NOT isnan(amount)"""
+
+SELECT_RENAME_SQL = "SELECT id, name AS customer_name FROM person_records"
+
+DROP_RAW_COLUMN_SQL = "SELECT * EXCLUDE (raw_column) FROM person_records"
+
+FILTER_ADULTS_SQL = "SELECT * FROM person_records WHERE age > 21"
+
+FILTER_ACTIVE_USERS_SQL = """SELECT * FROM person_records
+WHERE status = 'active' AND last_login IS NOT NULL"""
+
+FILTER_AMOUNT_PRESENT_SQL = "SELECT * FROM person_records WHERE amount IS NOT NULL"
+
+RISK_LEVEL_SQL = """SELECT id, amount,
+       CASE WHEN amount > 1000 THEN 'HIGH' WHEN amount > 500 THEN 'MEDIUM' ELSE 'LOW' END AS risk_level
+FROM person_records"""
+
+SQL_VIEW_QUERY_SQL = """SELECT category, count(*)::BIGINT AS n FROM person_records
+WHERE status = 'active' GROUP BY category"""
+
+CLEAN_PHONE_DIGITS_SQL = """SELECT id, phone, regexp_replace(phone, '[^0-9]', '', 'g') AS phone_clean
+FROM person_records"""
+
+IS_ADULT_SQL = "SELECT id, age, age >= 18 AS is_adult FROM person_records"
+
+AMOUNT_CATEGORY_SQL = """SELECT id, amount,
+       CASE WHEN amount IS NULL THEN NULL WHEN isnan(amount) THEN 'Low'
+            WHEN amount > 1000 THEN 'High' WHEN amount > 500 THEN 'Medium' ELSE 'Low' END
+         AS amount_category
+FROM person_records"""
+
+EMPLOYEE_MANAGER_NAMES_SQL = """SELECT e.id, e.name, m.name AS manager_name
+FROM person_records e JOIN person_records m ON e.manager_id = m.id"""
+
+MANAGER_SPAN_OF_CONTROL_SQL = """SELECT manager_id, count(DISTINCT id)::BIGINT AS n_reports,
+       manager_id IN (SELECT id FROM person_records) AS manager_known
+FROM person_records WHERE manager_id IS NOT NULL AND id <> manager_id GROUP BY manager_id"""
+
+REPORTING_CHAIN_SQL = """
+WITH RECURSIVE nodes AS (SELECT id, max(manager_id) AS p FROM person_records GROUP BY id),
+edges AS (
+  SELECT n.id, CASE WHEN m.id IS NOT NULL AND m.id <> n.id THEN m.id END AS nxt
+  FROM nodes n LEFT JOIN nodes m ON n.p = m.id),
+walk(start, cur, depth, visited) AS (
+  SELECT id, id, 0, [id] FROM edges
+  UNION ALL
+  SELECT w.start, e.nxt, w.depth + 1, list_append(w.visited, e.nxt)
+  FROM walk w JOIN edges e ON e.id = w.cur
+  WHERE e.nxt IS NOT NULL AND NOT list_contains(w.visited, e.nxt))
+SELECT start AS id, arg_max(cur, depth) AS top_id, max(depth)::INTEGER AS depth
+FROM walk GROUP BY start"""
+
+ALL_PEOPLE_SQL = "SELECT * FROM person_records"
+
+PEOPLE_TYPED_CSV_SQL = "SELECT id, name, amount, date FROM person_records"
+
+PEOPLE_HEADERLESS_CSV_SQL = "SELECT id, name FROM person_records"

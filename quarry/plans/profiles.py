@@ -46,3 +46,19 @@ def write_json_lines(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "profiles-json")
     write_json(_profiles(spark, base), out)
     return read_json(spark, out, schema=PROFILE_SCHEMA, multiline=False)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+# ----------------------------------------------------------------------------
+
+FLATTEN_PROFILE_FIELDS_SQL = """SELECT id, details.address.city AS city, details.phone AS phone
+FROM profile_records"""
+
+EXPLODE_PROFILE_ITEMS_SQL = "SELECT id, items, unnest(items) AS item FROM profile_records"
+
+CITY_ITEM_COUNTS_SQL = """SELECT city, item, count(*)::BIGINT AS n
+FROM (SELECT details.address.city AS city, unnest(items) AS item FROM profile_records)
+WHERE item IS NOT NULL GROUP BY city, item"""
+
+ALL_PROFILES_SQL = "SELECT * FROM profile_records"

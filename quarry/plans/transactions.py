@@ -20,6 +20,7 @@ from quarry.operators.enrichment import (
 from quarry.operators.ordering import estimate_rows, limit_rows, sample_rows, sort_rows
 from quarry.operators.partitioning import partition_sizes, repartition_by_key
 from quarry.operators.windows import window_time_series
+from quarry.plans.enrichment import DERIVED_TRANSACTIONS_CTE, VALID_TRANSACTIONS_CTE
 from quarry.session import read_table, run_dir
 from quarry.sinks.files import write_partitioned
 from quarry.sources.files import read_parquet
@@ -182,3 +183,66 @@ def cache_reused_transactions(spark: SparkSession, base: str) -> DataFrame:
     finally:
         kept.unpersist()
     return spark.createDataFrame([(r["amount_category"], r["n"]) for r in tiers], TIER_COUNT_SCHEMA)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs whose result is fixed exactly.
+# ----------------------------------------------------------------------------
+
+ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS n FROM transaction_records"
+
+ALL_TRANSACTIONS_SQL = "SELECT * FROM transaction_records"
+
+PARSE_TRANSACTION_DATES_SQL = """
+SELECT transaction_id, transaction_date,
+       CASE WHEN regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN try_strptime(transaction_date, '%Y-%m-%d')::DATE END AS parsed_date
+FROM transaction_records"""
+
+TRANSACTION_YEAR_MONTH_SQL = "WITH " + DERIVED_TRANSACTIONS_CTE + """
+SELECT transaction_id, transaction_date, year, month FROM derived"""
+
+CUSTOMER_SPEND_TOTALS_SQL = "WITH " + VALID_TRANSACTIONS_CTE + """
+SELECT customer_id, count(*)::BIGINT AS n, sum(amount) AS total_amount,
+       min(amount) AS min_amount, max(amount) AS max_amount
+FROM valid GROUP BY customer_id"""
+
+CUSTOMER_ACTIVITY_SPAN_SQL = "WITH " + VALID_TRANSACTIONS_CTE + """
+SELECT customer_id, min(transaction_date) AS first_date, max(transaction_date) AS last_date,
+       count(*)::BIGINT AS n, count(DISTINCT transaction_date)::BIGINT AS active_days
+FROM valid WHERE transaction_date IS NOT NULL GROUP BY customer_id"""
+
+CUSTOMER_RUNNING_TOTALS_SQL = "WITH " + VALID_TRANSACTIONS_CTE + """
+SELECT customer_id, transaction_id, transaction_date, amount,
+       lag(amount) OVER w AS prev_amount,
+       sum(amount) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total,
+       avg(amount) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg_3
+FROM valid WHERE transaction_date IS NOT NULL
+WINDOW w AS (PARTITION BY customer_id ORDER BY transaction_date, transaction_id, amount)"""
+
+CONFLICTING_TRANSACTION_IDS_SQL = """
+WITH v AS (
+  SELECT transaction_id, customer_id, amount, transaction_date, count(*) AS c
+  FROM transaction_records WHERE transaction_id IS NOT NULL GROUP BY ALL)
+SELECT transaction_id, sum(c)::BIGINT AS n_rows, count(*)::BIGINT AS n_versions,
+       min(amount) AS min_amount, max(amount) AS max_amount
+FROM v GROUP BY transaction_id HAVING count(*) > 1"""
+
+PROFILE_TABLE_SQL = """
+SELECT 1 AS position, 'transaction_id' AS column_name, 'bigint' AS data_type,
+       count(*)::BIGINT AS row_count, count(*) FILTER (WHERE transaction_id IS NULL)::BIGINT AS null_count
+FROM transaction_records
+UNION ALL SELECT 2, 'customer_id', 'bigint', count(*), count(*) FILTER (WHERE customer_id IS NULL)
+FROM transaction_records
+UNION ALL SELECT 3, 'amount', 'double', count(*), count(*) FILTER (WHERE amount IS NULL)
+FROM transaction_records
+UNION ALL SELECT 4, 'transaction_date', 'string', count(*), count(*) FILTER (WHERE transaction_date IS NULL)
+FROM transaction_records"""
+
+DERIVED_TRANSACTIONS_SQL = "WITH " + DERIVED_TRANSACTIONS_CTE + " SELECT * FROM derived"
+
+TIER_COUNTS_SQL = "WITH " + DERIVED_TRANSACTIONS_CTE + """
+SELECT amount_category, count(*)::BIGINT AS n FROM derived GROUP BY amount_category"""
+
+MARCH_2024_SQL = "WITH " + DERIVED_TRANSACTIONS_CTE + """
+SELECT * FROM derived WHERE year = 2024 AND month = 3"""
