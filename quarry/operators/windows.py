@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -24,27 +23,36 @@ from quarry.session import run_dir
 
 _GK, _TB, _PID = "_gk", "_tb", "_pid"
 _IDX, _CSUM, _P1, _P2 = "_idx", "_csum", "_p1", "_p2"
+_NEW = [_IDX, _CSUM, _P1, _P2]
 
 
 def _local_scan(value: str | None):
     """Per-partition pass over rows sorted by (group, order): positions, running
-    sums and the two previous values, carried across Arrow batches."""
+    sums and the two previous values, carried across Arrow batches.
+
+    Works on Arrow record batches (``mapInArrow``): input columns pass through
+    untouched, and null and NaN stay distinct in the added columns.
+    """
+    import pyarrow as pa
+
+    def arr(values, nulls):
+        return pa.array(values, type=pa.float64(), mask=nulls)
 
     def scan(batches):
         carry_gk = None
         carry_cnt = 0
         carry_sum = 0.0
-        carry_l1 = np.nan
-        carry_l2 = np.nan
-        for pdf in batches:
-            n = len(pdf)
+        # The group's last two values so far, each with a null flag.
+        carry = [(np.nan, True), (np.nan, True)]
+        for batch in batches:
+            n = batch.num_rows
             if n == 0:
-                cols = {_IDX: pd.Series([], dtype="int64")}
+                extra = [pa.array([], pa.int64())]
                 if value:
-                    cols.update({k: pd.Series([], dtype="float64") for k in (_CSUM, _P1, _P2)})
-                yield pdf.assign(**cols)
+                    extra += [pa.array([], pa.float64())] * 3
+                yield pa.RecordBatch.from_arrays(batch.columns + extra, names=batch.schema.names + _NEW[: len(extra)])
                 continue
-            gk = pdf[_GK].to_numpy(dtype=object)
+            gk = batch.column(_GK).to_numpy(zero_copy_only=False)
             new = np.empty(n, dtype=bool)
             new[0] = gk[0] != carry_gk
             if n > 1:
@@ -54,26 +62,34 @@ def _local_scan(value: str | None):
             cont = np.cumsum(new) == 0
             d = pos - start
             idx = d + 1 + np.where(cont, carry_cnt, 0)
-            cols = {_IDX: idx.astype("int64")}
+            extra = [pa.array(idx.astype("int64"))]
             if value:
-                v = pdf[value].to_numpy(dtype="float64", na_value=np.nan)
-                v0 = np.where(np.isnan(v), 0.0, v)
+                col = batch.column(value)
+                null = col.is_null().to_numpy(zero_copy_only=False)
+                v = col.to_numpy(zero_copy_only=False).astype("float64")
+                v0 = np.where(null, 0.0, v)
                 cs = np.cumsum(v0)
                 before = np.concatenate(([0.0], cs[:-1]))
                 local = cs - before[start] + np.where(cont, carry_sum, 0.0)
-                s1 = np.concatenate(([np.nan], v[:-1]))
-                s2 = np.concatenate(([np.nan, np.nan], v[:-2]))[:n]
-                c1 = np.where(cont, carry_l1, np.nan)
-                c2 = np.where(cont, carry_l2, np.nan)
-                p1 = np.where(d >= 1, s1, c1)
-                p2 = np.where(d >= 2, s2, np.where(d == 1, c1, c2))
-                cols.update({_CSUM: local, _P1: p1, _P2: p2})
+                s1v = np.concatenate(([np.nan], v[:-1]))
+                s1n = np.concatenate(([True], null[:-1]))
+                s2v = np.concatenate(([np.nan, np.nan], v[:-2]))[:n]
+                s2n = np.concatenate(([True, True], null[:-2]))[:n]
+                c1v = np.where(cont, carry[0][0], np.nan)
+                c1n = np.where(cont, carry[0][1], True)
+                c2v = np.where(cont, carry[1][0], np.nan)
+                c2n = np.where(cont, carry[1][1], True)
+                p1v = np.where(d >= 1, s1v, c1v)
+                p1n = np.where(d >= 1, s1n, c1n)
+                p2v = np.where(d >= 2, s2v, np.where(d == 1, c1v, c2v))
+                p2n = np.where(d >= 2, s2n, np.where(d == 1, c1n, c2n))
+                extra += [arr(local, None), arr(p1v, p1n), arr(p2v, p2n)]
                 carry_sum = float(local[-1])
-                carry_l1 = float(v[-1])
-                carry_l2 = float(p1[-1])
+                carry = [(float(v[-1]), bool(null[-1])), (float(p1v[-1]), bool(p1n[-1]))]
             carry_gk = gk[-1]
             carry_cnt = int(idx[-1])
-            yield pdf.assign(**cols)
+            yield pa.RecordBatch.from_arrays(batch.columns + extra,
+                                             names=batch.schema.names + _NEW[: len(extra)])
 
     return scan
 
@@ -91,7 +107,8 @@ def ordered_scan(
     ``index`` (1-based position in the group), and with ``value`` also
     ``running`` (sum through this row), ``prev1`` and ``prev2`` (the one and
     two rows before, null at the group's start).  Null values are skipped by
-    the running sum.  Ties in ``order`` are broken by a hash of the row.
+    the running sum; NaN propagates as in SQL.  Ties in ``order`` are broken
+    by a hash of the row.
     """
     spark = df.sparkSession
     cols = df.columns
@@ -109,7 +126,7 @@ def ordered_scan(
     if value:
         extra += [StructField(c, DoubleType()) for c in (_CSUM, _P1, _P2)]
     out_schema = StructType(ranged.schema.fields + extra)
-    scanned = ranged.mapInPandas(_local_scan(value), out_schema)
+    scanned = ranged.mapInArrow(_local_scan(value), out_schema)
 
     # Materialise once in the shared folder: the summary and the final rows
     # both read it, and the sort is not repeated.
@@ -181,7 +198,7 @@ def window_time_series(
     """Per group in ``order``: previous value, running total and the mean of
     this row and up to two preceding rows.  Skew-proof (see ``ordered_scan``).
 
-    ``value`` is expected to be free of NaN; nulls are skipped by the sums.
+    Nulls are skipped by the sum and the mean; NaN propagates, as in SQL.
     """
     if n != 3:
         raise ValueError("the moving average spans this row and the two before it")
