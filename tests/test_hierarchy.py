@@ -1,7 +1,5 @@
 """Reporting chains with cycles, self references and unknown managers."""
 
-from pyspark.sql import functions as F
-
 from quarry.operators.hierarchy import direct_reports, reporting_chain
 
 
@@ -34,4 +32,3 @@ def test_direct_reports(spark):
                                "id bigint, manager_id bigint")
     got = {r.manager_id: (r.n_reports, r.manager_known) for r in direct_reports(df).collect()}
     assert got == {1: (2, True), 77: (1, False)}
-    assert F is not None
