@@ -22,10 +22,11 @@ def parse_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
     parser itself rejects impossible days such as 2023-02-30.
     """
     c = _col(c)
-    parsed = F.try_to_date(c, fmt)
     if fmt == "yyyy-MM-dd":
-        return F.when(c.rlike(ISO_DAY_PATTERN), parsed)
-    return parsed
+        # Once the shape is fixed, a plain cast parses it (and rejects impossible
+        # days) several times faster than a pattern-driven parser.
+        return F.when(c.rlike(ISO_DAY_PATTERN), c.try_cast("date"))
+    return F.try_to_date(c, fmt)
 
 
 def date_part(c: Column | str, part: str) -> Column:

@@ -114,14 +114,52 @@ def join_left(l: DataFrame, r: DataFrame, keys) -> DataFrame:
     return join_on(l, r, keys, "left")
 
 
-def join_right(l: DataFrame, r: DataFrame, keys) -> DataFrame:
-    """All right rows, padded with nulls where nothing matches."""
-    return join_on(l, r, keys, "right")
+def _pad(df: DataFrame, like: DataFrame) -> DataFrame:
+    """``df`` with ``like``'s columns, those it lacks filled with typed nulls."""
+    have = set(df.columns)
+    return df.select(
+        [F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name)
+         for f in like.schema.fields]
+    )
+
 
+def _unmatched(side: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``side`` whose key is absent from ``other`` (null keys included).
+
+    ``other`` is first reduced to its distinct keys with a map-side partial
+    step, so a key repeated in a third of its rows becomes one row.
+    """
+    return side.join(other.select(*keys).distinct(), keys, "left_anti")
 
-def join_full(l: DataFrame, r: DataFrame, keys) -> DataFrame:
-    """All rows of both sides; the key is whichever side's value is present."""
-    return join_on(l, r, keys, "full")
+
+def join_right(l: DataFrame, r: DataFrame, keys, skew_safe: bool = True) -> DataFrame:
+    """All right rows, padded with nulls where nothing matches.
+
+    ``skew_safe`` computes it as the inner join plus the unmatched right rows.
+    Adaptive execution can split a hot key on either side of an inner join,
+    but a plain right outer join only on the right side.
+    """
+    keys = _keys(keys)
+    if not skew_safe:
+        return join_on(l, r, keys, "right")
+    inner = join_on(l, r, keys, "inner")
+    l2, r2 = _suffix_clashes(l, r, keys)
+    return inner.unionByName(_pad(_unmatched(r2, l2, keys), inner))
+
+
+def join_full(l: DataFrame, r: DataFrame, keys, skew_safe: bool = True) -> DataFrame:
+    """All rows of both sides; the key is whichever side's value is present.
+
+    ``skew_safe`` computes it as the left outer join plus the unmatched right
+    rows: adaptive execution cannot split skewed partitions of a full outer
+    join, but it can split the left side of a left outer join.
+    """
+    keys = _keys(keys)
+    if not skew_safe:
+        return join_on(l, r, keys, "full")
+    left = join_on(l, r, keys, "left")
+    l2, r2 = _suffix_clashes(l, r, keys)
+    return left.unionByName(_pad(_unmatched(r2, l2, keys), left))
 
 
 def join_semi(l: DataFrame, r: DataFrame, keys) -> DataFrame:

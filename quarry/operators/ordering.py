@@ -8,9 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sort_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Global sort.  Spark range-partitions on sampled bounds, so no task holds
-    more than its share of the rows unless a single sort value dominates."""
+def sort_rows(df: DataFrame, order: Sequence[Column], spread_ties: bool = True) -> DataFrame:
+    """Global sort.  Spark range-partitions on sampled bounds of the sort key.
+
+    Rows with equal sort values (many nulls, one popular amount) would all
+    fall into one range, so ``spread_ties`` appends a hash of the whole row
+    as the last key: equal values may then span partitions, and the order
+    among them, which the caller left open, is merely fixed.
+    """
+    if spread_ties:
+        order = [*order, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).asc()]
     return df.orderBy(*order)
 
 

@@ -17,7 +17,23 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    ByteType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from quarry.session import run_dir
 
@@ -26,7 +42,41 @@ _IDX, _CSUM, _P1, _P2 = "_idx", "_csum", "_p1", "_p2"
 _NEW = [_IDX, _CSUM, _P1, _P2]
 
 
-def _local_scan(value: str | None):
+_ATOMIC = (BooleanType, ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType,
+           StringType, DateType, TimestampType, TimestampNTZType, DecimalType, BinaryType)
+
+
+def _group_starts(batch, by: Sequence[str], tail):
+    """True where a row starts a new group, comparing with the previous row.
+
+    ``tail`` holds the previous batch's last row (one-element arrays per
+    column), or None at the start of the partition.  Null equals null and
+    NaN equals NaN, as in Spark's grouping.
+    """
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    n = batch.num_rows
+    change = np.zeros(n, dtype=bool)
+    for name in by:
+        col = batch.column(name)
+        full = pa.concat_arrays([tail[name], col]) if tail is not None else col
+        cur, prv = full.slice(1), full.slice(0, len(full) - 1)
+        same = pc.fill_null(pc.equal(cur, prv), False)
+        same = pc.or_(same, pc.and_(pc.is_null(cur), pc.is_null(prv)))
+        if pa.types.is_floating(col.type):
+            same = pc.or_(same, pc.fill_null(pc.and_(pc.is_nan(cur), pc.is_nan(prv)), False))
+        diff = ~same.to_numpy(zero_copy_only=False)
+        if tail is not None:
+            change |= diff
+        elif n > 1:
+            change[1:] |= diff
+    if tail is None:
+        change[0] = True
+    return change
+
+
+def _local_scan(by: Sequence[str], value: str | None):
     """Per-partition pass over rows sorted by (group, order): positions, running
     sums and the two previous values, carried across Arrow batches.
 
@@ -39,7 +89,7 @@ def _local_scan(value: str | None):
         return pa.array(values, type=pa.float64(), mask=nulls)
 
     def scan(batches):
-        carry_gk = None
+        tail = None
         carry_cnt = 0
         carry_sum = 0.0
         # The group's last two values so far, each with a null flag.
@@ -52,11 +102,7 @@ def _local_scan(value: str | None):
                     extra += [pa.array([], pa.float64())] * 3
                 yield pa.RecordBatch.from_arrays(batch.columns + extra, names=batch.schema.names + _NEW[: len(extra)])
                 continue
-            gk = batch.column(_GK).to_numpy(zero_copy_only=False)
-            new = np.empty(n, dtype=bool)
-            new[0] = gk[0] != carry_gk
-            if n > 1:
-                new[1:] = gk[1:] != gk[:-1]
+            new = _group_starts(batch, by, tail)
             pos = np.arange(n)
             start = np.maximum.accumulate(np.where(new, pos, 0))
             cont = np.cumsum(new) == 0
@@ -86,7 +132,7 @@ def _local_scan(value: str | None):
                 extra += [arr(local, None), arr(p1v, p1n), arr(p2v, p2n)]
                 carry_sum = float(local[-1])
                 carry = [(float(v[-1]), bool(null[-1])), (float(p1v[-1]), bool(p1n[-1]))]
-            carry_gk = gk[-1]
+            tail = {name: batch.column(name).slice(n - 1, 1) for name in by}
             carry_cnt = int(idx[-1])
             yield pa.RecordBatch.from_arrays(batch.columns + extra,
                                              names=batch.schema.names + _NEW[: len(extra)])
@@ -113,10 +159,13 @@ def ordered_scan(
     spark = df.sparkSession
     cols = df.columns
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn(_GK, F.to_json(F.struct(*[F.col(c) for c in by]))).withColumn(
-        _TB, F.xxhash64(*[F.col(c) for c in cols])
-    )
-    sort_keys = [F.col(_GK).asc(), *order, F.col(_TB).asc()]
+    keyed = df.withColumn(_TB, F.xxhash64(*[F.col(f"`{c}`") for c in cols]))
+    by = list(by)
+    if not all(isinstance(df.schema[c].dataType, _ATOMIC) for c in by):
+        # Nested group keys are compared through their JSON text.
+        keyed = keyed.withColumn(_GK, F.to_json(F.struct(*[F.col(c) for c in by])))
+        by = [_GK]
+    sort_keys = [*[F.col(c).asc_nulls_first() for c in by], *order, F.col(_TB).asc()]
     ranged = (
         keyed.repartitionByRange(n, *sort_keys)
         .sortWithinPartitions(*sort_keys)
@@ -126,7 +175,7 @@ def ordered_scan(
     if value:
         extra += [StructField(c, DoubleType()) for c in (_CSUM, _P1, _P2)]
     out_schema = StructType(ranged.schema.fields + extra)
-    scanned = ranged.mapInArrow(_local_scan(value), out_schema)
+    scanned = ranged.mapInArrow(_local_scan(by, value), out_schema)
 
     # Materialise once in the shared folder: the summary and the final rows
     # both read it, and the sort is not repeated.
@@ -141,12 +190,12 @@ def ordered_scan(
             F.max_by(value, _IDX).alias("l1"),
             F.max_by(_P1, _IDX).alias("l2"),
         ]
-    summary = mat.groupBy(_GK, _PID).agg(*aggs)
-    w = Window.partitionBy(_GK).orderBy(_PID)
+    summary = mat.groupBy(*by, _PID).agg(*aggs)
+    w = Window.partitionBy(*by).orderBy(_PID)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     off = summary.select(
-        _GK,
-        _PID,
+        *[F.col(c).alias(f"o_{c}") for c in by],
+        F.col(_PID).alias("o_pid"),
         F.sum("cnt").over(before).alias("o_cnt"),
         *(
             [
@@ -161,8 +210,11 @@ def ordered_scan(
         ),
     ).where(F.col("o_cnt").isNotNull())
     # At most one group per partition continues from earlier partitions, so
-    # ``off`` has at most one row per partition.
-    joined = mat.join(F.broadcast(off), [_PID, _GK], "left")
+    # ``off`` has at most one row per partition.  Group keys match null-safely.
+    cond = F.col(_PID) == F.col("o_pid")
+    for c in by:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"o_{c}"))
+    joined = mat.join(F.broadcast(off), cond, "left")
     exprs = {"index": (F.col(_IDX) + F.coalesce(F.col("o_cnt"), F.lit(0))).cast("long")}
     if value:
         exprs["running"] = F.col(_CSUM) + F.coalesce(F.col("o_sum"), F.lit(0.0))
