@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from quarry.functions.dates import parse_date
+from quarry.functions.segments import canonical_segment
 from quarry.operators.audit import rule_counts, surplus_rows
 from quarry.operators.enrichment import (
     CUSTOMER_SCHEMA,
@@ -179,6 +180,19 @@ def top_customers(enriched: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def segment_revenue(enriched: DataFrame) -> DataFrame:
+    """Transactions and revenue per canonical customer segment.
+
+    Dirty category spellings (case, blanks, placeholders) fold onto the known
+    segments; transactions without a customer count as 'Unknown'.
+    """
+    return (
+        enriched.withColumn("segment", canonical_segment("category"))
+        .groupBy("segment")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("revenue"))
+    )
+
+
 def unmatched_transactions(clean: DataFrame, customers: DataFrame) -> DataFrame:
     """Valid transactions whose customer is absent from the customer master."""
     ids = customers.select("customer_id")
@@ -238,6 +252,10 @@ def monthly_category_revenue_job(spark: SparkSession, base: str) -> DataFrame:
     return monthly_category_revenue(enriched_rows(*_inputs(spark, base)))
 
 
+def canonical_category_revenue_job(spark: SparkSession, base: str) -> DataFrame:
+    return segment_revenue(enriched_rows(*_inputs(spark, base)))
+
+
 def top_customers_per_category_job(spark: SparkSession, base: str) -> DataFrame:
     return top_customers(enriched_rows(*_inputs(spark, base)), 3)
 

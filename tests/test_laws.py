@@ -190,3 +190,17 @@ def test_stage_free_category_summary(spark, odd):
     assert set(out.category.dropna()) == set(rows.category.dropna())
     assert ("" in set(out.category)) == ("" in set(rows.category))
     assert isinstance(out, pd.DataFrame)
+
+
+def test_canonical_segments(spark, odd):
+    from quarry.functions.segments import SEGMENTS, canonical_segment
+
+    vals = [" retail", "RETAIL ", "Public sector", "N/A", "-", "", None, "\tOnline", "Mystery"]
+    df = spark.createDataFrame([(v,) for v in vals], "c string")
+    got = [r[0] for r in df.select(canonical_segment("c")).collect()]
+    assert got == ["Retail", "Retail", "Public Sector", "Unknown", "Unknown", "Unknown", "Unknown",
+                   "Online", "Other"]
+    out = enrichment.canonical_category_revenue_job(spark, odd).toPandas()
+    e = _enriched(spark, odd)
+    assert out.n.sum() == len(e) and math.isclose(out.revenue.sum(), e.amount.sum(), rel_tol=1e-9)
+    assert set(out.segment) <= set(SEGMENTS) | {"Unknown", "Other"}
