@@ -29,12 +29,19 @@ def limit_rows(df: DataFrame, n: int = 5, order: Sequence[Column] | None = None)
     return df.limit(n)
 
 
-def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Bernoulli sample: each row occurrence kept independently with ``fraction``.
-
-    Repeatable for the same seed and the same input layout.
+def sample_rows(df: DataFrame, fraction: float, seed: int, key: str | None = None) -> DataFrame:
+    """Sample about ``fraction`` of the rows.
+
+    Without ``key``: Bernoulli sampling, each row occurrence kept
+    independently; repeatable for the same seed and input layout.  With an
+    integer ``key``: all rows of a key are kept or dropped together by an
+    arithmetic hash of the key and the seed, repeatable anywhere (any engine
+    can evaluate ``((key * 2654435761 + seed) mod 2^32) < fraction * 2^32``).
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    if key is None:
+        return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    h = F.pmod(F.col(key).cast("long") * F.lit(2654435761) + F.lit(seed), F.lit(2**32))
+    return df.where(h < F.lit(int(fraction * 2**32)))
 
 
 def estimate_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
