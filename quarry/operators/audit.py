@@ -64,3 +64,38 @@ def surplus_rows(df: DataFrame, keys: list[str] | None = None, rule: str = "dupl
         .agg((F.sum("c") - F.count(F.lit(1))).alias("rows"))
         .select(F.lit(rule).alias("rule"), F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
     )
+
+
+STEP_METRICS_SCHEMA = "step string, rows_in bigint, rows_out bigint, error_rate double, seconds double"
+
+
+class StepRecorder:
+    """Row counts per pipeline step, observed while the job's own actions run.
+
+    ``mark(df, name)`` returns ``df`` with a row counter attached; the counts
+    arrive with the action that computes the rows, so measuring costs no
+    extra pass over the data.  ``table(spark, steps)`` turns them into
+    ``step, rows_in, rows_out, error_rate, seconds``.
+    """
+
+    def __init__(self) -> None:
+        from pyspark.sql import Observation
+
+        self._observation = Observation
+        self._obs: dict[str, object] = {}
+
+    def mark(self, df: DataFrame, name: str) -> DataFrame:
+        obs = self._observation(name)
+        self._obs[name] = obs
+        return df.observe(obs, F.count(F.lit(1)).alias("rows"))
+
+    def rows(self, name: str) -> int:
+        return int(self._obs[name].get.get("rows", 0))
+
+    def table(self, spark, steps: list[tuple[str, str, str, float]]) -> DataFrame:
+        """``steps``: (step, marker counted in, marker counted out, seconds)."""
+        out = []
+        for step, m_in, m_out, seconds in steps:
+            n_in, n_out = self.rows(m_in), self.rows(m_out)
+            out.append((step, n_in, n_out, (1.0 - n_out / n_in) if n_in else 0.0, float(seconds)))
+        return spark.createDataFrame(out, STEP_METRICS_SCHEMA)

@@ -18,13 +18,13 @@ import logging
 import time
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from quarry.functions.dates import parse_date
 from quarry.functions.segments import canonical_segment
-from quarry.operators.audit import rule_counts, surplus_rows
+from quarry.operators.audit import StepRecorder, rule_counts, surplus_rows
 from quarry.operators.enrichment import (
     CUSTOMER_SCHEMA,
     TRANSACTION_SCHEMA,
@@ -46,16 +46,6 @@ ENRICHED_SCHEMA = (
     "amount_category string, year int, month int, first_name string, last_name string, "
     "full_name string, category string"
 )
-STAGE_METRICS_SCHEMA = "step string, rows_in bigint, rows_out bigint, error_rate double, seconds double"
-
-
-def _count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
-def _rows(obs: Observation) -> int:
-    return int(obs.get.get("rows", 0))
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
@@ -80,15 +70,14 @@ def run_enrichment(
     Any error is logged and re-raised; the caller's session is left running.
     """
     opts = dict(LOSSLESS_CSV_READ, multiLine=str(multiline).lower())
+    rec = StepRecorder()
     kept = None
     try:
         t0 = time.monotonic()
-        tx_raw, o_tx = _count(read_csv_typed(spark, transactions_path, TRANSACTION_SCHEMA, **opts),
-                              "read_transactions")
-        cu_raw, o_cu = _count(read_csv_typed(spark, customers_path, CUSTOMER_SCHEMA, **opts),
-                              "read_customers")
-        tx_clean, o_txc = _count(clean_transactions(tx_raw), "clean_transactions")
-        cu_clean, o_cuc = _count(clean_customers(cu_raw), "clean_customers")
+        tx_raw = rec.mark(read_csv_typed(spark, transactions_path, TRANSACTION_SCHEMA, **opts), "tx_in")
+        cu_raw = rec.mark(read_csv_typed(spark, customers_path, CUSTOMER_SCHEMA, **opts), "cu_in")
+        tx_clean = rec.mark(clean_transactions(tx_raw), "tx_clean")
+        cu_clean = rec.mark(clean_customers(cu_raw), "cu_clean")
 
         # The dimension is computed once, kept, and measured before it is broadcast.
         kept = cu_clean.persist(StorageLevel.MEMORY_AND_DISK)
@@ -97,15 +86,14 @@ def run_enrichment(
         else:
             dim, used_broadcast = (F.broadcast(kept), True) if broadcast else (kept, False)
         t1 = time.monotonic()
-        log.info("customers read: %d rows", _rows(o_cu))
+        log.info("customers read: %d rows", rec.rows("cu_in"))
 
-        enriched, o_join = _count(
-            attach_customers(derive_transaction_columns(tx_clean), dim, broadcast=False),
-            "join",
+        enriched = rec.mark(
+            attach_customers(derive_transaction_columns(tx_clean), dim, broadcast=False), "joined"
         )
         write_partitioned(enriched, out_path, ["category"], mode="overwrite")
         t2 = time.monotonic()
-        log.info("transactions read: %d rows", _rows(o_tx))
+        log.info("transactions read: %d rows", rec.rows("tx_in"))
         log.info("enrichment written to %s (broadcast join: %s)", out_path, used_broadcast)
     except Exception:
         log.exception("enrichment job failed")
@@ -114,22 +102,16 @@ def run_enrichment(
         if kept is not None:
             kept.unpersist()
 
-    n_tx, n_cu, n_txc, n_cuc, n_join = (
-        _rows(o_tx), _rows(o_cu), _rows(o_txc), _rows(o_cuc), _rows(o_join)
-    )
+    # Steps that ran inside one action share its wall time.
     dim_s, main_s = t1 - t0, t2 - t1
-    steps = [
-        ("read_transactions", n_tx, n_tx, main_s),
-        ("read_customers", n_cu, n_cu, dim_s),
-        ("clean_transactions", n_tx, n_txc, main_s),
-        ("clean_customers", n_cu, n_cuc, dim_s),
-        ("join", n_txc, n_join, main_s),
-        ("write", n_join, n_join, main_s),
-    ]
-    rows = [
-        (s, i, o, (1.0 - o / i) if i else 0.0, float(sec)) for s, i, o, sec in steps
-    ]
-    return spark.createDataFrame(rows, STAGE_METRICS_SCHEMA)
+    return rec.table(spark, [
+        ("read_transactions", "tx_in", "tx_in", main_s),
+        ("read_customers", "cu_in", "cu_in", dim_s),
+        ("clean_transactions", "tx_in", "tx_clean", main_s),
+        ("clean_customers", "cu_in", "cu_clean", dim_s),
+        ("join", "tx_clean", "joined", main_s),
+        ("write", "joined", "joined", main_s),
+    ])
 
 
 def enriched_rows(transactions: DataFrame, customers: DataFrame) -> DataFrame:
