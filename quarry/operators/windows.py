@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -76,6 +77,15 @@ def _group_starts(batch, by: Sequence[str], tail):
     return change
 
 
+def _sum_value(run: np.ndarray) -> np.ndarray:
+    """Sum from (finite part, #NaN, #+inf, #-inf) with SQL's special-value rules."""
+    out = run[:, 0].copy()
+    out[run[:, 2] > 0] = np.inf
+    out[run[:, 3] > 0] = -np.inf
+    out[(run[:, 1] > 0) | ((run[:, 2] > 0) & (run[:, 3] > 0))] = np.nan
+    return out
+
+
 def _local_scan(by: Sequence[str], value: str | None):
     """Per-partition pass over rows sorted by (group, order): positions, running
     sums and the two previous values, carried across Arrow batches.
@@ -91,7 +101,10 @@ def _local_scan(by: Sequence[str], value: str | None):
     def scan(batches):
         tail = None
         carry_cnt = 0
-        carry_sum = 0.0
+        # Running sum of the open group so far: finite part and counts of NaN,
+        # +inf, -inf (so a special value never leaks into the next group) and
+        # of non-null values (none so far: the sum is null).
+        carry_sum = np.zeros(5)
         # The group's last two values so far, each with a null flag.
         carry = [(np.nan, True), (np.nan, True)]
         for batch in batches:
@@ -100,12 +113,14 @@ def _local_scan(by: Sequence[str], value: str | None):
                 extra = [pa.array([], pa.int64())]
                 if value:
                     extra += [pa.array([], pa.float64())] * 3
-                yield pa.RecordBatch.from_arrays(batch.columns + extra, names=batch.schema.names + _NEW[: len(extra)])
+                yield pa.RecordBatch.from_arrays(batch.columns + extra,
+                                                 names=batch.schema.names + _NEW[: len(extra)])
                 continue
             new = _group_starts(batch, by, tail)
             pos = np.arange(n)
             start = np.maximum.accumulate(np.where(new, pos, 0))
-            cont = np.cumsum(new) == 0
+            seg = np.cumsum(new)
+            cont = seg == 0
             d = pos - start
             idx = d + 1 + np.where(cont, carry_cnt, 0)
             extra = [pa.array(idx.astype("int64"))]
@@ -113,10 +128,17 @@ def _local_scan(by: Sequence[str], value: str | None):
                 col = batch.column(value)
                 null = col.is_null().to_numpy(zero_copy_only=False)
                 v = col.to_numpy(zero_copy_only=False).astype("float64")
-                v0 = np.where(null, 0.0, v)
-                cs = np.cumsum(v0)
-                before = np.concatenate(([0.0], cs[:-1]))
-                local = cs - before[start] + np.where(cont, carry_sum, 0.0)
+                parts = np.column_stack([
+                    np.where(null | ~np.isfinite(v), 0.0, v),
+                    ~null & np.isnan(v),
+                    ~null & (v == np.inf),
+                    ~null & (v == -np.inf),
+                    ~null,
+                ]).astype("float64")
+                # Sequential sums restarting at every group, as a window frame adds them.
+                run = pd.DataFrame(parts).groupby(seg).cumsum().to_numpy()
+                run[cont] += carry_sum
+                local = _sum_value(run)
                 s1v = np.concatenate(([np.nan], v[:-1]))
                 s1n = np.concatenate(([True], null[:-1]))
                 s2v = np.concatenate(([np.nan, np.nan], v[:-2]))[:n]
@@ -129,8 +151,8 @@ def _local_scan(by: Sequence[str], value: str | None):
                 p1n = np.where(d >= 1, s1n, c1n)
                 p2v = np.where(d >= 2, s2v, np.where(d == 1, c1v, c2v))
                 p2n = np.where(d >= 2, s2n, np.where(d == 1, c1n, c2n))
-                extra += [arr(local, None), arr(p1v, p1n), arr(p2v, p2n)]
-                carry_sum = float(local[-1])
+                extra += [arr(local, run[:, 4] == 0), arr(p1v, p1n), arr(p2v, p2n)]
+                carry_sum = run[-1].copy()
                 carry = [(float(v[-1]), bool(null[-1])), (float(p1v[-1]), bool(p1n[-1]))]
             tail = {name: batch.column(name).slice(n - 1, 1) for name in by}
             carry_cnt = int(idx[-1])
@@ -217,7 +239,8 @@ def ordered_scan(
     joined = mat.join(F.broadcast(off), cond, "left")
     exprs = {"index": (F.col(_IDX) + F.coalesce(F.col("o_cnt"), F.lit(0))).cast("long")}
     if value:
-        exprs["running"] = F.col(_CSUM) + F.coalesce(F.col("o_sum"), F.lit(0.0))
+        exprs["running"] = F.when(F.col(_CSUM).isNull(), F.col("o_sum")).otherwise(
+            F.col(_CSUM) + F.coalesce(F.col("o_sum"), F.lit(0.0)))
         exprs["prev1"] = F.when(F.col(_IDX) == 1, F.col("o_p1")).otherwise(F.col(_P1))
         exprs["prev2"] = (
             F.when(F.col(_IDX) == 1, F.col("o_p2"))

@@ -74,3 +74,47 @@ def test_dedup_ordered_keeps_the_greatest(spark):
     df = spark.createDataFrame([(1, 5, "x"), (1, 7, "y"), (2, 1, "z"), (1, 7, "y")], "k int, t int, s string")
     got = sorted(tuple(r) for r in dedup_ordered(df, ["k"], ["t", "s"]).collect())
     assert got == [(1, 7, "y"), (2, 1, "z")]
+
+
+def test_running_sums_restart_per_group_with_special_values(spark):
+    inf = float("inf")
+    rows = [(1, 1, 1e15), (1, 2, float("nan")), (1, 3, 1.0), (2, 1, 0.01), (2, 2, 0.02),
+            (3, 1, inf), (3, 2, 1.0), (4, 1, inf), (4, 2, -inf), (5, 1, None), (5, 2, 2.5)]
+    df = spark.createDataFrame(rows, "g int, t int, v double")
+    out = {(r.g, r.t): (r.r, r.p) for r in window_time_series(
+        df, ["g"], [F.col("t")], "v", prev="p", running="r", moving="m").collect()}
+    assert out[(1, 1)][0] == 1e15 and math.isnan(out[(1, 2)][0]) and math.isnan(out[(1, 3)][0])
+    assert out[(2, 1)][0] == 0.01 and out[(2, 2)][0] == 0.01 + 0.02
+    assert out[(3, 2)][0] == inf and math.isnan(out[(4, 2)][0])
+    assert out[(5, 1)] == (None, None) and out[(5, 2)] == (2.5, None)
+    assert math.isnan(out[(1, 3)][1])
+
+
+def test_matches_spark_windows_with_nulls_and_nan_across_partitions(spark):
+    from pyspark.sql import Window
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(3000):
+        g = 1 if i % 2 == 0 else rnd.choice([2, 3, None])
+        r = rnd.random()
+        v = None if r < 0.05 else float("nan") if r < 0.07 else round(rnd.uniform(-50, 900), 2)
+        rows.append((g, i, v))
+    df = spark.createDataFrame(rows, "g int, o int, v double")
+    got = window_time_series(df, ["g"], [F.col("o")], "v", prev="p", running="r", moving="m")
+    w = Window.partitionBy("g").orderBy("o")
+    want = df.select("g", "o", "v", F.lag("v").over(w).alias("p"),
+                     F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("r"),
+                     F.avg("v").over(w.rowsBetween(-2, 0)).alias("m"))
+
+    def same(a, b):
+        if a is None or b is None:
+            return a is None and b is None
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+
+    g = {r.o: r for r in got.collect()}
+    for r in want.collect():
+        x = g[r.o]
+        assert same(x.p, r.p) and same(x.r, r.r) and same(x.m, r.m), (r, x)
