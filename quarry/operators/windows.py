@@ -39,8 +39,7 @@ from pyspark.sql.types import (
 from quarry.session import run_dir
 
 _GK, _TB, _PID = "_gk", "_tb", "_pid"
-_IDX, _CSUM, _P1, _P2 = "_idx", "_csum", "_p1", "_p2"
-_NEW = [_IDX, _CSUM, _P1, _P2]
+_IDX, _CSUM, _P1, _P2, _CMAX = "_idx", "_csum", "_p1", "_p2", "_cmax"
 
 
 _ATOMIC = (BooleanType, ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType,
@@ -86,7 +85,7 @@ def _sum_value(run: np.ndarray) -> np.ndarray:
     return out
 
 
-def _local_scan(by: Sequence[str], value: str | None):
+def _local_scan(by: Sequence[str], value: str | None, max_of: str | None = None):
     """Per-partition pass over rows sorted by (group, order): positions, running
     sums and the two previous values, carried across Arrow batches.
 
@@ -98,8 +97,11 @@ def _local_scan(by: Sequence[str], value: str | None):
     def arr(values, nulls):
         return pa.array(values, type=pa.float64(), mask=nulls)
 
+    names = [_IDX] + ([_CSUM, _P1, _P2] if value else []) + ([_CMAX] if max_of else [])
+
     def scan(batches):
         tail = None
+        carry_max = (np.nan, True)
         carry_cnt = 0
         # Running sum of the open group so far: finite part and counts of NaN,
         # +inf, -inf (so a special value never leaks into the next group) and
@@ -110,11 +112,8 @@ def _local_scan(by: Sequence[str], value: str | None):
         for batch in batches:
             n = batch.num_rows
             if n == 0:
-                extra = [pa.array([], pa.int64())]
-                if value:
-                    extra += [pa.array([], pa.float64())] * 3
-                yield pa.RecordBatch.from_arrays(batch.columns + extra,
-                                                 names=batch.schema.names + _NEW[: len(extra)])
+                extra = [pa.array([], pa.int64())] + [pa.array([], pa.float64())] * (len(names) - 1)
+                yield pa.RecordBatch.from_arrays(batch.columns + extra, names=batch.schema.names + names)
                 continue
             new = _group_starts(batch, by, tail)
             pos = np.arange(n)
@@ -154,10 +153,20 @@ def _local_scan(by: Sequence[str], value: str | None):
                 extra += [arr(local, run[:, 4] == 0), arr(p1v, p1n), arr(p2v, p2n)]
                 carry_sum = run[-1].copy()
                 carry = [(float(v[-1]), bool(null[-1])), (float(p1v[-1]), bool(p1n[-1]))]
+            if max_of:
+                col = batch.column(max_of)
+                null = col.is_null().to_numpy(zero_copy_only=False)
+                m = np.where(null, -np.inf, col.to_numpy(zero_copy_only=False).astype("float64"))
+                run = pd.Series(m).groupby(seg).cummax().to_numpy()
+                seen = pd.Series(~null).groupby(seg).cummax().to_numpy()
+                if not carry_max[1]:
+                    run[cont] = np.maximum(run[cont], carry_max[0])
+                    seen[cont] = True
+                extra.append(arr(run, ~seen))
+                carry_max = (float(run[-1]), not bool(seen[-1]))
             tail = {name: batch.column(name).slice(n - 1, 1) for name in by}
             carry_cnt = int(idx[-1])
-            yield pa.RecordBatch.from_arrays(batch.columns + extra,
-                                             names=batch.schema.names + _NEW[: len(extra)])
+            yield pa.RecordBatch.from_arrays(batch.columns + extra, names=batch.schema.names + names)
 
     return scan
 
@@ -168,13 +177,16 @@ def ordered_scan(
     order: Sequence[Column],
     value: str | None = None,
     partitions: int | None = None,
+    max_of: str | None = None,
 ) -> tuple[DataFrame, dict[str, Column]]:
     """Skew-proof ordered pass over groups.
 
     Returns the rows with helper columns and the expressions, by name:
     ``index`` (1-based position in the group), and with ``value`` also
     ``running`` (sum through this row), ``prev1`` and ``prev2`` (the one and
-    two rows before, null at the group's start).  Null values are skipped by
+    two rows before, null at the group's start); with ``max_of`` (a numeric
+    column) ``running_max``, its greatest value from the group's first row
+    through this one.  An empty ``by`` scans the whole table as one group.  Null values are skipped by
     the running sum; NaN propagates as in SQL.  Ties in ``order`` are broken
     by a hash of the row.
     """
@@ -196,8 +208,10 @@ def ordered_scan(
     extra = [StructField(_IDX, LongType())]
     if value:
         extra += [StructField(c, DoubleType()) for c in (_CSUM, _P1, _P2)]
+    if max_of:
+        extra.append(StructField(_CMAX, DoubleType()))
     out_schema = StructType(ranged.schema.fields + extra)
-    scanned = ranged.mapInArrow(_local_scan(by, value), out_schema)
+    scanned = ranged.mapInArrow(_local_scan(by, value, max_of), out_schema)
 
     # Materialise once in the shared folder: the summary and the final rows
     # both read it, and the sort is not repeated.
@@ -206,6 +220,8 @@ def ordered_scan(
     mat = spark.read.parquet(path)
 
     aggs = [F.max(_IDX).alias("cnt")]
+    if max_of:
+        aggs.append(F.max(_CMAX).alias("mx"))
     if value:
         aggs += [
             F.max_by(_CSUM, _IDX).alias("s"),
@@ -219,6 +235,7 @@ def ordered_scan(
         *[F.col(c).alias(f"o_{c}") for c in by],
         F.col(_PID).alias("o_pid"),
         F.sum("cnt").over(before).alias("o_cnt"),
+        *([F.max("mx").over(before).alias("o_max")] if max_of else []),
         *(
             [
                 F.sum("s").over(before).alias("o_sum"),
@@ -238,6 +255,8 @@ def ordered_scan(
         cond = cond & F.col(c).eqNullSafe(F.col(f"o_{c}"))
     joined = mat.join(F.broadcast(off), cond, "left")
     exprs = {"index": (F.col(_IDX) + F.coalesce(F.col("o_cnt"), F.lit(0))).cast("long")}
+    if max_of:
+        exprs["running_max"] = F.greatest(F.col(_CMAX), F.col("o_max"))
     if value:
         exprs["running"] = F.when(F.col(_CSUM).isNull(), F.col("o_sum")).otherwise(
             F.col(_CSUM) + F.coalesce(F.col("o_sum"), F.lit(0.0)))

@@ -19,7 +19,7 @@ from quarry.operators.enrichment import (
 )
 from quarry.operators.ordering import estimate_rows, limit_rows, sample_rows, sort_rows
 from quarry.operators.partitioning import partition_sizes, repartition_by_key
-from quarry.operators.windows import window_time_series
+from quarry.operators.windows import ordered_scan, window_time_series
 from quarry.plans.enrichment import DERIVED_TRANSACTIONS_CTE, VALID_TRANSACTIONS_CTE
 from quarry.session import read_table, run_dir
 from quarry.sinks.files import write_partitioned
@@ -98,6 +98,43 @@ def customer_running_totals(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def flag_late(dated: DataFrame, lag_days: int = 14) -> DataFrame:
+    """Flag transactions booked well before the feed's high-water mark.
+
+    The feed arrives in transaction_id order.  A row's high-water mark is the
+    latest booking day among all rows with the same or a smaller id; the row
+    is late when its own day is more than ``lag_days`` before that mark.
+    Computed by one ordered scan over the whole feed, range-partitioned on
+    the id, so no task holds more than its share of the rows.
+    """
+    cols = dated.columns
+    df = dated.withColumn("_day", F.unix_date("transaction_date").cast("double"))
+    # Within one id the latest day comes first, so every copy sees the id's maximum.
+    scanned, ex = ordered_scan(df, [], [F.col("transaction_id").asc(), F.col("_day").desc()],
+                               max_of="_day")
+    mark = ex["running_max"]
+    return scanned.select(
+        *cols,
+        F.date_from_unix_date(mark.cast("int")).alias("high_water_date"),
+        (F.col("_day") < mark - F.lit(float(lag_days))).alias("is_late"),
+    )
+
+
+def late_transaction_report(spark: SparkSession, base: str, lag_days: int = 14) -> DataFrame:
+    """Per customer and booking month: valid dated transactions, late ones and their amount."""
+    dated = clean_transactions(_tx(spark, base)).where(F.col("transaction_date").isNotNull())
+    flagged = flag_late(dated, lag_days)
+    return flagged.groupBy(
+        "customer_id",
+        F.year("transaction_date").alias("year"),
+        F.month("transaction_date").alias("month"),
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("is_late").alias("n_late"),
+        F.coalesce(F.sum(F.when(F.col("is_late"), F.col("amount"))), F.lit(0.0)).alias("late_amount"),
+    )
+
+
 def sort_by_amount(spark: SparkSession, base: str) -> DataFrame:
     """Whole feed by amount, largest first: NaN first, nulls last."""
     return sort_rows(_tx(spark, base), [F.col("amount").desc_nulls_last()])
@@ -244,5 +281,22 @@ DERIVED_TRANSACTIONS_SQL = "WITH " + DERIVED_TRANSACTIONS_CTE + " SELECT * FROM
 TIER_COUNTS_SQL = "WITH " + DERIVED_TRANSACTIONS_CTE + """
 SELECT amount_category, count(*)::BIGINT AS n FROM derived GROUP BY amount_category"""
 
+# Late bookings: a day more than 14 days before the latest day among rows with
+# the same or a smaller transaction_id.
+LATE_TRANSACTION_REPORT_SQL = "WITH " + VALID_TRANSACTIONS_CTE + """,
+dated AS (SELECT * FROM valid WHERE transaction_date IS NOT NULL),
+per_id AS (SELECT transaction_id, max(transaction_date) AS d FROM dated GROUP BY transaction_id),
+marks AS (SELECT transaction_id, max(d) OVER (ORDER BY transaction_id
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS mark FROM per_id),
+flagged AS (
+  SELECT t.customer_id, t.amount, t.transaction_date,
+         t.transaction_date < m.mark - INTERVAL 14 DAY AS is_late
+  FROM dated t JOIN marks m USING (transaction_id))
+SELECT customer_id, CAST(year(transaction_date) AS INTEGER) AS year,
+       CAST(month(transaction_date) AS INTEGER) AS month, count(*)::BIGINT AS n,
+       count(*) FILTER (WHERE is_late)::BIGINT AS n_late,
+       coalesce(sum(amount) FILTER (WHERE is_late), 0.0) AS late_amount
+FROM flagged GROUP BY ALL"""
+
 MARCH_2024_SQL = "WITH " + DERIVED_TRANSACTIONS_CTE + """
 SELECT * FROM derived WHERE year = 2024 AND month = 3"""

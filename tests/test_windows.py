@@ -118,3 +118,17 @@ def test_matches_spark_windows_with_nulls_and_nan_across_partitions(spark):
     for r in want.collect():
         x = g[r.o]
         assert same(x.p, r.p) and same(x.r, r.r) and same(x.m, r.m), (r, x)
+
+
+def test_running_max_matches_spark_windows(spark):
+    from pyspark.sql import Window
+
+    rnd = random.Random(3)
+    rows = [(rnd.choice([1, 1, 1, 2, None]), i, None if rnd.random() < 0.1 else float(rnd.randint(0, 10**6)))
+            for i in range(2500)]
+    df = spark.createDataFrame(rows, "g int, o int, v double")
+    scanned, ex = ordered_scan(df, ["g"], [F.col("o")], max_of="v", partitions=8)
+    got = {r.o: r.m for r in scanned.select("o", ex["running_max"].alias("m")).collect()}
+    w = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, 0)
+    for r in df.select("o", F.max("v").over(w).alias("m")).collect():
+        assert got[r.o] == r.m
