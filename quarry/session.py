@@ -17,15 +17,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a job must not invent a local path.
+    When the session names none, a folder inside the session's warehouse
+    (``spark.sql.warehouse.dir``, which a cluster also shares) is taken and
+    recorded as the checkpoint folder; a job never invents a machine-local path.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; jobs need a shared folder for their output"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = ensure_checkpoint_dir(spark, f"{warehouse.rstrip('/')}/_quarry_work")
     return path.rstrip("/")
 
 
@@ -33,9 +32,8 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     """Use ``default`` as the checkpoint folder only when the session names none."""
     current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not current:
-        spark.conf.set(CHECKPOINT_CONF, default)
         spark.sparkContext.setCheckpointDir(default)
-        current = default
+        current = spark.sparkContext.getCheckpointDir() or default
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)
     return current
