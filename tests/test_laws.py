@@ -80,7 +80,7 @@ def test_partitioning_laws(spark, odd):
 def test_rank_amount_in_category_law(spark, odd):
     out = people.rank_amount_in_category(spark, odd).toPandas()
     assert len(out) == read_table(spark, odd, "person_records").count()
-    for _, g in out.groupby(out.category.fillna("\0null"), dropna=False):
+    for _, g in out.groupby(out.category.fillna("<null>"), dropna=False):
         assert sorted(g["rank"]) == list(range(1, len(g) + 1))
 
 
@@ -99,16 +99,16 @@ def test_reports_agree_with_enriched_rows(spark, odd):
     e = _enriched(spark, odd)
     dated = e[e.year.notna()]
     monthly = enrichment.monthly_category_revenue_job(spark, odd).toPandas()
-    want = dated.groupby([dated.category.fillna("\0"), "year", "month"]).agg(n=("amount", "size"), revenue=("amount", "sum"))
-    got = monthly.assign(category=monthly.category.fillna("\0")).set_index(["category", "year", "month"])
+    want = dated.groupby([dated.category.fillna("<null>"), "year", "month"]).agg(n=("amount", "size"), revenue=("amount", "sum"))
+    got = monthly.assign(category=monthly.category.fillna("<null>")).set_index(["category", "year", "month"])
     assert len(got) == len(want)
     for k, r in want.iterrows():
         assert got.loc[k].n == r.n and math.isclose(got.loc[k].revenue, r.revenue, rel_tol=1e-9)
     top = enrichment.top_customers_per_category_job(spark, odd).toPandas()
-    spend = e.groupby([e.category.fillna("\0"), "customer_id"]).amount.sum().reset_index()
+    spend = e.groupby([e.category.fillna("<null>"), "customer_id"]).amount.sum().reset_index()
     for cat, g in spend.groupby("category"):
         g = g.sort_values(["amount", "customer_id"], ascending=[False, True]).head(3)
-        t = top[top.category.fillna("\0") == cat].sort_values("position")
+        t = top[top.category.fillna("<null>") == cat].sort_values("position")
         assert list(t.customer_id) == list(g.customer_id)
         assert list(t.position) == list(range(1, len(g) + 1))
 
@@ -148,8 +148,16 @@ def test_uppercase_all_strings(spark, odd):
 
 
 def test_add_people_columns_and_stamp(spark, odd):
-    out = people.add_people_columns(spark, odd, as_of="2024-05-06").toPandas()
-    assert (out.ingest_date.astype(str) == "2024-05-06").all()
+    out = people.add_people_columns(spark, odd, as_of="2024-05-06").collect()
+    assert all(str(r.ingest_date) == "2024-05-06" for r in out)
+    for r in out:
+        assert r.name_lower == (None if r.name is None else r.name.lower())
+        if r.amount is None:
+            assert r.amount_usd is None
+        elif math.isnan(r.amount):
+            assert math.isnan(r.amount_usd)
+        else:
+            assert r.amount_usd == r.amount * 1.1
     got = payments.stamp_ingest_date(spark, odd, as_of="2024-05-06").select("ingest_date").distinct().collect()
     assert [str(r[0]) for r in got] == ["2024-05-06"]
 
@@ -180,15 +188,19 @@ def test_run_etl_job_dry_run_gives_the_same_rows(spark, odd):
     assert Counter(map(tuple, wet.collect())) == want
 
 
-def test_stage_free_category_summary(spark, odd):
+def test_warehouse_summary_matches_enriched_rows(spark, odd):
     out = enrichment.category_summary_to_warehouse_job(spark, odd).toPandas()
     tx, cu = enrichment._inputs(spark, odd)
     rows = enrichment.attach_customers(
         enrichment.derive_transaction_columns(enrichment.clean_transactions(tx)),
         enrichment.clean_customers(cu)).toPandas()
-    assert out.total.sum() == len(rows)
-    assert set(out.category.dropna()) == set(rows.category.dropna())
-    assert ("" in set(out.category)) == ("" in set(rows.category))
+    want = rows.groupby(rows.category.fillna("<null>")).amount.agg(["size", "mean", "max"])
+    got = out.assign(category=out.category.fillna("<null>")).set_index("category")
+    assert sorted(got.index) == sorted(want.index)
+    for k, r in want.iterrows():
+        assert got.loc[k].total == r["size"]
+        assert math.isclose(got.loc[k].avg_amount, r["mean"], rel_tol=1e-9)
+        assert got.loc[k].max_amount == r["max"]
     assert isinstance(out, pd.DataFrame)
 
 
