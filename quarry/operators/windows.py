@@ -40,6 +40,9 @@ from quarry.session import run_dir
 
 _GK, _TB, _PID = "_gk", "_tb", "_pid"
 _IDX, _CSUM, _P1, _P2, _CMAX = "_idx", "_csum", "_p1", "_p2", "_cmax"
+# Summary rows travel with the data: ``_kind`` marks them, ``_sl1`` holds the
+# group's last value in the partition (``_p1`` the one before it).
+_SL1, _KIND = "_sl1", "_kind"
 
 
 _ATOMIC = (BooleanType, ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType,
@@ -87,34 +90,48 @@ def _sum_value(run: np.ndarray) -> np.ndarray:
 
 def _local_scan(by: Sequence[str], value: str | None, max_of: str | None = None):
     """Per-partition pass over rows sorted by (group, order): positions, running
-    sums and the two previous values, carried across Arrow batches.
+    sums and maxima and the two previous values, carried across Arrow batches.
 
     Works on Arrow record batches (``mapInArrow``): input columns pass through
-    untouched, and null and NaN stay distinct in the added columns.
+    untouched, and null and NaN stay distinct in the added columns.  After the
+    data it emits one summary row for the partition's first group and one for
+    its last (one row when they are the same group): only those two groups
+    can continue from or into neighbouring partitions.
     """
     import pyarrow as pa
 
     def arr(values, nulls):
         return pa.array(values, type=pa.float64(), mask=nulls)
 
-    names = [_IDX] + ([_CSUM, _P1, _P2] if value else []) + ([_CMAX] if max_of else [])
+    names = [_IDX, _CSUM, _P1, _P2, _CMAX, _SL1, _KIND]
+    nan_null = (np.nan, True)
 
     def scan(batches):
+        schema = None
+        pid = None
         tail = None
-        carry_max = (np.nan, True)
+        carry_max = nan_null
         carry_cnt = 0
         # Running sum of the open group so far: finite part and counts of NaN,
         # +inf, -inf (so a special value never leaks into the next group) and
         # of non-null values (none so far: the sum is null).
         carry_sum = np.zeros(5)
         # The group's last two values so far, each with a null flag.
-        carry = [(np.nan, True), (np.nan, True)]
+        carry = [nan_null, nan_null]
+        first = None
+
+        def from_carry():
+            total = _sum_value(carry_sum[None, :])[0]
+            return {"keys": tail, "cnt": carry_cnt, "s": (total, carry_sum[4] == 0),
+                    "l1": carry[0], "l2": carry[1], "mx": carry_max}
+
         for batch in batches:
             n = batch.num_rows
             if n == 0:
-                extra = [pa.array([], pa.int64())] + [pa.array([], pa.float64())] * (len(names) - 1)
-                yield pa.RecordBatch.from_arrays(batch.columns + extra, names=batch.schema.names + names)
                 continue
+            if schema is None:
+                schema = batch.schema
+                pid = batch.column(_PID)[0].as_py()
             new = _group_starts(batch, by, tail)
             pos = np.arange(n)
             start = np.maximum.accumulate(np.where(new, pos, 0))
@@ -122,7 +139,13 @@ def _local_scan(by: Sequence[str], value: str | None, max_of: str | None = None)
             cont = seg == 0
             d = pos - start
             idx = d + 1 + np.where(cont, carry_cnt, 0)
-            extra = [pa.array(idx.astype("int64"))]
+            local = np.full(n, np.nan)
+            local_null = np.ones(n, dtype=bool)
+            v = np.full(n, np.nan)
+            null = np.ones(n, dtype=bool)
+            p1v, p1n = np.full(n, np.nan), np.ones(n, dtype=bool)
+            p2v, p2n = np.full(n, np.nan), np.ones(n, dtype=bool)
+            mxv, mxn = np.full(n, np.nan), np.ones(n, dtype=bool)
             if value:
                 col = batch.column(value)
                 null = col.is_null().to_numpy(zero_copy_only=False)
@@ -137,7 +160,7 @@ def _local_scan(by: Sequence[str], value: str | None, max_of: str | None = None)
                 # Sequential sums restarting at every group, as a window frame adds them.
                 run = pd.DataFrame(parts).groupby(seg).cumsum().to_numpy()
                 run[cont] += carry_sum
-                local = _sum_value(run)
+                local, local_null = _sum_value(run), run[:, 4] == 0
                 s1v = np.concatenate(([np.nan], v[:-1]))
                 s1n = np.concatenate(([True], null[:-1]))
                 s2v = np.concatenate(([np.nan, np.nan], v[:-2]))[:n]
@@ -150,23 +173,59 @@ def _local_scan(by: Sequence[str], value: str | None, max_of: str | None = None)
                 p1n = np.where(d >= 1, s1n, c1n)
                 p2v = np.where(d >= 2, s2v, np.where(d == 1, c1v, c2v))
                 p2n = np.where(d >= 2, s2n, np.where(d == 1, c1n, c2n))
-                extra += [arr(local, run[:, 4] == 0), arr(p1v, p1n), arr(p2v, p2n)]
-                carry_sum = run[-1].copy()
-                carry = [(float(v[-1]), bool(null[-1])), (float(p1v[-1]), bool(p1n[-1]))]
             if max_of:
                 col = batch.column(max_of)
-                null = col.is_null().to_numpy(zero_copy_only=False)
-                m = np.where(null, -np.inf, col.to_numpy(zero_copy_only=False).astype("float64"))
-                run = pd.Series(m).groupby(seg).cummax().to_numpy()
-                seen = pd.Series(~null).groupby(seg).cummax().to_numpy()
+                mnull = col.is_null().to_numpy(zero_copy_only=False)
+                m = np.where(mnull, -np.inf, col.to_numpy(zero_copy_only=False).astype("float64"))
+                mxv = pd.Series(m).groupby(seg).cummax().to_numpy()
+                seen = pd.Series(~mnull).groupby(seg).cummax().to_numpy()
                 if not carry_max[1]:
-                    run[cont] = np.maximum(run[cont], carry_max[0])
+                    mxv[cont] = np.maximum(mxv[cont], carry_max[0])
                     seen[cont] = True
-                extra.append(arr(run, ~seen))
-                carry_max = (float(run[-1]), not bool(seen[-1]))
-            tail = {name: batch.column(name).slice(n - 1, 1) for name in by}
+                mxn = ~seen
+            # The partition's first group closes at the first group start after row 0.
+            if first is None:
+                closes = np.flatnonzero(new[1:]) + 1 if tail is None else np.flatnonzero(new)
+                if len(closes):
+                    j = int(closes[0])
+                    if j == 0:
+                        first = from_carry()
+                    else:
+                        i = j - 1
+                        first = {"keys": {c: batch.column(c).slice(i, 1) for c in by},
+                                 "cnt": int(idx[i]), "s": (local[i], local_null[i]),
+                                 "l1": (v[i], null[i]), "l2": (p1v[i], p1n[i]),
+                                 "mx": (mxv[i], mxn[i])}
+            extra = [pa.array(idx.astype("int64")), arr(local, local_null), arr(p1v, p1n),
+                     arr(p2v, p2n), arr(mxv, mxn), pa.nulls(n, pa.float64()),
+                     pa.array(np.zeros(n, dtype=bool))]
+            if value:
+                carry_sum = run[-1].copy()
+                carry = [(float(v[-1]), bool(null[-1])), (float(p1v[-1]), bool(p1n[-1]))]
+            if max_of:
+                carry_max = (float(mxv[-1]), bool(mxn[-1]))
+            tail = {c: batch.column(c).slice(n - 1, 1) for c in by}
             carry_cnt = int(idx[-1])
             yield pa.RecordBatch.from_arrays(batch.columns + extra, names=batch.schema.names + names)
+        if schema is None:
+            return
+        summaries = [first, from_carry()] if first is not None else [from_carry()]
+        k = len(summaries)
+        cols = []
+        for f in schema:
+            if f.name in by:
+                cols.append(pa.concat_arrays([sm["keys"][f.name] for sm in summaries]))
+            elif f.name == _PID:
+                cols.append(pa.array([pid] * k, type=f.type))
+            else:
+                cols.append(pa.nulls(k, f.type))
+
+        def pick(key):
+            return arr([sm[key][0] for sm in summaries], [bool(sm[key][1]) for sm in summaries])
+
+        cols += [pa.array([sm["cnt"] for sm in summaries], pa.int64()), pick("s"), pick("l2"),
+                 pa.nulls(k, pa.float64()), pick("mx"), pick("l1"), pa.array([True] * k)]
+        yield pa.RecordBatch.from_arrays(cols, names=schema.names + names)
 
     return scan
 
@@ -206,29 +265,22 @@ def ordered_scan(
         .withColumn(_PID, F.spark_partition_id())
     )
     extra = [StructField(_IDX, LongType())]
-    if value:
-        extra += [StructField(c, DoubleType()) for c in (_CSUM, _P1, _P2)]
-    if max_of:
-        extra.append(StructField(_CMAX, DoubleType()))
-    out_schema = StructType(ranged.schema.fields + extra)
+    extra += [StructField(c, DoubleType()) for c in (_CSUM, _P1, _P2, _CMAX, _SL1)]
+    extra.append(StructField(_KIND, BooleanType()))
+    out_schema = StructType([StructField(f.name, f.dataType, True) for f in ranged.schema.fields] + extra)
     scanned = ranged.mapInArrow(_local_scan(by, value, max_of), out_schema)
 
-    # Materialise once in the shared folder: the summary and the final rows
-    # both read it, and the sort is not repeated.
+    # Materialise once in the shared folder: the final rows and the partition
+    # summaries both come from it, and the sort is not repeated.  Summary rows
+    # sit at the end of each task's file, so reading them touches little.
     path = run_dir(spark, "ordered-scan")
     scanned.write.parquet(path)
     mat = spark.read.parquet(path)
-
-    aggs = [F.max(_IDX).alias("cnt")]
-    if max_of:
-        aggs.append(F.max(_CMAX).alias("mx"))
-    if value:
-        aggs += [
-            F.max_by(_CSUM, _IDX).alias("s"),
-            F.max_by(value, _IDX).alias("l1"),
-            F.max_by(_P1, _IDX).alias("l2"),
-        ]
-    summary = mat.groupBy(*by, _PID).agg(*aggs)
+    rows = mat.where(~F.col(_KIND))
+    summary = mat.where(F.col(_KIND)).select(
+        *by, _PID, F.col(_IDX).alias("cnt"), F.col(_CMAX).alias("mx"), F.col(_CSUM).alias("s"),
+        F.col(_SL1).alias("l1"), F.col(_P1).alias("l2"),
+    )
     w = Window.partitionBy(*by).orderBy(_PID)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     off = summary.select(
@@ -253,7 +305,7 @@ def ordered_scan(
     cond = F.col(_PID) == F.col("o_pid")
     for c in by:
         cond = cond & F.col(c).eqNullSafe(F.col(f"o_{c}"))
-    joined = mat.join(F.broadcast(off), cond, "left")
+    joined = rows.join(F.broadcast(off), cond, "left")
     exprs = {"index": (F.col(_IDX) + F.coalesce(F.col("o_cnt"), F.lit(0))).cast("long")}
     if max_of:
         exprs["running_max"] = F.greatest(F.col(_CMAX), F.col("o_max"))

@@ -132,3 +132,42 @@ def test_running_max_matches_spark_windows(spark):
     w = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, 0)
     for r in df.select("o", F.max("v").over(w).alias("m")).collect():
         assert got[r.o] == r.m
+
+
+def test_small_arrow_batches_carry_state_between_batches(spark):
+    """Tiny Arrow batches make groups and partition summaries cross batch edges."""
+    from pyspark.sql import Window
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rnd = random.Random(17)
+        rows = []
+        for i in range(1500):
+            g = rnd.choice([1, 1, 2, 3, 4, None])
+            r = rnd.random()
+            v = None if r < 0.05 else float("nan") if r < 0.07 else float(rnd.randint(-9, 99))
+            rows.append((g, i, v))
+        df = spark.createDataFrame(rows, "g int, o int, v double")
+        scanned, ex = ordered_scan(df, ["g"], [F.col("o")], value="v", max_of="o", partitions=6)
+        got = {r.o: r for r in scanned.select("o", ex["index"].alias("i"), ex["running"].alias("r"),
+                                              ex["prev1"].alias("p1"), ex["prev2"].alias("p2"),
+                                              ex["running_max"].alias("mx")).collect()}
+        w = Window.partitionBy("g").orderBy("o")
+        upto = w.rowsBetween(Window.unboundedPreceding, 0)
+        want = df.select("o", F.row_number().over(w).alias("i"), F.sum("v").over(upto).alias("r"),
+                         F.lag("v", 1).over(w).alias("p1"), F.lag("v", 2).over(w).alias("p2"),
+                         F.max("o").over(upto).alias("mx")).collect()
+
+        def same(a, b):
+            if a is None or b is None:
+                return a is None and b is None
+            if math.isnan(a) or math.isnan(b):
+                return math.isnan(a) and math.isnan(b)
+            return math.isclose(a, b, rel_tol=1e-12)
+
+        for r in want:
+            x = got[r.o]
+            assert x.i == r.i and x.mx == r.mx, (r, x)
+            assert same(x.r, r.r) and same(x.p1, r.p1) and same(x.p2, r.p2), (r, x)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
