@@ -252,16 +252,16 @@ def hot_keys(df: DataFrame, keys: Sequence[str], share: float = 0.01, fraction:
              seed: int = 7, limit: int = 1000) -> DataFrame:
     """Keys estimated from a sample to hold at least ``share`` of ``df``'s rows.
 
-    At most ``1 / share`` keys can qualify, so the result is small by
-    construction; ``limit`` is a further guard.
+    At most ``1 / share`` keys can qualify (``limit`` is a further guard), so
+    the few qualifying keys are brought to the driver once and returned as a
+    small local table, instead of re-running the sample for every use.
     """
     sample = df.select(*keys).sample(fraction=fraction, seed=seed)
-    counts = sample.groupBy(*keys).count()
+    counts = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = sample.count()
     threshold = max(1, int(total * share))
-    return counts.where(F.col("count") >= threshold).orderBy(F.desc("count")).limit(limit).drop(
-        "count"
-    )
+    top = counts.where(F.col("_n") >= threshold).orderBy(F.desc("_n")).limit(limit).drop("_n")
+    return df.sparkSession.createDataFrame(top.collect(), top.schema)
 
 
 def join_copartitioned(
