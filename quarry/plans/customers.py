@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.functions.text import full_name
 from quarry.operators.enrichment import clean_customers
@@ -67,6 +68,28 @@ def join_copartitioned(spark: SparkSession, base: str, n: int | None = None) ->
     return _join_copartitioned(tx, cu, "customer_id", n, salt_buckets=8).select(*JOINED_COLUMNS)
 
 
+def conflicting_customer_records(spark: SparkSession, base: str) -> DataFrame:
+    """Customer ids whose rows disagree: rows, distinct versions and distinct segments.
+
+    Exact copies are not conflicts.  Rows are first reduced to distinct
+    versions with their multiplicity, then to one row per id; both steps
+    combine map-side.
+    """
+    cu = read_table(spark, base, "customer_records")
+    versions = cu.groupBy(*cu.columns).agg(F.count(F.lit(1)).alias("c"))
+    return (
+        versions.groupBy("customer_id")
+        .agg(
+            F.sum("c").alias("n_rows"),
+            F.count(F.lit(1)).alias("n_versions"),
+            # Distinct segments, a missing one counting as one more.
+            (F.countDistinct("category") + F.max(F.col("category").isNull().cast("long")))
+            .alias("n_categories"),
+        )
+        .where(F.col("n_versions") > 1)
+    )
+
+
 def customer_full_names(spark: SparkSession, base: str) -> DataFrame:
     cu = read_table(spark, base, "customer_records")
     return cu.select("customer_id", "first_name", "last_name",
@@ -108,3 +131,12 @@ CUSTOMER_FULL_NAMES_SQL = """SELECT customer_id, first_name, last_name,
        concat_ws(' ', first_name, last_name) AS full_name FROM customer_records"""
 
 ALL_CUSTOMERS_SQL = "SELECT * FROM customer_records"
+
+CONFLICTING_CUSTOMER_RECORDS_SQL = """
+WITH v AS (
+  SELECT customer_id, first_name, last_name, category, count(*) AS c
+  FROM customer_records GROUP BY ALL)
+SELECT customer_id, sum(c)::BIGINT AS n_rows, count(*)::BIGINT AS n_versions,
+       (count(DISTINCT category) + max(CASE WHEN category IS NULL THEN 1 ELSE 0 END))::BIGINT
+         AS n_categories
+FROM v GROUP BY customer_id HAVING count(*) > 1"""
