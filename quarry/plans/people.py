@@ -371,7 +371,3 @@ SELECT start AS id, arg_max(cur, depth) AS top_id, max(depth)::INTEGER AS depth
 FROM walk GROUP BY start"""
 
 ALL_PEOPLE_SQL = "SELECT * FROM person_records"
-
-PEOPLE_TYPED_CSV_SQL = "SELECT id, name, amount, date FROM person_records"
-
-PEOPLE_HEADERLESS_CSV_SQL = "SELECT id, name FROM person_records"

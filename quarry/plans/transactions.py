@@ -298,5 +298,3 @@ SELECT customer_id, CAST(year(transaction_date) AS INTEGER) AS year,
        coalesce(sum(amount) FILTER (WHERE is_late), 0.0) AS late_amount
 FROM flagged GROUP BY ALL"""
 
-MARCH_2024_SQL = "WITH " + DERIVED_TRANSACTIONS_CTE + """
-SELECT * FROM derived WHERE year = 2024 AND month = 3"""

@@ -54,6 +54,7 @@ def test_typed_csv_binds_by_position_and_checks_the_header(spark):
 
 def test_json_array_documents(spark):
     d = run_dir(spark, "json-doc")
+    # A made-up profile document: null struct, null address, empty and null-holding arrays.
     doc = ('[\n  {"id": 1, "details": {"address": null, "phone": "5"}, "items": []},\n'
            '  {"id": 2, "details": null, "items": [null, "a"]},\n  {"id": 3}\n]')
     spark.createDataFrame([(doc,)], "value string").coalesce(1).write.text(d)
