@@ -4,6 +4,7 @@ from quarry.streaming.messages import (
     PROFILE_BODY_SCHEMA,
     body_checks,
     body_text,
+    dedup_redelivered,
     latest_per_profile,
     parse_bodies,
     parsed_messages,
@@ -17,6 +18,7 @@ __all__ = [
     "PROFILE_BODY_SCHEMA",
     "body_checks",
     "body_text",
+    "dedup_redelivered",
     "latest_per_profile",
     "parse_bodies",
     "parsed_messages",
