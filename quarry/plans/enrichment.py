@@ -351,3 +351,34 @@ UNION ALL SELECT 'duplicate_transaction_row',
 UNION ALL SELECT 'customer_filled', count(*) FILTER (WHERE first_name IS NULL OR last_name IS NULL OR category IS NULL)
   FROM customer_records
 UNION ALL SELECT 'customer_duplicate_id', count(*) - count(DISTINCT customer_id) FROM customer_records"""
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Run the enrichment job as an application: ``TX_CSV CUSTOMERS_CSV OUT``.
+
+    Returns 0 on success and 1 on failure.  A session started here is
+    stopped at the end, whatever happened; a session already running in the
+    process is left alone.
+    """
+    import sys
+
+    args = sys.argv[1:] if argv is None else argv
+    if len(args) != 3 or not all(args):
+        log.error("usage: enrichment TX_CSV CUSTOMERS_CSV OUT")
+        return 1
+    own = SparkSession.getActiveSession() is None
+    spark = SparkSession.builder.appName("transaction-enrichment").getOrCreate()
+    try:
+        metrics = run_enrichment(spark, *args)
+        for r in metrics.collect():
+            log.info("%s: %d in, %d out", r.step, r.rows_in, r.rows_out)
+        return 0
+    except Exception:
+        return 1
+    finally:
+        if own:
+            spark.stop()
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

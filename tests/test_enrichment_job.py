@@ -57,3 +57,16 @@ def test_enrichment_job_fails_cleanly(spark):
     d = run_dir(spark, "enrich-missing")
     with pytest.raises(Exception):
         enrichment.run_enrichment(spark, f"{d}/nope", f"{d}/nope2", f"{d}/out")
+
+
+def test_application_entry_point(spark):
+    d = run_dir(spark, "enrich-main")
+    write_csv(spark.createDataFrame(TX, "transaction_id bigint, customer_id bigint, amount double, "
+                                        "transaction_date string"), f"{d}/tx")
+    write_csv(spark.createDataFrame(CU, "customer_id bigint, first_name string, last_name string, "
+                                        "category string"), f"{d}/cu")
+    assert enrichment.main([f"{d}/tx", f"{d}/cu", f"{d}/out"]) == 0
+    assert enrichment.read_enriched(spark, f"{d}/out").count() == 5
+    assert enrichment.main([f"{d}/tx", "", f"{d}/out2"]) == 1
+    assert enrichment.main([f"{d}/missing", f"{d}/cu", f"{d}/out3"]) == 1
+    assert spark.range(1).count() == 1  # the test session is still running
