@@ -8,7 +8,7 @@ from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.dates import ingest_date
 from quarry.functions.tiers import scale_amount
-from quarry.operators.joins import join_multi_key, join_select
+from quarry.operators.joins import broadcast_if_small, join_multi_key, join_select
 from quarry.session import read_table, run_dir
 from quarry.sinks.files import SAVE_MODES, write_avro, write_with_mode
 from quarry.sources.files import read_avro
@@ -54,6 +54,35 @@ def join_people_payment_amounts(spark: SparkSession, base: str) -> DataFrame:
                        [("id", "id")], ["id", "name"], ["amount"])
 
 
+def payment_orphans(spark: SparkSession, base: str) -> DataFrame:
+    """Per order date: payments whose payer, or whose billed person, is unknown.
+
+    Person ids are reduced to distinct values first (map-side), then joined
+    to the payments twice; a null billed person is not an orphan.
+    """
+    pay = _payments(spark, base)
+    ids = read_table(spark, base, "person_records").select("id").distinct()
+    side, _ = broadcast_if_small(ids)
+    payer = side.select(F.col("id").alias("payer_known")).withColumn("payer_ok", F.lit(True))
+    billed = side.select(F.col("id").alias("billed_known")).withColumn("billed_ok", F.lit(True))
+    tagged = (
+        pay.join(payer, pay["id"] == payer["payer_known"], "left")
+        .join(billed, pay["cust_id"] == billed["billed_known"], "left")
+    )
+    unknown_payer = F.col("payer_ok").isNull()
+    unknown_billed = F.col("cust_id").isNotNull() & F.col("billed_ok").isNull()
+    return (
+        tagged.where(unknown_payer | unknown_billed)
+        .groupBy("order_date")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(unknown_payer).alias("unknown_payer"),
+            F.count_if(unknown_billed).alias("unknown_billed"),
+            F.sum("amount").alias("amount"),
+        )
+    )
+
+
 def write_avro_files(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "payments-avro")
     write_avro(_payments(spark, base), out)
@@ -113,6 +142,19 @@ FROM person_records p JOIN payment_records y ON p.id = y.id"""
 
 ALL_PAYMENTS_SQL = "SELECT * FROM payment_records"
 
+# Payments with an unknown payer or an unknown (non-null) billed person, per order date.
+PAYMENT_ORPHANS_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM person_records),
+t AS (
+  SELECT p.*, p.id NOT IN (SELECT id FROM ids) AS unknown_payer,
+         p.cust_id IS NOT NULL AND p.cust_id NOT IN (SELECT id FROM ids) AS unknown_billed
+  FROM payment_records p)
+SELECT order_date, count(*)::BIGINT AS n,
+       count(*) FILTER (WHERE unknown_payer)::BIGINT AS unknown_payer,
+       count(*) FILTER (WHERE unknown_billed)::BIGINT AS unknown_billed,
+       sum(amount) AS amount
+FROM t WHERE unknown_payer OR unknown_billed GROUP BY order_date"""
+
 SAVE_MODES_SQL = """
 SELECT 'overwrite' AS mode, payment_id, 1::BIGINT AS copies FROM payment_records
 UNION ALL SELECT 'append', payment_id, 2 FROM payment_records

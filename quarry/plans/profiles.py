@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.text import normalize_string
 from quarry.operators.nested import explode_items, flatten_fields
 from quarry.session import read_table, run_dir
 from quarry.sinks.files import write_json
@@ -41,6 +42,24 @@ def city_item_counts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def city_spelling_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Profile cities spelt more than one way (letter case, surrounding blanks).
+
+    One row per spelling of a city whose normalised form (blanks and control
+    characters trimmed, lower-cased) has several spellings: ``city_key``,
+    ``spelling`` and ``profiles``.  Both groupings combine map-side, so a
+    city holding a quarter of the profiles costs one partial row per task.
+    """
+    city = F.col("details.address.city")
+    spellings = (
+        _profiles(spark, base).where(city.isNotNull())
+        .groupBy(normalize_string(city).alias("city_key"), city.alias("spelling"))
+        .agg(F.count(F.lit(1)).alias("profiles"))
+    )
+    multi = spellings.groupBy("city_key").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1)
+    return spellings.join(multi.select("city_key"), "city_key", "left_semi")
+
+
 def write_json_lines(spark: SparkSession, base: str) -> DataFrame:
     """Profiles as JSON Lines (replacing the path), read back with the table's schema."""
     out = run_dir(spark, "profiles-json")

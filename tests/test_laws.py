@@ -216,3 +216,16 @@ def test_canonical_segments(spark, odd):
     e = _enriched(spark, odd)
     assert out.n.sum() == len(e) and math.isclose(out.revenue.sum(), e.amount.sum(), rel_tol=1e-9)
     assert set(out.segment) <= set(SEGMENTS) | {"Unknown", "Other"}
+
+
+def test_city_spelling_variants(spark, odd):
+    prof = read_table(spark, odd, "profile_records").collect()
+    spell = Counter()
+    for r in prof:
+        city = r.details.address.city if r.details and r.details.address else None
+        if city is not None:
+            spell[(city.strip(JVM_TRIM_CHARS).lower(), city)] += 1
+    keys = Counter(k for k, _ in spell)
+    want = {(k, s, n) for (k, s), n in spell.items() if keys[k] > 1}
+    got = {tuple(r) for r in profiles.city_spelling_variants(spark, odd).collect()}
+    assert got == want and got
