@@ -24,7 +24,7 @@ from pyspark.sql import Window
 
 from quarry.functions.dates import parse_date
 from quarry.functions.segments import canonical_segment
-from quarry.operators.audit import StepRecorder, rule_counts, surplus_rows
+from quarry.operators.audit import StepRecorder
 from quarry.operators.enrichment import (
     CUSTOMER_SCHEMA,
     TRANSACTION_SCHEMA,
@@ -185,8 +185,11 @@ def unmatched_transactions(clean: DataFrame, customers: DataFrame) -> DataFrame:
 def cleaning_audit(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """Rows affected by each cleaning rule of the enrichment job: ``rule, rows``.
 
-    Two passes over the feed (rule counts; duplicate rows) and two over the
-    customer master, each a partial aggregation.
+    One pass per input.  The feed is reduced to its distinct rows with their
+    multiplicity (combined map-side); every rule is a property of a row, so
+    its count is the multiplicity-weighted sum over distinct rows, and the
+    duplicate count is rows minus distinct rows.  The customer master is
+    reduced to one row per id the same way.
     """
     t = F.col
     missing = (
@@ -194,21 +197,34 @@ def cleaning_audit(transactions: DataFrame, customers: DataFrame) -> DataFrame:
         | F.isnan(t("amount"))
     )
     parsed = parse_date("transaction_date")
-    tx_rules = rule_counts(transactions, {
+    tx_rules = {
         "missing_required": missing,
         "amount_not_positive": ~missing & (t("amount") <= 0),
         "date_unparsed": t("transaction_date").isNotNull() & parsed.isNull(),
         "date_missing": t("transaction_date").isNull(),
-    })
-    cu_rules = rule_counts(customers, {
-        "customer_filled": t("first_name").isNull() | t("last_name").isNull() | t("category").isNull(),
-    })
-    return (
-        tx_rules.unionByName(surplus_rows(transactions, rule="duplicate_transaction_row"))
-        .unionByName(cu_rules)
-        .unionByName(surplus_rows(customers, ["customer_id"], rule="customer_duplicate_id"))
+    }
+    versions = transactions.groupBy(*transactions.columns).agg(F.count(F.lit(1)).alias("_c"))
+    tx_counts = versions.agg(
+        *[F.sum(F.when(cond, t("_c")).otherwise(0)).alias(name) for name, cond in tx_rules.items()],
+        (F.sum("_c") - F.count(F.lit(1))).alias("duplicate_transaction_row"),
+    )
+    filled = t("first_name").isNull() | t("last_name").isNull() | t("category").isNull()
+    per_id = customers.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_c"), F.count_if(filled).alias("_f")
+    )
+    cu_counts = per_id.agg(
+        F.sum("_f").alias("customer_filled"),
+        (F.sum("_c") - F.count(F.lit(1))).alias("customer_duplicate_id"),
     )
 
+    def as_rows(counts: DataFrame) -> DataFrame:
+        names = counts.columns
+        entries = F.array(*[F.struct(F.lit(n).alias("rule"), F.coalesce(t(n), F.lit(0)).cast("long")
+                                     .alias("rows")) for n in names])
+        return counts.select(F.explode(entries).alias("e")).select("e.rule", "e.rows")
+
+    return as_rows(tx_counts).unionByName(as_rows(cu_counts))
+
 
 # ----------------------------------------------------------------------------
 # Jobs over the record tables of one data set folder (``base``).

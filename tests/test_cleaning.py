@@ -61,3 +61,17 @@ def test_drop_nulls_reaches_the_scan(spark, small):
     plan = plan_text(clean_transactions(read_table(spark, small, "transaction_records")))
     for c in ("transaction_id", "customer_id", "amount"):
         assert f"IsNotNull({c})" in plan.split("PushedFilters:")[1].split("\n")[0]
+
+
+def test_rule_counts_and_surplus_rows(df):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.audit import rule_counts, surplus_rows
+
+    got = {r.rule: r.rows for r in rule_counts(df, {
+        "no_id": F.col("id").isNull(),
+        "placeholder": F.col("status").isin("N/A", "-"),
+    }).collect()}
+    assert got == {"no_id": 1, "placeholder": 3}
+    assert surplus_rows(df).first().rows == 1
+    assert surplus_rows(df, ["id"], rule="dup_id").first().asDict() == {"rule": "dup_id", "rows": 1}
