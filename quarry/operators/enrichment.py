@@ -68,16 +68,22 @@ def derive_transaction_columns(df: DataFrame) -> DataFrame:
     )
 
 
+# Filling the three text fields with 'Unknown' adds at most this many bytes a row.
+FILL_SLACK_BYTES = 3 * len("Unknown")
+
+
 def attach_customers(transactions: DataFrame, customers: DataFrame,
-                     broadcast: bool | None = None) -> DataFrame:
+                     broadcast: bool | None = None, raw_customers: DataFrame | None = None) -> DataFrame:
     """Left lookup of each transaction's customer, then ``full_name``.
 
     The customer side is broadcast when it measures under the broadcast
     bound (``broadcast=None``), always (``True``) or never (``False``); a
     transaction without a customer keeps null names and an empty full_name.
+    Given ``raw_customers`` (the input of ``clean_customers``), the size
+    check measures that scan instead of computing the dedup twice.
     """
     if broadcast is None:
-        dim, _ = broadcast_if_small(customers)
+        dim, _ = broadcast_if_small(customers, bound=raw_customers, slack_per_row=FILL_SLACK_BYTES)
     elif broadcast:
         dim = F.broadcast(customers)
     else:

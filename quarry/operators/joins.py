@@ -74,18 +74,27 @@ def measure(df: DataFrame) -> tuple[int, int]:
 
 
 def broadcast_if_small(
-    df: DataFrame, max_bytes: int | None = None, max_rows: int | None = None
+    df: DataFrame,
+    max_bytes: int | None = None,
+    max_rows: int | None = None,
+    bound: DataFrame | None = None,
+    slack_per_row: int = 0,
 ) -> tuple[DataFrame, bool]:
     """``broadcast(df)`` when its measured size is under both bounds, else ``df``.
 
-    Returns the frame to join with and whether it is broadcast.
+    ``bound`` may name a cheaper frame that has at least as many rows as
+    ``df`` and, with ``slack_per_row`` extra bytes per row, at least as many
+    bytes (for example the raw input of a dedup); it is measured instead, so
+    ``df`` itself is not computed twice.  Returns the frame to join with and
+    whether it is broadcast.
     """
     conf = df.sparkSession.conf
     if max_bytes is None:
         max_bytes = int(conf.get("quarry.broadcast.maxBytes", str(DEFAULT_BROADCAST_BYTES)))
     if max_rows is None:
         max_rows = int(conf.get("quarry.broadcast.maxRows", str(DEFAULT_BROADCAST_ROWS)))
-    n, b = measure(df)
+    n, b = measure(bound if bound is not None else df)
+    b += n * slack_per_row
     if n <= max_rows and b <= max_bytes:
         return F.broadcast(df), True
     log.warning(

@@ -121,7 +121,7 @@ def enriched_rows(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     as it does in the partitioned data set.
     """
     out = attach_customers(derive_transaction_columns(clean_transactions(transactions)),
-                           clean_customers(customers))
+                           clean_customers(customers), raw_customers=customers)
     return out.withColumn("category", F.expr("nullif(category, '')")).select(
         "customer_id", "transaction_id", "amount", "transaction_date", "amount_category",
         "year", "month", "first_name", "last_name", "full_name", "category",
@@ -311,7 +311,8 @@ def category_summary_to_warehouse_job(spark: SparkSession, base: str) -> DataFra
     ``quarry.warehouse.user`` and ``quarry.warehouse.password``.
     """
     tx, cu = _inputs(spark, base)
-    rows = attach_customers(derive_transaction_columns(clean_transactions(tx)), clean_customers(cu))
+    rows = attach_customers(derive_transaction_columns(clean_transactions(tx)), clean_customers(cu),
+                            raw_customers=cu)
     url = spark.conf.get("quarry.warehouse.url", None)
     props = {k: spark.conf.get(f"quarry.warehouse.{k}", None) for k in ("user", "password")}
     publish_category_summary(category_summary(rows), jdbc_url=url,
