@@ -1,0 +1,34 @@
+"""Connected components of a link table, without gathering a component anywhere."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quarry.llm.common import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Map every linked ``node`` to the smallest node of its component (``root``).
+
+    ``links`` has columns a and b.  Star contraction: neighbours move to the
+    smallest neighbour, first the larger ones, then the smaller ones, until
+    every component is a star.  A node with very many links costs one row per
+    link and only minima are grouped.  The number of rounds grows with the
+    logarithm of the longest chain.
+    """
+    edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+                   .where("u <> v").distinct(), "component-links")
+    before = None
+    while True:
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
+        before = state
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(low, "u").select(F.explode(F.array(F.struct("v", "m"), F.struct(F.col("u").alias("v"), "m"))).alias("e"))
+                 .select(F.col("e.v").alias("u"), F.col("e.m").alias("v")).where("u <> v").distinct())
+        edges = stored(small, "component-links")
