@@ -119,6 +119,16 @@ def word_count(text) -> F.Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def hash_sample(rows: DataFrame, size: int, column: str) -> DataFrame:
+    """At most ``size`` values' rows, spread over all of ``rows``: the smallest hash of ``column`` in each of ``size`` buckets.
+
+    The same rows come again in every run, and no task or driver holds more than the sample.
+    """
+    h = F.xxhash64(column)
+    least = rows.groupBy(F.pmod(h, F.lit(size)).alias("bucket")).agg(F.min(h).alias("least"))
+    return rows.join(F.broadcast(least.select("least")), h == F.col("least"), "left_semi")
+
+
 def whole_row(df: DataFrame) -> F.Column:
     """All columns as one struct ``row``, so that no added column can clash with them."""
     return F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row")

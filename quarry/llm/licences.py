@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import documents, stored
+from quarry.llm.common import documents, hash_sample, stored
 
 #: The usual wording of licence notices, by family.
 TEMPLATES = {
@@ -80,14 +80,14 @@ def _template_ngrams(text: str) -> list[str]:
 def train_paragraph_classifier(paragraphs: DataFrame, sample: int = BACKGROUND_PARAGRAPHS, rounds: int = 300) -> tuple[dict[str, list[float]], list[float], float]:
     """Weights per n-gram and family, biases, and the log-odds from which a paragraph is a licence.
 
-    ``paragraphs`` has a column text.  The sample has those with the smallest hash.
+    ``paragraphs`` has a column text.  The sample is spread over all of them.
     """
     families = list(TEMPLATES)
     vocabulary = sorted({g for texts in TEMPLATES.values() for t in texts for g in _template_ngrams(t)})
     place = {g: i for i, g in enumerate(vocabulary)}
     known = F.filter(_ngrams(_words(F.col("text"))), lambda g: g.isin(*vocabulary))
-    background = (paragraphs.where(~F.col("text").rlike(_SIGNAL)).select("text").orderBy(F.xxhash64("text"), "text").limit(sample)
-                  .select(known.alias("grams")).collect())
+    ordinary_text = hash_sample(paragraphs.where(~F.col("text").rlike(_SIGNAL)).select("text"), sample, "text").distinct()
+    background = ordinary_text.orderBy("text").select(known.alias("grams")).collect()
     rows, labels = [r.grams for r in background], [len(families)] * len(background)
     for k, texts in enumerate(TEMPLATES.values()):
         for text in texts:
@@ -138,11 +138,17 @@ def scan_licences(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -
               .select(*key, "notice", "words", F.array_max(F.slice(scores, 1, len(families) - 1)).alias("best"), scores[len(families) - 1]["odds"].alias("none"))
               .withColumn("odds", F.col("best.odds") - F.col("none")).where(F.col("odds") > threshold))
 
-    def cover(texts):
-        shares = [F.size(F.array_intersect(F.col("words"), F.array(*[F.lit(w) for w in sorted(set(t.split()))]))) / len(set(t.split())) for t in texts]
-        return F.greatest(*shares) if len(shares) > 1 else shares[0]
-
-    covered = F.coalesce(*[F.when(F.col("best.family") == f, cover(texts)) for f, texts in TEMPLATES.items()])
+    def cover(family):
+        """The largest share of a template's words, if a word that only this family uses is among them."""
+        others = {w for f, texts in TEMPLATES.items() if f != family for t in texts for w in t.split()}
+        shares = []
+        for t in TEMPLATES[family]:
+            words = sorted(set(t.split()))
+            common = lambda wanted: F.size(F.array_intersect(F.col("words"), F.array(*[F.lit(w) for w in wanted])))
+            shares.append(common(words) / len(words) * F.when(common([w for w in words if w not in others]) > 0, 1.0).otherwise(0.5))
+        return F.greatest(*shares)
+
+    covered = F.coalesce(*[F.when(F.col("best.family") == f, cover(f)) for f in TEMPLATES])
     return scored.where(covered >= UNKNOWN_COVER).select(*key, F.when(covered >= MIN_COVER, F.col("best.family")).otherwise(UNKNOWN).alias("family"),
                          "odds", covered.alias("template_cover"), "notice")
 

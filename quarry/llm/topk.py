@@ -28,11 +28,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import stored
+from quarry.llm.common import hash_sample, stored
 
 TOP = 20
 SCALE = 64
-#: Routing vectors of the upper level, taken from a sample of this many rows with the smallest id hash.
+#: Routing vectors of the upper level, taken from a sample of at most this many rows.
 ROUTES = 24
 SAMPLE = 2000
 #: Vectors that a shard holds at most, about; queries that meet a shard at once.
@@ -148,7 +148,7 @@ def search_top(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFram
     same = vectors.where(F.size("v") == size.n)
     square = F.aggregate("v", F.lit(0).cast("long"), lambda s, x: s + x * x)
     length = float(np.sqrt(same.agg(F.max(square)).first()[0])) + 1e-3
-    sample = same.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
+    sample = hash_sample(same, SAMPLE, "vec_id").dropDuplicates(["vec_id"]).orderBy("vec_id").toPandas()
     x = _matrix(sample["v"], length)
     routes = x[_far_apart(x, ROUTES)]
 
