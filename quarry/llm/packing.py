@@ -53,7 +53,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
-        self.special = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [x.content.encode().lower() for x in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.word_end = np.zeros(max(vocabulary.values()) + 1, bool)
         self.word_end[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -90,10 +90,9 @@ class WordEncoder:
             self.known.clear()
         split = []
         for text in texts:
-            if any(s in text for s in self.special):
-                split.append(text.split())
-            else:
-                split.append(_MARKS.sub(rb" \1", text.lower()).split())
+            low = text.lower()
+            # lower-casing must not turn ordinary text into a special token
+            split.append(text.split() if any(s in low for s in self.special) else _MARKS.sub(rb" \1", low).split())
         new = set().union(*split).difference(self.known) if split else set()
         if new:
             self._learn(list(new))
