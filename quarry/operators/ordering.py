@@ -44,6 +44,16 @@ def sample_rows(df: DataFrame, fraction: float, seed: int, key: str | None = Non
     return df.where(h < F.lit(int(fraction * 2**32)))
 
 
+def sample_file_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Sample about ``fraction`` of the rows of a table read from Parquet files.
+
+    Each row is drawn by a hash of its file name, its position in the file and
+    the seed, so the same rows come however the files are split into tasks.
+    """
+    h = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed)), F.lit(2**32))
+    return df.where(h < F.lit(int(fraction * 2**32)))
+
+
 def estimate_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Estimated row count from a sample, as a one-row ``estimated_rows`` table."""
     return sample_rows(df, fraction, seed).agg(

@@ -86,13 +86,13 @@ def run_enrichment(
         else:
             dim, used_broadcast = (F.broadcast(kept), True) if broadcast else (kept, False)
         t1 = time.monotonic()
-        log.info("customers read: %d rows", rec.rows("cu_in"))
 
         enriched = rec.mark(
             attach_customers(derive_transaction_columns(tx_clean), dim, broadcast=False), "joined"
         )
-        write_partitioned(enriched, out_path, ["category"], mode="overwrite")
+        write_partitioned(enriched, out_path, ["category"], mode="overwrite", cluster=True)
         t2 = time.monotonic()
+        log.info("customers read: %d rows", rec.rows("cu_in"))
         log.info("transactions read: %d rows", rec.rows("tx_in"))
         log.info("enrichment written to %s (broadcast join: %s)", out_path, used_broadcast)
     except Exception:
@@ -266,7 +266,7 @@ def unmatched_transactions_quarantine_job(spark: SparkSession, base: str) -> Dat
     """Split valid transactions into matched rows and a quarantine in one pass.
 
     Both land in one output folder (``matched=true`` and ``matched=false``);
-    the quarantine is returned as read back from its own directory.
+    the quarantine is returned as read back, which opens only its own directory.
     """
     tx, cu = _inputs(spark, base)
     known = cu.select("customer_id").distinct().withColumn("matched", F.lit(True))
@@ -277,8 +277,8 @@ def unmatched_transactions_quarantine_job(spark: SparkSession, base: str) -> Dat
     out = run_dir(spark, "quarantine")
     write_partitioned(tagged, out, ["matched"], mode="overwrite")
     return spark.read.schema(
-        "transaction_id bigint, customer_id bigint, amount double, transaction_date date"
-    ).parquet(f"{out}/matched=false")
+        "transaction_id bigint, customer_id bigint, amount double, transaction_date date, matched boolean"
+    ).parquet(out).where("not matched").drop("matched")
 
 
 def publish_category_summary(

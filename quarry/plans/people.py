@@ -275,7 +275,7 @@ def run_standardize(spark: SparkSession, in_path: str, out_path: str,
         .where(F.col("amount").isNotNull())
         .observe(obs, F.count(F.lit(1)).alias("rows"))
     )
-    write_partitioned(out, out_path, ["category"], mode="overwrite")
+    write_partitioned(out, out_path, ["category"], mode="overwrite", cluster=True)
     rows = int(obs.get.get("rows", 0))
     log.info("standardize job wrote %d rows", rows)
     return rows

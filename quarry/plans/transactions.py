@@ -17,7 +17,7 @@ from quarry.operators.enrichment import (
     clean_transactions,
     derive_transaction_columns,
 )
-from quarry.operators.ordering import estimate_rows, limit_rows, sample_rows, sort_rows
+from quarry.operators.ordering import estimate_rows, limit_rows, sample_file_rows, sort_rows
 from quarry.operators.partitioning import partition_sizes, repartition_by_key
 from quarry.operators.windows import ordered_scan, window_time_series
 from quarry.plans.enrichment import DERIVED_TRANSACTIONS_CTE, VALID_TRANSACTIONS_CTE
@@ -146,7 +146,7 @@ def top_transactions(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 
 def sample_transactions(spark: SparkSession, base: str, fraction: float = 0.01,
                         seed: int = SAMPLE_SEED) -> DataFrame:
-    return sample_rows(_tx(spark, base), fraction, seed)
+    return sample_file_rows(_tx(spark, base), fraction, seed)
 
 
 def estimate_row_count(spark: SparkSession, base: str, fraction: float = 0.01,
@@ -158,10 +158,11 @@ def conflicting_transaction_ids(spark: SparkSession, base: str) -> DataFrame:
     """Transaction ids sent more than once with differing content.
 
     Rows are first reduced to distinct versions with their multiplicity, then
-    to one row per id; both steps combine map-side.
+    to one row per id.
     """
     tx = _tx(spark, base).where(F.col("transaction_id").isNotNull())
-    versions = tx.groupBy(*tx.columns).agg(F.count(F.lit(1)).alias("c"))
+    # one shuffle by id serves both groupings
+    versions = tx.repartition("transaction_id").groupBy(*tx.columns).agg(F.count(F.lit(1)).alias("c"))
     return (
         versions.groupBy("transaction_id")
         .agg(
@@ -197,7 +198,7 @@ def write_partitioned_year_month(spark: SparkSession, base: str) -> DataFrame:
     """Derived transactions as Parquet directories by year, then month; read back."""
     out = run_dir(spark, "by-month")
     derived = derive_transaction_columns(clean_transactions(_tx(spark, base)))
-    write_partitioned(derived, out, ["year", "month"], mode="overwrite")
+    write_partitioned(derived, out, ["year", "month"], mode="overwrite", cluster=True)
     return spark.read.schema(DERIVED_SCHEMA).parquet(out)
 
 
@@ -216,7 +217,7 @@ def cache_reused_transactions(spark: SparkSession, base: str) -> DataFrame:
     try:
         tiers = kept.groupBy("amount_category").agg(F.count(F.lit(1)).alias("n")).collect()
         joined = attach_customers(kept, clean_customers(read_table(spark, base, "customer_records")))
-        write_partitioned(joined, run_dir(spark, "tier-join"), ["category"], mode="overwrite")
+        write_partitioned(joined, run_dir(spark, "tier-join"), ["category"], mode="overwrite", cluster=True)
     finally:
         kept.unpersist()
     return spark.createDataFrame([(r["amount_category"], r["n"]) for r in tiers], TIER_COUNT_SCHEMA)

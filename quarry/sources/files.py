@@ -90,7 +90,10 @@ def read_json(
     schema: StructType | str | None = None,
     multiline: bool = True,
 ) -> DataFrame:
-    """JSON documents; ``multiline`` reads pretty-printed documents and arrays."""
+    """JSON documents; ``multiline`` reads pretty-printed documents and arrays.
+
+    A multi-line file holds one document or one array: Spark reads nothing behind its end.
+    """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
