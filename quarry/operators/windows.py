@@ -1,334 +1,83 @@
-"""Ordered per-group computations: row numbers, lags, running and moving sums.
-
-A plain window function sends each group whole to one task, so a group that
-holds a third of the table becomes one task holding a third of the table.
-``ordered_scan`` avoids that: it range-partitions on (group, order, tie-break),
-which splits a large group over many tasks, scans every partition once in
-order, and then corrects each partition's first group by the counts, sums
-and last values of the same group in earlier partitions.  Those corrections
-come from a summary with at most one row per partition, so broadcasting them
-is safe at any scale.
+"""Ordered computations per group: row numbers, lags, running sums, moving means.
+
+Spark's window functions sort each group in one task.  That suits every group
+but a very large one, so groups of more than ``group_rows`` rows are cut: their
+rows are range-partitioned on (group, order), numbered part by part, and then
+worked on in blocks of ``group_rows`` consecutive rows.  A block also sees the
+few rows before it that a lag or moving mean reaches back to.  What joins the
+parts up (rows and sums before each one) has one row per part or block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BinaryType,
-    BooleanType,
-    ByteType,
-    DateType,
-    DecimalType,
-    DoubleType,
-    FloatType,
-    IntegerType,
-    LongType,
-    ShortType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-    TimestampType,
-)
 
 from quarry.session import run_dir
 
-_GK, _TB, _PID = "_gk", "_tb", "_pid"
-_IDX, _CSUM, _P1, _P2, _CMAX = "_idx", "_csum", "_p1", "_p2", "_cmax"
-# Summary rows travel with the data: ``_kind`` marks them, ``_sl1`` holds the
-# group's last value in the partition (``_p1`` the one before it).
-_SL1, _KIND = "_sl1", "_kind"
-
+# The most rows of one group that a single task sorts.
+GROUP_ROWS = 20_000_000
 
-_ATOMIC = (BooleanType, ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType,
-           StringType, DateType, TimestampType, TimestampNTZType, DecimalType, BinaryType)
 
+def _match(by: Sequence[str]) -> Column:
+    """Equality of the group columns with their copies ``_g0``, ``_g1``, ...; null equals null."""
+    return reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(by)])
 
-def _group_starts(batch, by: Sequence[str], tail):
-    """True where a row starts a new group, comparing with the previous row.
-
-    ``tail`` holds the previous batch's last row (one-element arrays per
-    column), or None at the start of the partition.  Null equals null and
-    NaN equals NaN, as in Spark's grouping.
-    """
-    import pyarrow as pa
-    import pyarrow.compute as pc
 
-    n = batch.num_rows
-    change = np.zeros(n, dtype=bool)
-    for name in by:
-        col = batch.column(name)
-        full = pa.concat_arrays([tail[name], col]) if tail is not None else col
-        cur, prv = full.slice(1), full.slice(0, len(full) - 1)
-        same = pc.fill_null(pc.equal(cur, prv), False)
-        same = pc.or_(same, pc.and_(pc.is_null(cur), pc.is_null(prv)))
-        if pa.types.is_floating(col.type):
-            same = pc.or_(same, pc.fill_null(pc.and_(pc.is_nan(cur), pc.is_nan(prv)), False))
-        diff = ~same.to_numpy(zero_copy_only=False)
-        if tail is not None:
-            change |= diff
-        elif n > 1:
-            change[1:] |= diff
-    if tail is None:
-        change[0] = True
-    return change
+def _copies(by: Sequence[str]) -> list[Column]:
+    return [F.col(c).alias(f"_g{i}") for i, c in enumerate(by)]
 
 
-def _sum_value(run: np.ndarray) -> np.ndarray:
-    """Sum from (finite part, #NaN, #+inf, #-inf) with SQL's special-value rules."""
-    out = run[:, 0].copy()
-    out[run[:, 2] > 0] = np.inf
-    out[run[:, 3] > 0] = -np.inf
-    out[(run[:, 1] > 0) | ((run[:, 2] > 0) & (run[:, 3] > 0))] = np.nan
-    return out
+def _by_size(df: DataFrame, by: Sequence[str], group_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """Rows of groups that fit a task, and rows of larger groups (None without any).
 
-
-def _local_scan(by: Sequence[str], value: str | None, max_of: str | None = None):
-    """Per-partition pass over rows sorted by (group, order): positions, running
-    sums and maxima and the two previous values, carried across Arrow batches.
-
-    Works on Arrow record batches (``mapInArrow``): input columns pass through
-    untouched, and null and NaN stay distinct in the added columns.  After the
-    data it emits one summary row for the partition's first group and one for
-    its last (one row when they are the same group): only those two groups
-    can continue from or into neighbouring partitions.
+    The list of large groups has at most one entry per ``group_rows`` input rows.
     """
-    import pyarrow as pa
-
-    def arr(values, nulls):
-        return pa.array(values, type=pa.float64(), mask=nulls)
-
-    names = [_IDX, _CSUM, _P1, _P2, _CMAX, _SL1, _KIND]
-    nan_null = (np.nan, True)
-
-    def scan(batches):
-        schema = None
-        pid = None
-        tail = None
-        carry_max = nan_null
-        carry_cnt = 0
-        # Running sum of the open group so far: finite part and counts of NaN,
-        # +inf, -inf (so a special value never leaks into the next group) and
-        # of non-null values (none so far: the sum is null).
-        carry_sum = np.zeros(5)
-        # The group's last two values so far, each with a null flag.
-        carry = [nan_null, nan_null]
-        first = None
-
-        def from_carry():
-            total = _sum_value(carry_sum[None, :])[0]
-            return {"keys": tail, "cnt": carry_cnt, "s": (total, carry_sum[4] == 0),
-                    "l1": carry[0], "l2": carry[1], "mx": carry_max}
-
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            if schema is None:
-                schema = batch.schema
-                pid = batch.column(_PID)[0].as_py()
-            new = _group_starts(batch, by, tail)
-            pos = np.arange(n)
-            start = np.maximum.accumulate(np.where(new, pos, 0))
-            seg = np.cumsum(new)
-            cont = seg == 0
-            d = pos - start
-            idx = d + 1 + np.where(cont, carry_cnt, 0)
-            local = np.full(n, np.nan)
-            local_null = np.ones(n, dtype=bool)
-            v = np.full(n, np.nan)
-            null = np.ones(n, dtype=bool)
-            p1v, p1n = np.full(n, np.nan), np.ones(n, dtype=bool)
-            p2v, p2n = np.full(n, np.nan), np.ones(n, dtype=bool)
-            mxv, mxn = np.full(n, np.nan), np.ones(n, dtype=bool)
-            if value:
-                col = batch.column(value)
-                null = col.is_null().to_numpy(zero_copy_only=False)
-                v = col.to_numpy(zero_copy_only=False).astype("float64")
-                parts = np.column_stack([
-                    np.where(null | ~np.isfinite(v), 0.0, v),
-                    ~null & np.isnan(v),
-                    ~null & (v == np.inf),
-                    ~null & (v == -np.inf),
-                    ~null,
-                ]).astype("float64")
-                # Sequential sums restarting at every group, as a window frame adds them.
-                run = pd.DataFrame(parts).groupby(seg).cumsum().to_numpy()
-                run[cont] += carry_sum
-                local, local_null = _sum_value(run), run[:, 4] == 0
-                s1v = np.concatenate(([np.nan], v[:-1]))
-                s1n = np.concatenate(([True], null[:-1]))
-                s2v = np.concatenate(([np.nan, np.nan], v[:-2]))[:n]
-                s2n = np.concatenate(([True, True], null[:-2]))[:n]
-                c1v = np.where(cont, carry[0][0], np.nan)
-                c1n = np.where(cont, carry[0][1], True)
-                c2v = np.where(cont, carry[1][0], np.nan)
-                c2n = np.where(cont, carry[1][1], True)
-                p1v = np.where(d >= 1, s1v, c1v)
-                p1n = np.where(d >= 1, s1n, c1n)
-                p2v = np.where(d >= 2, s2v, np.where(d == 1, c1v, c2v))
-                p2n = np.where(d >= 2, s2n, np.where(d == 1, c1n, c2n))
-            if max_of:
-                col = batch.column(max_of)
-                mnull = col.is_null().to_numpy(zero_copy_only=False)
-                m = np.where(mnull, -np.inf, col.to_numpy(zero_copy_only=False).astype("float64"))
-                mxv = pd.Series(m).groupby(seg).cummax().to_numpy()
-                seen = pd.Series(~mnull).groupby(seg).cummax().to_numpy()
-                if not carry_max[1]:
-                    mxv[cont] = np.maximum(mxv[cont], carry_max[0])
-                    seen[cont] = True
-                mxn = ~seen
-            # The partition's first group closes at the first group start after row 0.
-            if first is None:
-                closes = np.flatnonzero(new[1:]) + 1 if tail is None else np.flatnonzero(new)
-                if len(closes):
-                    j = int(closes[0])
-                    if j == 0:
-                        first = from_carry()
-                    else:
-                        i = j - 1
-                        first = {"keys": {c: batch.column(c).slice(i, 1) for c in by},
-                                 "cnt": int(idx[i]), "s": (local[i], local_null[i]),
-                                 "l1": (v[i], null[i]), "l2": (p1v[i], p1n[i]),
-                                 "mx": (mxv[i], mxn[i])}
-            extra = [pa.array(idx.astype("int64")), arr(local, local_null), arr(p1v, p1n),
-                     arr(p2v, p2n), arr(mxv, mxn), pa.nulls(n, pa.float64()),
-                     pa.array(np.zeros(n, dtype=bool))]
-            if value:
-                carry_sum = run[-1].copy()
-                carry = [(float(v[-1]), bool(null[-1])), (float(p1v[-1]), bool(p1n[-1]))]
-            if max_of:
-                carry_max = (float(mxv[-1]), bool(mxn[-1]))
-            tail = {c: batch.column(c).slice(n - 1, 1) for c in by}
-            carry_cnt = int(idx[-1])
-            yield pa.RecordBatch.from_arrays(batch.columns + extra, names=batch.schema.names + names)
-        if schema is None:
-            return
-        summaries = [first, from_carry()] if first is not None else [from_carry()]
-        k = len(summaries)
-        cols = []
-        for f in schema:
-            if f.name in by:
-                cols.append(pa.concat_arrays([sm["keys"][f.name] for sm in summaries]))
-            elif f.name == _PID:
-                cols.append(pa.array([pid] * k, type=f.type))
-            else:
-                cols.append(pa.nulls(k, f.type))
-
-        def pick(key):
-            return arr([sm[key][0] for sm in summaries], [bool(sm[key][1]) for sm in summaries])
-
-        cols += [pa.array([sm["cnt"] for sm in summaries], pa.int64()), pick("s"), pick("l2"),
-                 pa.nulls(k, pa.float64()), pick("mx"), pick("l1"), pa.array([True] * k)]
-        yield pa.RecordBatch.from_arrays(cols, names=schema.names + names)
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
+    large = sizes.where(F.col("_rows") > group_rows).select(*_copies(by))
+    found = large.collect()
+    if not found:
+        return df, None
+    keys = F.broadcast(df.sparkSession.createDataFrame(found, large.schema))
+    return df.join(keys, _match(by), "left_anti"), df.join(keys, _match(by), "left_semi")
 
-    return scan
 
+def _numbered(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Rows with ``_pos``, their position in the group, without sorting a group in one task.
 
-def ordered_scan(
-    df: DataFrame,
-    by: Sequence[str],
-    order: Sequence[Column],
-    value: str | None = None,
-    partitions: int | None = None,
-    max_of: str | None = None,
-) -> tuple[DataFrame, dict[str, Column]]:
-    """Skew-proof ordered pass over groups.
-
-    Returns the rows with helper columns and the expressions, by name:
-    ``index`` (1-based position in the group), and with ``value`` also
-    ``running`` (sum through this row), ``prev1`` and ``prev2`` (the one and
-    two rows before, null at the group's start); with ``max_of`` (a numeric
-    column) ``running_max``, its greatest value from the group's first row
-    through this one.  An empty ``by`` scans the whole table as one group.  Null values are skipped by
-    the running sum; NaN propagates as in SQL.  Ties in ``order`` are broken
-    by a hash of the row.
+    The partitioned rows are written once to the shared folder: the cuts come
+    from a sample, so computing them again could cut elsewhere.
     """
     spark = df.sparkSession
-    cols = df.columns
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn(_TB, F.xxhash64(*[F.col(f"`{c}`") for c in cols]))
-    by = list(by)
-    if not all(isinstance(df.schema[c].dataType, _ATOMIC) for c in by):
-        # Nested group keys are compared through their JSON text.
-        keyed = keyed.withColumn(_GK, F.to_json(F.struct(*[F.col(c) for c in by])))
-        by = [_GK]
-    sort_keys = [*[F.col(c).asc_nulls_first() for c in by], *order, F.col(_TB).asc()]
-    ranged = (
-        keyed.repartitionByRange(n, *sort_keys)
-        .sortWithinPartitions(*sort_keys)
-        .withColumn(_PID, F.spark_partition_id())
-    )
-    extra = [StructField(_IDX, LongType())]
-    extra += [StructField(c, DoubleType()) for c in (_CSUM, _P1, _P2, _CMAX, _SL1)]
-    extra.append(StructField(_KIND, BooleanType()))
-    out_schema = StructType([StructField(f.name, f.dataType, True) for f in ranged.schema.fields] + extra)
-    scanned = ranged.mapInArrow(_local_scan(by, value, max_of), out_schema)
-
-    # Materialise once in the shared folder: the final rows and the partition
-    # summaries both come from it, and the sort is not repeated.  Summary rows
-    # sit at the end of each task's file, so reading them touches little.
-    path = run_dir(spark, "ordered-scan")
-    scanned.write.parquet(path)
-    mat = spark.read.parquet(path)
-    rows = mat.where(~F.col(_KIND))
-    summary = mat.where(F.col(_KIND)).select(
-        *by, _PID, F.col(_IDX).alias("cnt"), F.col(_CMAX).alias("mx"), F.col(_CSUM).alias("s"),
-        F.col(_SL1).alias("l1"), F.col(_P1).alias("l2"),
-    )
-    w = Window.partitionBy(*by).orderBy(_PID)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    off = summary.select(
-        *[F.col(c).alias(f"o_{c}") for c in by],
-        F.col(_PID).alias("o_pid"),
-        F.sum("cnt").over(before).alias("o_cnt"),
-        *([F.max("mx").over(before).alias("o_max")] if max_of else []),
-        *(
-            [
-                F.sum("s").over(before).alias("o_sum"),
-                F.lag("l1", 1).over(w).alias("o_p1"),
-                F.when(F.lag("cnt", 1).over(w) >= 2, F.lag("l2", 1).over(w))
-                .otherwise(F.lag("l1", 2).over(w))
-                .alias("o_p2"),
-            ]
-            if value
-            else []
-        ),
-    ).where(F.col("o_cnt").isNotNull())
-    # At most one group per partition continues from earlier partitions, so
-    # ``off`` has at most one row per partition.  Group keys match null-safely.
-    cond = F.col(_PID) == F.col("o_pid")
-    for c in by:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"o_{c}"))
-    joined = rows.join(F.broadcast(off), cond, "left")
-    exprs = {"index": (F.col(_IDX) + F.coalesce(F.col("o_cnt"), F.lit(0))).cast("long")}
-    if max_of:
-        exprs["running_max"] = F.greatest(F.col(_CMAX), F.col("o_max"))
-    if value:
-        exprs["running"] = F.when(F.col(_CSUM).isNull(), F.col("o_sum")).otherwise(
-            F.col(_CSUM) + F.coalesce(F.col("o_sum"), F.lit(0.0)))
-        exprs["prev1"] = F.when(F.col(_IDX) == 1, F.col("o_p1")).otherwise(F.col(_P1))
-        exprs["prev2"] = (
-            F.when(F.col(_IDX) == 1, F.col("o_p2"))
-            .when(F.col(_IDX) == 2, F.col("o_p1"))
-            .otherwise(F.col(_P2))
-        )
-    return joined, exprs
-
-
-def rank_in_group(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column], out: str = "rank"
-) -> DataFrame:
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tie = F.xxhash64(*df.columns)
+    path = run_dir(spark, "group-parts")
+    (df.withColumn("_tie", tie)
+     .repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in by], *order, F.col("_tie").asc())
+     .withColumn("_part", F.spark_partition_id())
+     .write.parquet(path))
+    rows = spark.read.parquet(path)
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(*by, "_part").agg(F.count(F.lit(1)).alias("_rows")).select(
+        *_copies(by), F.col("_part").alias("_p"), F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    part = Window.partitionBy(*by, "_part").orderBy(*order, F.col("_tie"))
+    return (rows.withColumn("_in_part", F.row_number().over(part))
+            .join(F.broadcast(before), _match(by) & (F.col("_part") == F.col("_p")))
+            .select(*df.columns, (F.col("_before") + F.col("_in_part")).alias("_pos")))
+
+
+def rank_in_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], out: str = "rank",
+                  group_rows: int = GROUP_ROWS) -> DataFrame:
     """Number rows 1, 2, 3 ... within each group in ``order``; ties get distinct
-    consecutive numbers in no fixed order.  Skew-proof (see ``ordered_scan``)."""
-    cols = df.columns
-    scanned, ex = ordered_scan(df, by, order)
-    return scanned.select(*cols, ex["index"].cast("int").alias(out))
+    consecutive numbers in no fixed order."""
+    small, large = _by_size(df, by, group_rows)
+    ranked = small.withColumn(out, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    if large is None:
+        return ranked
+    return ranked.unionByName(_numbered(large, by, order).withColumn(out, F.col("_pos").cast("int")).drop("_pos"))
 
 
 def window_time_series(
@@ -340,29 +89,46 @@ def window_time_series(
     prev: str = "prev_amount",
     running: str = "running_total",
     moving: str = "moving_avg_3",
+    group_rows: int = GROUP_ROWS,
 ) -> DataFrame:
     """Per group in ``order``: previous value, running total and the mean of
-    this row and up to two preceding rows.  Skew-proof (see ``ordered_scan``).
+    this row and up to ``n - 1`` preceding rows.
 
     Nulls are skipped by the sum and the mean; NaN propagates, as in SQL.
     """
-    if n != 3:
-        raise ValueError("the moving average spans this row and the two before it")
+    if n < 1:
+        raise ValueError("a moving average spans at least one row")
     cols = df.columns
-    scanned, ex = ordered_scan(df, by, order, value=value)
-    # Oldest first, the order in which a window frame adds its rows.
-    terms = [ex["prev2"], ex["prev1"], F.col(value)]
-    total = F.coalesce(terms[0], F.lit(0.0))
-    count = F.when(terms[0].isNotNull(), 1).otherwise(0)
-    for t in terms[1:]:
-        total = total + F.coalesce(t, F.lit(0.0))
-        count = count + F.when(t.isNotNull(), 1).otherwise(0)
-    return scanned.select(
+    small, large = _by_size(df, by, group_rows)
+    w = Window.partitionBy(*by).orderBy(*order, F.xxhash64(*cols))
+    series = small.select(
         *cols,
-        ex["prev1"].alias(prev),
-        ex["running"].alias(running),
-        F.when(count > 0, total / count).alias(moving),
+        F.lag(value).over(w).alias(prev),
+        F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(running),
+        F.avg(value).over(w.rowsBetween(1 - n, 0)).alias(moving),
     )
+    if large is None:
+        return series
+    reach, size = max(n - 1, 1), max(group_rows, n)
+    at = F.col("_pos") - 1
+    rows = _numbered(large, by, order).withColumn("_home", F.floor(at / size))
+    earlier = Window.partitionBy(*by).orderBy("_home").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(*by, "_home").agg(F.sum(value).alias("_sum")).select(
+        *_copies(by), F.col("_home").alias("_h"), F.sum("_sum").over(earlier).alias("_before"))
+    # The last rows of a block are also shown to the next one.
+    shown = F.when(at % size >= size - reach, F.array("_home", F.col("_home") + 1)).otherwise(F.array("_home"))
+    block = Window.partitionBy(*by, "_block").orderBy("_pos")
+    own = F.col("_home") == F.col("_block")
+    cut = rows.withColumn("_block", F.explode(shown)).select(
+        *cols, "_home", "_block",
+        F.lag(value).over(block).alias(prev),
+        F.sum(F.when(own, F.col(value))).over(block.rowsBetween(Window.unboundedPreceding, 0)).alias("_sum"),
+        F.avg(value).over(block.rowsBetween(1 - n, 0)).alias(moving),
+    ).where(own)
+    total = F.coalesce(F.col("_sum") + F.col("_before"), F.col("_sum"), F.col("_before"))
+    return series.unionByName(
+        cut.join(F.broadcast(before), _match(by) & (F.col("_home") == F.col("_h")))
+        .select(*cols, prev, total.alias(running), moving))
 
 
 def dedup_ordered(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

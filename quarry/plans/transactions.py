@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import parse_date
@@ -19,7 +19,7 @@ from quarry.operators.enrichment import (
 )
 from quarry.operators.ordering import estimate_rows, limit_rows, sample_file_rows, sort_rows
 from quarry.operators.partitioning import partition_sizes, repartition_by_key
-from quarry.operators.windows import ordered_scan, window_time_series
+from quarry.operators.windows import window_time_series
 from quarry.plans.enrichment import DERIVED_TRANSACTIONS_CTE, VALID_TRANSACTIONS_CTE
 from quarry.session import read_table, run_dir
 from quarry.sinks.files import write_partitioned
@@ -101,23 +101,16 @@ def customer_running_totals(spark: SparkSession, base: str) -> DataFrame:
 def flag_late(dated: DataFrame, lag_days: int = 14) -> DataFrame:
     """Flag transactions booked well before the feed's high-water mark.
 
-    The feed arrives in transaction_id order.  A row's high-water mark is the
-    latest booking day among all rows with the same or a smaller id; the row
-    is late when its own day is more than ``lag_days`` before that mark.
-    Computed by one ordered scan over the whole feed, range-partitioned on
-    the id, so no task holds more than its share of the rows.
+    The feed arrives in transaction_id order.  A row is late when a row with
+    the same or a smaller id has a booking day more than ``lag_days`` after its
+    own.  So each day needs one number only: the smallest id among the days
+    that far after it.  These come from one small table with a row per day.
     """
-    cols = dated.columns
-    df = dated.withColumn("_day", F.unix_date("transaction_date").cast("double"))
-    # Within one id the latest day comes first, so every copy sees the id's maximum.
-    scanned, ex = ordered_scan(df, [], [F.col("transaction_id").asc(), F.col("_day").desc()],
-                               max_of="_day")
-    mark = ex["running_max"]
-    return scanned.select(
-        *cols,
-        F.date_from_unix_date(mark.cast("int")).alias("high_water_date"),
-        (F.col("_day") < mark - F.lit(float(lag_days))).alias("is_late"),
-    )
+    first = dated.groupBy("transaction_date").agg(F.min("transaction_id").alias("_id"))
+    after = Window.orderBy(F.unix_date("transaction_date")).rangeBetween(lag_days + 1, Window.unboundedFollowing)
+    since = first.select("transaction_date", F.min("_id").over(after).alias("_late_from"))
+    late = F.coalesce(F.col("transaction_id") >= F.col("_late_from"), F.lit(False))
+    return dated.join(F.broadcast(since), "transaction_date").select(*dated.columns, late.alias("is_late"))
 
 
 def late_transaction_report(spark: SparkSession, base: str, lag_days: int = 14) -> DataFrame:

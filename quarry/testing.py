@@ -14,7 +14,7 @@ from decimal import Decimal
 
 TABLES = (
     "transaction_records", "customer_records", "person_records", "payment_records",
-    "profile_records", "message_records", "contact_sheet",
+    "profile_records", "message_records", "contact_sheet", "person_versions", "message_arrivals",
 )
 
 

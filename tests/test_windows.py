@@ -1,12 +1,13 @@
-"""Ordered scans against a brute-force walk, with groups spanning partitions."""
+"""Ordered computations against a brute-force walk, with groups whole and cut into parts."""
 
 import math
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.windows import dedup_ordered, ordered_scan, rank_in_group, window_time_series
+from quarry.operators.windows import dedup_ordered, rank_in_group, window_time_series
 
 
 def brute_series(rows):
@@ -26,7 +27,8 @@ def brute_series(rows):
     return out
 
 
-def test_time_series_matches_brute_force_with_a_hot_group(spark):
+@pytest.mark.parametrize("group_rows", [10**6, 70])
+def test_time_series_matches_brute_force_with_a_hot_group(spark, group_rows):
     rnd = random.Random(5)
     rows = []
     for i in range(4000):
@@ -34,7 +36,7 @@ def test_time_series_matches_brute_force_with_a_hot_group(spark):
         rows.append((g, rnd.randint(0, 500), round(rnd.uniform(0.25, 900), 2), i))
     df = spark.createDataFrame(rows, "g bigint, t int, v double, uid int")
     out = window_time_series(df, ["g"], [F.col("t"), F.col("v"), F.col("uid")], "v",
-                             prev="p", running="r", moving="m")
+                             prev="p", running="r", moving="m", group_rows=group_rows)
     want = brute_series([(g, (t, v, uid), v, uid) for g, t, v, uid in rows])
     got = {r.uid: (r.p, r.r, r.m) for r in out.collect()}
     assert len(got) == len(rows)
@@ -44,20 +46,19 @@ def test_time_series_matches_brute_force_with_a_hot_group(spark):
         assert math.isclose(gr, r, rel_tol=1e-9) and math.isclose(gm, m, rel_tol=1e-9)
 
 
-def test_scan_spreads_a_hot_group_over_partitions(spark):
+def test_large_group_is_numbered_across_parts(spark):
     df = spark.range(0, 2000).select(F.lit(1).alias("g"), F.col("id").alias("o"))
-    scanned, ex = ordered_scan(df, ["g"], [F.col("o")], partitions=8)
-    parts = scanned.select("_pid").distinct().count()
-    assert parts >= 4
-    got = sorted((r.o, r.i) for r in scanned.select("o", ex["index"].alias("i")).collect())
-    assert got == [(o, o + 1) for o in range(2000)]
+    ranked = rank_in_group(df, ["g"], [F.col("o")], out="i", group_rows=100)
+    assert sorted((r.o, r.i) for r in ranked.collect()) == [(o, o + 1) for o in range(2000)]
 
 
-def test_rank_law_with_nulls_nan_and_ties(spark):
+@pytest.mark.parametrize("group_rows", [10**6, 25])
+def test_rank_law_with_nulls_nan_and_ties(spark, group_rows):
     vals = [(None, 1.0), (None, None), ("a", float("nan")), ("a", 5.0), ("a", 5.0), ("a", None),
             ("b", 1.0)] * 30
     df = spark.createDataFrame([(i, c, a) for i, (c, a) in enumerate(vals)], "id int, c string, a double")
-    out = rank_in_group(df, ["c"], [F.col("a").desc_nulls_last()], out="rank").collect()
+    out = rank_in_group(df, ["c"], [F.col("a").desc_nulls_last()], out="rank",
+                        group_rows=group_rows).collect()
     by = defaultdict(list)
     for r in out:
         by[r.c].append((r.rank, r.a))
@@ -76,13 +77,15 @@ def test_dedup_ordered_keeps_the_greatest(spark):
     assert got == [(1, 7, "y"), (2, 1, "z")]
 
 
-def test_running_sums_restart_per_group_with_special_values(spark):
+@pytest.mark.parametrize("group_rows", [10**6, 1])
+def test_running_sums_restart_per_group_with_special_values(spark, group_rows):
     inf = float("inf")
     rows = [(1, 1, 1e15), (1, 2, float("nan")), (1, 3, 1.0), (2, 1, 0.01), (2, 2, 0.02),
             (3, 1, inf), (3, 2, 1.0), (4, 1, inf), (4, 2, -inf), (5, 1, None), (5, 2, 2.5)]
     df = spark.createDataFrame(rows, "g int, t int, v double")
     out = {(r.g, r.t): (r.r, r.p) for r in window_time_series(
-        df, ["g"], [F.col("t")], "v", prev="p", running="r", moving="m").collect()}
+        df, ["g"], [F.col("t")], "v", prev="p", running="r", moving="m",
+        group_rows=group_rows).collect()}
     assert out[(1, 1)][0] == 1e15 and math.isnan(out[(1, 2)][0]) and math.isnan(out[(1, 3)][0])
     assert out[(2, 1)][0] == 0.01 and out[(2, 2)][0] == 0.01 + 0.02
     assert out[(3, 2)][0] == inf and math.isnan(out[(4, 2)][0])
@@ -90,7 +93,8 @@ def test_running_sums_restart_per_group_with_special_values(spark):
     assert math.isnan(out[(1, 3)][1])
 
 
-def test_matches_spark_windows_with_nulls_and_nan_across_partitions(spark):
+@pytest.mark.parametrize("n", [1, 3, 5, 40])
+def test_matches_spark_windows_with_nulls_and_nan_across_parts(spark, n):
     from pyspark.sql import Window
 
     rnd = random.Random(11)
@@ -101,11 +105,11 @@ def test_matches_spark_windows_with_nulls_and_nan_across_partitions(spark):
         v = None if r < 0.05 else float("nan") if r < 0.07 else round(rnd.uniform(-50, 900), 2)
         rows.append((g, i, v))
     df = spark.createDataFrame(rows, "g int, o int, v double")
-    got = window_time_series(df, ["g"], [F.col("o")], "v", prev="p", running="r", moving="m")
+    got = window_time_series(df, ["g"], [F.col("o")], "v", n=n, prev="p", running="r", moving="m", group_rows=30)
     w = Window.partitionBy("g").orderBy("o")
     want = df.select("g", "o", "v", F.lag("v").over(w).alias("p"),
                      F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("r"),
-                     F.avg("v").over(w.rowsBetween(-2, 0)).alias("m"))
+                     F.avg("v").over(w.rowsBetween(1 - n, 0)).alias("m"))
 
     def same(a, b):
         if a is None or b is None:
@@ -118,56 +122,3 @@ def test_matches_spark_windows_with_nulls_and_nan_across_partitions(spark):
     for r in want.collect():
         x = g[r.o]
         assert same(x.p, r.p) and same(x.r, r.r) and same(x.m, r.m), (r, x)
-
-
-def test_running_max_matches_spark_windows(spark):
-    from pyspark.sql import Window
-
-    rnd = random.Random(3)
-    rows = [(rnd.choice([1, 1, 1, 2, None]), i, None if rnd.random() < 0.1 else float(rnd.randint(0, 10**6)))
-            for i in range(2500)]
-    df = spark.createDataFrame(rows, "g int, o int, v double")
-    scanned, ex = ordered_scan(df, ["g"], [F.col("o")], max_of="v", partitions=8)
-    got = {r.o: r.m for r in scanned.select("o", ex["running_max"].alias("m")).collect()}
-    w = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, 0)
-    for r in df.select("o", F.max("v").over(w).alias("m")).collect():
-        assert got[r.o] == r.m
-
-
-def test_small_arrow_batches_carry_state_between_batches(spark):
-    """Tiny Arrow batches make groups and partition summaries cross batch edges."""
-    from pyspark.sql import Window
-
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
-        rnd = random.Random(17)
-        rows = []
-        for i in range(1500):
-            g = rnd.choice([1, 1, 2, 3, 4, None])
-            r = rnd.random()
-            v = None if r < 0.05 else float("nan") if r < 0.07 else float(rnd.randint(-9, 99))
-            rows.append((g, i, v))
-        df = spark.createDataFrame(rows, "g int, o int, v double")
-        scanned, ex = ordered_scan(df, ["g"], [F.col("o")], value="v", max_of="o", partitions=6)
-        got = {r.o: r for r in scanned.select("o", ex["index"].alias("i"), ex["running"].alias("r"),
-                                              ex["prev1"].alias("p1"), ex["prev2"].alias("p2"),
-                                              ex["running_max"].alias("mx")).collect()}
-        w = Window.partitionBy("g").orderBy("o")
-        upto = w.rowsBetween(Window.unboundedPreceding, 0)
-        want = df.select("o", F.row_number().over(w).alias("i"), F.sum("v").over(upto).alias("r"),
-                         F.lag("v", 1).over(w).alias("p1"), F.lag("v", 2).over(w).alias("p2"),
-                         F.max("o").over(upto).alias("mx")).collect()
-
-        def same(a, b):
-            if a is None or b is None:
-                return a is None and b is None
-            if math.isnan(a) or math.isnan(b):
-                return math.isnan(a) and math.isnan(b)
-            return math.isclose(a, b, rel_tol=1e-12)
-
-        for r in want:
-            x = got[r.o]
-            assert x.i == r.i and x.mx == r.mx, (r, x)
-            assert same(x.r, r.r) and same(x.p1, r.p1) and same(x.p2, r.p2), (r, x)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
