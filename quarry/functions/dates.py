@@ -37,6 +37,16 @@ def date_part(c: Column | str, part: str) -> Column:
     return fns[part](_col(c))
 
 
+def utc_day(c: Column | str) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
+
+
+def utc_start(c: Column | str, seconds: int) -> Column:
+    """Start of the UTC interval of ``seconds`` that a timestamp falls into (3600: its hour)."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(c)) / seconds) * seconds)
+
+
 def utc_today() -> _dt.date:
     return _dt.datetime.now(_dt.timezone.utc).date()
 

@@ -148,3 +148,25 @@ def _cycle_bound(edges: DataFrame, members: DataFrame, rounds: _Rounds) -> DataF
         .join(pred, "e")
         .select("id", F.col("pred").alias("top_id"), (F.col("dist") + F.col("L") - 1).cast("int").alias("depth"))
     )
+
+
+def organisations(df: DataFrame, key: str = "id", parent: str = "manager_id") -> DataFrame:
+    """Every pair of a manager and a person below them, direct or indirect: ``manager, member``.
+
+    All parents that rows of one id name count, and a circle of reporting
+    lines ends where it began.  Each round adds the people one step further down,
+    so there are as many rounds as levels; the result has a row per person and
+    manager above them.
+    """
+    rounds = _Rounds(df.sparkSession, "organisations")
+    lines = rounds.keep(df.where(F.col(parent) != F.col(key))
+                        .select(F.col(parent).alias("manager"), F.col(key).alias("member")).distinct())
+    direct = lines.select(F.col("manager").alias("via"), F.col("member").alias("next"))
+    found = newest = lines
+    while True:
+        further = newest.join(direct, newest["member"] == direct["via"]).select(
+            "manager", F.col("next").alias("member")).where("manager <> member").distinct()
+        newest = rounds.keep(further.join(found, ["manager", "member"], "left_anti"))
+        if newest.isEmpty():
+            return found
+        found = found.unionByName(newest)

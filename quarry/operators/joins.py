@@ -257,61 +257,40 @@ def join_self(
     )
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], share: float = 0.01, fraction: float = 0.01,
-             seed: int = 7, limit: int = 1000) -> DataFrame:
-    """Keys estimated from a sample to hold at least ``share`` of ``df``'s rows.
+def hot_keys(df: DataFrame, keys: Sequence[str], partitions: int, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """Keys estimated from a sample to overfill one of ``partitions`` equal partitions.
 
-    At most ``1 / share`` keys can qualify (``limit`` is a further guard), so
-    the few qualifying keys are brought to the driver once and returned as a
-    small local table, instead of re-running the sample for every use.
+    ``_parts`` says how many partitions' worth of rows a key holds.  Fewer than
+    ``partitions`` keys can qualify; they come to the driver once, so that the
+    sample isn't taken again at every use.
     """
-    sample = df.select(*keys).sample(fraction=fraction, seed=seed)
-    counts = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = sample.count()
-    threshold = max(1, int(total * share))
-    top = counts.where(F.col("_n") >= threshold).orderBy(F.desc("_n")).limit(limit).drop("_n")
-    return df.sparkSession.createDataFrame(top.collect(), top.schema)
+    counts = df.select(*keys).dropna().sample(fraction=fraction, seed=seed).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 1
+    load = F.col("_n") * partitions / total
+    hot = counts.where(load > 1).select(*keys, F.ceil(load).cast("int").alias("_parts"))
+    return df.sparkSession.createDataFrame(hot.collect(), hot.schema)
 
 
-def join_copartitioned(
-    l: DataFrame,
-    r: DataFrame,
-    keys,
-    n: int | None = None,
-    salt_buckets: int = 0,
-    hot: DataFrame | None = None,
-) -> DataFrame:
+def join_copartitioned(l: DataFrame, r: DataFrame, keys, n: int | None = None, split_hot: bool = False) -> DataFrame:
     """Inner join after hash-partitioning both sides on the key.
 
     The sort-merge hint keeps the optimizer from broadcasting either side.
-    With ``salt_buckets`` > 1, rows of hot keys (``hot``, or estimated by
-    ``hot_keys``) are spread over that many sub-partitions on the left and
-    the matching right rows are copied into each, so one key never lands
-    whole in one task; all other keys stay co-located as before.
+    With ``split_hot`` a key that would overfill its partition is cut into as
+    many parts as its share of the left rows asks for, and the matching right
+    rows are copied into each; all other keys stay whole.
     """
     keys = _keys(keys)
     l, r = _suffix_clashes(l, r, keys)
-    if salt_buckets and salt_buckets > 1:
-        if hot is None:
-            hot = hot_keys(l, keys)
-        hot = F.broadcast(hot.select(*keys).withColumn("_hot", F.lit(True)))
-        lcols = l.columns
-        l = l.join(hot, keys, "left").withColumn(
-            "_salt",
-            F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in lcols]), F.lit(salt_buckets)))
-            .otherwise(F.lit(0)).cast("int"),
-        ).drop("_hot")
-        r = r.join(hot, keys, "left").withColumn(
-            "_salt",
-            F.explode(
-                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-                .otherwise(F.array(F.lit(0)))
-            ),
-        ).drop("_hot")
+    part = keys
+    if split_hot:
+        hot = F.broadcast(hot_keys(l, keys, n or int(l.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        parts = F.coalesce("_parts", F.lit(1))
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in l.columns]), parts).cast("int")
+        l = l.join(hot, keys, "left").withColumn("_salt", salt).drop("_parts")
+        r = r.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
         part = keys + ["_salt"]
-    else:
-        part = keys
     lp = l.repartition(n, *part) if n else l.repartition(*part)
     rp = r.repartition(n, *part) if n else r.repartition(*part)
     out = lp.join(rp.hint("merge"), part, "inner")
-    return out.drop("_salt") if "_salt" in part else out
+    return out.drop("_salt") if split_hot else out

@@ -63,9 +63,9 @@ def join_lookup_customers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def join_copartitioned(spark: SparkSession, base: str, n: int | None = None) -> DataFrame:
-    """Both sides hash-partitioned on customer_id; very active customers are salted."""
+    """Both sides hash-partitioned on customer_id; very active customers fill several partitions."""
     tx, cu = _pair(spark, base)
-    return _join_copartitioned(tx, cu, "customer_id", n, salt_buckets=8).select(*JOINED_COLUMNS)
+    return _join_copartitioned(tx, cu, "customer_id", n, split_hot=True).select(*JOINED_COLUMNS)
 
 
 def conflicting_customer_records(spark: SparkSession, base: str) -> DataFrame:

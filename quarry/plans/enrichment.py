@@ -298,7 +298,8 @@ def publish_category_summary(
     """
     save_table(summary, table, location)
     if jdbc_url:
-        write_jdbc_batched(summary, jdbc_url, jdbc_table, n=writers, batch=5000,
+        # The stored table, so that the summary is computed once.
+        write_jdbc_batched(summary.sparkSession.table(table), jdbc_url, jdbc_table, n=writers, batch=5000,
                            isolation="READ_COMMITTED", **(jdbc_props or {}))
     else:
         log.warning("no database URL given; %s published to the catalog only", table)

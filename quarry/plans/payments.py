@@ -8,6 +8,7 @@ from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.dates import ingest_date
 from quarry.functions.tiers import scale_amount
+from quarry.operators.hierarchy import organisations
 from quarry.operators.joins import broadcast_if_small, join_multi_key, join_select
 from quarry.session import read_table, run_dir
 from quarry.sinks.files import SAVE_MODES, write_avro, write_with_mode
@@ -54,6 +55,18 @@ def join_people_payment_amounts(spark: SparkSession, base: str) -> DataFrame:
                        [("id", "id")], ["id", "name"], ["amount"])
 
 
+def organisation_payment_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Per manager: people below them, direct and indirect, and what these people paid."""
+    paid = _payments(spark, base).groupBy(F.col("id").alias("member")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    members = organisations(read_table(spark, base, "person_records"))
+    return members.join(paid, "member", "left").groupBy(F.col("manager").alias("manager_id")).agg(
+        F.count(F.lit(1)).alias("people"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("payments"),
+        F.sum("amount").alias("total_amount"),
+    )
+
+
 def payment_orphans(spark: SparkSession, base: str) -> DataFrame:
     """Per order date: payments whose payer, or whose billed person, is unknown.
 
@@ -160,3 +173,13 @@ SELECT 'overwrite' AS mode, payment_id, 1::BIGINT AS copies FROM payment_records
 UNION ALL SELECT 'append', payment_id, 2 FROM payment_records
 UNION ALL SELECT 'ignore', payment_id, 1 FROM payment_records
 UNION ALL SELECT 'errorifexists', payment_id, 1 FROM payment_records"""
+
+ORGANISATION_PAYMENT_TOTALS_SQL = """
+WITH RECURSIVE lines AS (SELECT DISTINCT manager_id, id FROM person_records WHERE manager_id IS NOT NULL),
+below AS (
+  SELECT manager_id, id FROM lines
+  UNION SELECT b.manager_id, l.id FROM below b JOIN lines l ON l.manager_id = b.id)
+SELECT b.manager_id, count(DISTINCT b.id)::BIGINT AS people, count(p.payment_id)::BIGINT AS payments,
+       sum(p.amount) AS total_amount
+FROM below b LEFT JOIN payment_records p ON p.id = b.id
+WHERE b.id <> b.manager_id GROUP BY b.manager_id"""

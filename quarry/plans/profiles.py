@@ -10,6 +10,7 @@ from quarry.operators.nested import explode_items, flatten_fields
 from quarry.session import read_table, run_dir
 from quarry.sinks.files import write_json
 from quarry.sources.files import read_json
+from quarry.streaming.messages import parsed_messages
 
 PROFILE_SCHEMA = (
     "id bigint, details struct<address:struct<city:string>,phone:string>, items array<string>"
@@ -42,6 +43,29 @@ def city_item_counts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def apply_updates(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Profiles (id, details, items) after all update messages, with ``updated_at``.
+
+    A message replaces the fields it carries, so a profile needs only the
+    latest details and the latest items sent for it.  Copies and messages
+    applied before change nothing.
+    """
+    sent = F.struct("timestamp", "offset", "partition", "topic")
+    updates = parsed_messages(records).where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.max_by("details", F.when(F.col("details").isNotNull(), sent)).alias("new_details"),
+        F.max_by("items", F.when(F.col("items").isNotNull(), sent)).alias("new_items"),
+        F.max("timestamp").alias("updated_at"),
+    )
+    return stored.join(updates, "id", "full").select(
+        "id", F.coalesce("new_details", "details").alias("details"),
+        F.coalesce("new_items", "items").alias("items"), "updated_at")
+
+
+def refresh_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Stored profiles brought up to date with all update messages received."""
+    return apply_updates(_profiles(spark, base), read_table(spark, base, "message_records"))
+
+
 def city_spelling_variants(spark: SparkSession, base: str) -> DataFrame:
     """Profile cities spelt more than one way (letter case, surrounding blanks).
 

@@ -17,12 +17,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none, a folder inside the session's warehouse
-    (``spark.sql.warehouse.dir``, which a cluster also shares) is taken and
-    recorded as the checkpoint folder; a job never invents a machine-local path.
+    A local session that names none gets a folder inside its warehouse.  On a
+    cluster the setting is required: a path chosen here might exist on one
+    machine only.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all nodes share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = ensure_checkpoint_dir(spark, f"{warehouse.rstrip('/')}/_quarry_work")
     return path.rstrip("/")

@@ -4,10 +4,13 @@ the driver only commits the job."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quarry.sources.files import AVRO_FORMAT, CSV_NULL_MARKER
+from quarry.sources.files import AVRO_FORMAT, CSV_NULL_MARKER, read_if_exists
 
 SAVE_MODES = ("overwrite", "append", "ignore", "errorifexists")
 
@@ -84,6 +87,31 @@ def write_partitioned(
     out.write.mode(_mode(mode)).partitionBy(*by).format(fmt).save(path)
 
 
+def append_missing_rows(df: DataFrame, path: str, by: Sequence[str], keys: Sequence[str] | None = None) -> None:
+    """Add to a partitioned Parquet data set the rows that it does not hold yet.
+
+    A row is held when a stored one has the same ``keys`` (default: all
+    columns; null equals null); of several new rows with the same keys one is
+    added.  Rows with the same keys must fall into the same partition: only
+    partitions that ``df`` has rows for are read, and no stored file is
+    rewritten.  A load that broke off can simply run again.  One load at a time.
+    """
+    keys = list(keys or df.columns)
+    partition = F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in by])
+    new = df.dropDuplicates(keys).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # One value per partition of the load.
+        touched = [r[0] for r in new.select(partition).distinct().collect()]
+        if not touched:
+            return
+        stored = read_if_exists(df.sparkSession, path, df.schema).where(partition.isin(touched))
+        held = stored.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(keys)])
+        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(keys)])
+        write_partitioned(new.join(held, same, "left_anti"), path, by, mode="append", cluster=True)
+    finally:
+        new.unpersist()
+
+
 def write_orc(df: DataFrame, path: str) -> None:
     """ORC, replacing the path."""
     df.write.mode("overwrite").orc(path)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 # The marker written for null so that it cannot be confused with an empty string.
 CSV_NULL_MARKER = "\\N"
@@ -126,3 +127,13 @@ def read_partitions(
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path).where(predicate)
+
+
+def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Parquet data set at ``path``, or no rows when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -9,7 +9,7 @@ from quarry.streaming.messages import (
     parse_bodies,
     parsed_messages,
     start_parquet_sink,
-    start_quarantine_sinks,
+    start_quarantine_sink,
     tolerant_messages,
     window_counts,
 )
@@ -23,7 +23,7 @@ __all__ = [
     "parse_bodies",
     "parsed_messages",
     "start_parquet_sink",
-    "start_quarantine_sinks",
+    "start_quarantine_sink",
     "tolerant_messages",
     "window_counts",
 ]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql.readwriter import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming.readwriter import DataStreamReader
 
+from quarry.plans import loads
 from quarry.sinks.jdbc import write_jdbc, write_jdbc_batched
 from quarry.sources.jdbc import read_jdbc, read_jdbc_partitioned, read_jdbc_query
 from quarry.sources.kafka import stream_read_kafka
@@ -89,3 +90,11 @@ def test_kafka_subscription(spark, recorded):
     assert recorded["format"] == "kafka"
     assert o["kafka.bootstrap.servers"] == "b1:9092,b2:9092" and o["subscribe"] == "profile-updates"
     assert o["startingOffsets"] == "earliest"
+
+
+def test_topic_load_subscribes_to_all_topics(spark, recorded, monkeypatch):
+    loaded = []
+    monkeypatch.setattr(loads, "load_messages", lambda records, output, checkpoint: loaded.append((output, checkpoint)))
+    loads.load_topics(spark, "b1:9092", ["profile-updates", "profile-updates-retry"], "out", "ckpt")
+    assert recorded["options"]["subscribe"] == "profile-updates,profile-updates-retry"
+    assert recorded["options"]["kafka.bootstrap.servers"] == "b1:9092" and loaded == [("out", "ckpt")]

@@ -1,6 +1,6 @@
 """Reporting chains with cycles, self references and unknown managers."""
 
-from quarry.operators.hierarchy import direct_reports, reporting_chain
+from quarry.operators.hierarchy import direct_reports, organisations, reporting_chain
 
 
 def brute(edges):
@@ -32,3 +32,10 @@ def test_direct_reports(spark):
                                "id bigint, manager_id bigint")
     got = {r.manager_id: (r.n_reports, r.manager_known) for r in direct_reports(df).collect()}
     assert got == {1: (2, True), 77: (1, False)}
+
+
+def test_organisation_follows_all_lines_and_circles(spark):
+    lines = [(1, None), (2, 1), (3, 2), (3, 1), (3, 1), (4, 4), (10, 11), (11, 12), (12, 10), (13, 12), (5, 77)]
+    got = sorted(tuple(r) for r in organisations(spark.createDataFrame(lines, "id bigint, manager_id bigint")).collect())
+    circle = [(m, p) for m in (10, 11, 12) for p in (10, 11, 12, 13) if m != p]
+    assert got == sorted([(1, 2), (1, 3), (2, 3), (77, 5), *circle])

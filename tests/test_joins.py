@@ -62,7 +62,7 @@ def test_salted_copartitioned_join_equals_inner(spark):
                                       .cast("bigint").alias("k"), F.col("id").alias("v"))
     dim = spark.createDataFrame([(7, "hot"), (7, "hot2"), (1, "one"), (None, "n")], "k bigint, d string")
     want = rows(J.join_inner(big, dim, "k"))
-    got = J.join_copartitioned(big, dim, "k", n=6, salt_buckets=4)
+    got = J.join_copartitioned(big, dim, "k", n=6, split_hot=True)
     assert rows(got) == want
     plain = J.join_copartitioned(big, dim, "k", n=6)
     assert rows(plain) == want
@@ -84,3 +84,12 @@ def test_multi_key_and_select(spark):
     assert out.count() == 1 and set(out.columns) >= {"id", "cust", "d", "od"}
     sel = J.join_select(people, pay, [("id", "cust")], ["id", "name"], ["amount"])
     assert sel.columns == ["id", "name", "amount"] and sel.count() == 2
+
+
+def test_hot_key_fills_partitions_by_its_share(spark):
+    df = spark.range(40000).select(F.when(F.col("id") % 2 == 0, F.lit(-1)).otherwise(F.col("id")).alias("k"), "id")
+    hot = J.hot_keys(df, ["k"], 20, fraction=0.5).collect()
+    assert [r.k for r in hot] == [-1] and 9 <= hot[0]["_parts"] <= 12
+    dim = df.select("k").distinct().withColumn("d", F.lit("x"))
+    sizes = J.join_copartitioned(df, dim, "k", n=20, split_hot=True).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 40000 and max(r["count"] for r in sizes) < 12000
