@@ -47,26 +47,25 @@ class _Rounds:
 def _double(state: DataFrame, rounds: _Rounds, stop_when_stuck: bool) -> tuple[DataFrame, int]:
     """Pointer doubling over ``state(id, to, dist, live)``.
 
-    ``live`` marks rows whose target is not a terminal.  Returns the final
+    ``live`` marks rows whose target is not a terminal; only these are joined
+    and written again.  Returns the final
     state and the number of rows still live: 0 when every chain reached a
     terminal; otherwise the live rows never will (they run into a cycle).
     """
-    live = state.where("live").count()
+    done, moving = state.where("not live"), state.where("live")
+    live = moving.count()
     while live:
-        t = state.select(F.col("id").alias("t_id"), F.col("to").alias("t_to"),
-                         F.col("dist").alias("t_dist"), F.col("live").alias("t_live"))
-        nxt = state.join(t, state["to"] == t["t_id"], "left").select(
-            "id",
-            F.when(F.col("live"), F.col("t_to")).otherwise(F.col("to")).alias("to"),
-            F.when(F.col("live"), F.col("dist") + F.col("t_dist")).otherwise(F.col("dist")).alias("dist"),
-            F.when(F.col("live"), F.col("t_live")).otherwise(F.lit(False)).alias("live"),
-        )
-        state = rounds.keep(nxt)
-        now = state.where("live").count()
+        t = done.unionByName(moving).select(F.col("id").alias("t_id"), F.col("to").alias("t_to"),
+                                            F.col("dist").alias("t_dist"), F.col("live").alias("t_live"))
+        step = rounds.keep(moving.join(t, moving["to"] == t["t_id"]).select(
+            "id", F.col("t_to").alias("to"), (F.col("dist") + F.col("t_dist")).alias("dist"),
+            F.col("t_live").alias("live")))
+        done, moving = done.unionByName(step.where("not live")), step.where("live")
+        now = moving.count()
         if stop_when_stuck and now == live:
             break
         live = now
-    return state, live
+    return done.unionByName(moving), live
 
 
 def reporting_chain(df: DataFrame, key: str = "id", parent: str = "manager_id") -> DataFrame:
