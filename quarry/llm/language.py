@@ -93,7 +93,7 @@ def fit_languages(docs: DataFrame, labelled: Column, text: str = "text", languag
     order = Window.partitionBy("language").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample_size).select("doc_id").distinct()
     sample = (docs.where(labelled & F.col(language).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.col(language).alias("language"), F.col(text).alias("text"))
-              .join(F.broadcast(chosen), "doc_id"))
+              .join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id", "language"]))
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         found = [_counts([t]) for t in rows["text"].fillna("")]

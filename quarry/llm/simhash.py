@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import documents, stored
+from quarry.llm.common import documents, stored, whole_row
 from quarry.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -181,11 +181,14 @@ def near_duplicate_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def keep_one_per_group(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle_words: int = SHINGLE_WORDS,
                        radius: int = RADIUS) -> DataFrame:
-    """The rows of ``docs`` with one document left of each group: that with the smallest id.
+    """The rows of ``docs`` with one left of each group: that with the smallest id.
 
-    Rows that repeat an id count as one document.  Rows without an id can't be told apart and all stay.
+    Rows are told apart by id and text, so different texts under one id, or
+    without an id, are judged each on its own.
     """
-    groups = near_duplicate_groups(docs, text, doc_id, shingle_words, radius)
-    kept = groups.where("doc_id = component_id").select(F.col("component_id").alias(doc_id)).distinct()
-    named = docs.join(kept, doc_id, "left_semi").dropDuplicates([doc_id])
-    return named.select(docs.columns).unionByName(docs.where(F.col(doc_id).isNull()))
+    # a row without an id stands for its group only if no other row has one
+    key = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("content"))
+    keyed = docs.select(whole_row(docs), key.alias("key"), F.col(text).alias("text"))
+    groups = near_duplicate_groups(keyed, "text", "key", shingle_words, radius)
+    kept = groups.where("doc_id = component_id").select(F.col("component_id").alias("key")).distinct()
+    return keyed.select("row", "key").join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -39,7 +39,7 @@ SAMPLE = 2000
 SHARD_ROWS = 50_000
 QUERY_ROWS = 20_000
 _PAGE_ROWS = 128
-#: Allows for rounding when distances are compared.
+#: Allows for rounding when distances are compared, as a share of the longest vector.
 _SLACK = 1e-6
 
 
@@ -91,18 +91,18 @@ class _Pages:
 
         ``beat`` has the lowest score that is still of use; yields (query index, vector id, score).
         """
-        n = len(q)
+        n, slack = len(q), _SLACK * length
         best_score = np.full((n, top), -np.inf)
         best_id = np.full((n, top), np.iinfo(np.int64).max)
         size = (q ** 2).sum(axis=1)
-        reach = lambda rows: np.sqrt(np.maximum(size[rows] + length ** 2 - 2 * np.maximum(best_score[rows, -1], beat[rows]), 0)) + _SLACK
+        reach = lambda rows: np.sqrt(np.maximum(size[rows] + length ** 2 - 2 * np.maximum(best_score[rows, -1], beat[rows]), 0)) + slack
         to_route = _distances(q, self.routes)
         nearest = np.maximum(to_route - self.radius, 0)
         order = np.argsort(nearest, axis=1, kind="stable")
         active = np.arange(n)
         for step in range(len(self.pages)):
             page = order[active, step]
-            open_ = nearest[active, page] <= reach(active) + _SLACK
+            open_ = nearest[active, page] <= reach(active) + slack
             active, page = active[open_], page[open_]
             if not len(active):
                 break
@@ -111,8 +111,8 @@ class _Pages:
                 own_ids, x, away = self.pages[p]
                 # |d(query, route) - d(vector, route)| is a lower bound of their distance
                 limit = reach(rows)
-                low = np.searchsorted(away, (to_route[rows, p] - limit).min() - _SLACK)
-                high = np.searchsorted(away, (to_route[rows, p] + limit).max() + _SLACK, side="right")
+                low = np.searchsorted(away, (to_route[rows, p] - limit).min() - slack)
+                high = np.searchsorted(away, (to_route[rows, p] + limit).max() + slack, side="right")
                 if low >= high:
                     continue
                 found = q[rows, :-1] @ x[low:high, :-1].T
@@ -176,8 +176,8 @@ def search_top(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFram
             if first:
                 at = (np.arange(len(q)), best)
             else:
-                reach = np.sqrt(np.maximum((q ** 2).sum(axis=1) + length ** 2 - 2 * rows["beat"].to_numpy(), 0)) + _SLACK
-                wanted = nearest <= reach[:, None] + _SLACK
+                reach = np.sqrt(np.maximum((q ** 2).sum(axis=1) + length ** 2 - 2 * rows["beat"].to_numpy(), 0)) + _SLACK * length
+                wanted = nearest <= reach[:, None] + _SLACK * length
                 wanted[np.arange(len(q)), best] = False
                 at = np.nonzero(wanted)
             yield rows.iloc[at[0]].assign(route=nodes["route"].to_numpy()[at[1]].astype(np.int32))

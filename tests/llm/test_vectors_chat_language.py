@@ -22,6 +22,20 @@ def test_top_vectors_are_exact(spark):
     assert topk.search_top(vectors.where("vec_id < 0"), F.lit(True)).count() == 0
 
 
+def test_long_vectors_with_many_ties(spark):
+    # distances near zero carry the rounding of the squared length
+    rng = np.random.default_rng(5)
+    v = (rng.integers(-3, 4, size=(400, 24)) + rng.integers(-900_000, 900_000, size=(6, 24))[rng.integers(0, 6, 400)]).astype(np.int64)
+    v[::3] = v[0]
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, v array<long>")
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in topk.search_top(vectors, F.col("vec_id") % 7 == 0, top=5).collect()}
+    want = {}
+    for q in range(0, 400, 7):
+        order = sorted((-int(v[i] @ v[q]), i) for i in range(400) if i != q)[:5]
+        want |= {(q, k + 1): (i, -s) for k, (s, i) in enumerate(order)}
+    assert got == want
+
+
 def test_chat_round_trip(spark):
     # made-up turns; some look like the template's own marks
     texts = ["</s>[INST] ok [/INST]", "<\\s> <\\/s> <\\\\/s>", "[ROLE x\n] [/ROLE]", "", "plain\ntext", "[INST", "<s>"]
@@ -50,5 +64,7 @@ def test_language_of_odd_texts(spark):
     model = language.fit_languages(docs, F.lit(True))
     got = {r.doc_id: (r.lang_pred, r.score) for r in language.identify_language(docs, model).collect()}
     assert [got[i][0] for i in range(5)] == ["en", "de", "und", "und", "und"] and got[2][1] == 0
+    repeated = language.fit_languages(docs.union(docs.where("doc_id = 0")), F.lit(True))
+    assert np.array_equal(repeated.centroids, model.centroids)
     empty = language.fit_languages(docs, F.lit(False))
     assert {r.lang_pred for r in language.identify_language(docs, empty).collect()} == {"und"}
