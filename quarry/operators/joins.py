@@ -224,19 +224,20 @@ def join_select(
     return a.join(b, cond, how).select(cols)
 
 
-def join_broadcast(large: DataFrame, small: DataFrame, keys, how: str = "inner") -> DataFrame:
+def join_broadcast(large: DataFrame, small: DataFrame, keys, how: str = "inner", **size_check) -> DataFrame:
     """Join without shuffling ``large``: ``small`` is shipped whole to every task.
 
     Only when ``small`` measures under the broadcast bound; beyond it the join
     falls back to a shuffled join rather than risk executor memory.
+    ``size_check`` are settings of ``broadcast_if_small``.
     """
-    side, _ = broadcast_if_small(small)
+    side, _ = broadcast_if_small(small, **size_check)
     return join_on(large, side, keys, how)
 
 
-def join_lookup(facts: DataFrame, dim: DataFrame, keys) -> DataFrame:
+def join_lookup(facts: DataFrame, dim: DataFrame, keys, **size_check) -> DataFrame:
     """Broadcast left join that keeps unmatched facts (size-checked, see ``join_broadcast``)."""
-    return join_broadcast(facts, dim, keys, "left")
+    return join_broadcast(facts, dim, keys, "left", **size_check)
 
 
 def join_self(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import full_name
-from quarry.operators.enrichment import clean_customers
+from quarry.operators.enrichment import FILL_SLACK_BYTES, clean_customers
 from quarry.operators.joins import (
     join_anti,
     join_broadcast,
@@ -18,7 +18,7 @@ from quarry.operators.joins import (
     join_right,
     join_semi,
 )
-from quarry.session import read_table, run_dir
+from quarry.session import catalog_dir, read_table
 from quarry.sinks.files import save_table
 
 JOINED_COLUMNS = ["customer_id", "transaction_id", "amount", "transaction_date",
@@ -59,7 +59,7 @@ def join_broadcast_customers(spark: SparkSession, base: str) -> DataFrame:
 
 def join_lookup_customers(spark: SparkSession, base: str) -> DataFrame:
     tx, cu = _pair(spark, base)
-    return join_lookup(tx, clean_customers(cu), "customer_id").select(*JOINED_COLUMNS)
+    return join_lookup(tx, clean_customers(cu), "customer_id", bound=cu, slack_per_row=FILL_SLACK_BYTES).select(*JOINED_COLUMNS)
 
 
 def join_copartitioned(spark: SparkSession, base: str, n: int | None = None) -> DataFrame:
@@ -98,7 +98,7 @@ def customer_full_names(spark: SparkSession, base: str) -> DataFrame:
 
 def save_catalog_table(spark: SparkSession, base: str) -> DataFrame:
     """Replace catalog table ``analytics.customers`` and read it back by name from SQL."""
-    location = run_dir(spark, "warehouse")
+    location = catalog_dir(spark)
     save_table(read_table(spark, base, "customer_records"), "analytics.customers", location)
     return spark.sql("SELECT * FROM analytics.customers")
 

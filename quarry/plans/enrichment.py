@@ -34,7 +34,7 @@ from quarry.operators.enrichment import (
     derive_transaction_columns,
 )
 from quarry.operators.joins import broadcast_if_small, join_anti
-from quarry.session import read_table, run_dir
+from quarry.session import catalog_dir, read_table, run_dir
 from quarry.sinks.files import save_table, write_partitioned
 from quarry.sinks.jdbc import write_jdbc_batched
 from quarry.sources.files import LOSSLESS_CSV_READ, read_csv_typed
@@ -318,7 +318,7 @@ def category_summary_to_warehouse_job(spark: SparkSession, base: str) -> DataFra
     props = {k: spark.conf.get(f"quarry.warehouse.{k}", None) for k in ("user", "password")}
     publish_category_summary(category_summary(rows), jdbc_url=url,
                              jdbc_props={k: v for k, v in props.items() if v},
-                             location=run_dir(spark, "warehouse"))
+                             location=catalog_dir(spark))
     return spark.table("analytics.transactions_summary")
 
 

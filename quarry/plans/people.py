@@ -35,6 +35,7 @@ from quarry.operators.hierarchy import direct_reports, reporting_chain as _repor
 from quarry.operators.joins import join_self
 from quarry.operators.nested import uppercase_all
 from quarry.operators.projection import (
+    add_columns,
     drop_columns,
     filter_above,
     filter_all,
@@ -109,13 +110,11 @@ def select_rename_people(spark: SparkSession, base: str) -> DataFrame:
 
 
 def add_people_columns(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-    return _people(spark, base).withColumns(
-        {
-            "ingest_date": ingest_date(as_of),
-            "name_lower": lowercase("name"),
-            "amount_usd": scale_amount("amount", 1.1),
-        }
-    )
+    return add_columns(_people(spark, base), {
+        "ingest_date": ingest_date(as_of),
+        "name_lower": lowercase("name"),
+        "amount_usd": scale_amount("amount", 1.1),
+    })
 
 
 def drop_raw_column(spark: SparkSession, base: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from quarry.operators.enrichment import (
     derive_transaction_columns,
 )
 from quarry.operators.ordering import estimate_rows, limit_rows, sample_file_rows, sort_rows
-from quarry.operators.partitioning import partition_sizes, repartition_by_key
+from quarry.operators.partitioning import cache_reused, partition_sizes, repartition_by_key
 from quarry.operators.windows import window_time_series
 from quarry.plans.enrichment import DERIVED_TRANSACTIONS_CTE, VALID_TRANSACTIONS_CTE
 from quarry.session import read_table, run_dir
@@ -206,10 +205,11 @@ def cache_reused_transactions(spark: SparkSession, base: str) -> DataFrame:
     counts (at most three rows) are returned; the joined rows are written.
     """
     derived = derive_transaction_columns(clean_transactions(_tx(spark, base)))
-    kept = derived.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = cache_reused(derived)
     try:
         tiers = kept.groupBy("amount_category").agg(F.count(F.lit(1)).alias("n")).collect()
-        joined = attach_customers(kept, clean_customers(read_table(spark, base, "customer_records")))
+        cu = read_table(spark, base, "customer_records")
+        joined = attach_customers(kept, clean_customers(cu), raw_customers=cu)
         write_partitioned(joined, run_dir(spark, "tier-join"), ["category"], mode="overwrite", cluster=True)
     finally:
         kept.unpersist()

@@ -46,6 +46,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/quarry-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def catalog_dir(spark: SparkSession) -> str:
+    """A fresh folder for a new catalog database, apart from the folders of runs, which may be cleared."""
+    return f"{shared_dir(spark)}/quarry-catalog/{uuid.uuid4().hex[:12]}"
+
+
 def table_path(base: str, name: str) -> str:
     """Path of one table stored as ``<base>/<name>.parquet``."""
     return f"{base.rstrip('/')}/{name}.parquet"

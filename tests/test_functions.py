@@ -5,6 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from quarry import functions as qf
+from quarry.operators.nested import parse_json_column
+from quarry.plans.customers import save_catalog_table
 
 
 def col_values(spark, values, ddl, expr):
@@ -95,3 +97,16 @@ def test_builtin_helpers_stay_in_the_jvm(spark):
                     qf.risk_level("a"), qf.is_adult("n"), qf.digits_only("s"), F.lit(1))
     plan = plan_text(out)
     assert "EvalPython" not in plan and "ArrowEval" not in plan
+
+
+def test_parse_json_column(spark):
+    df = spark.createDataFrame([('{"a": 1, "b": {"c": "x"}}',), ("{}",), (None,)], "body string")
+    parsed = parse_json_column(df, "body", "a long, b struct<c: string>", "value")
+    assert parsed.columns == ["body", "value"]
+    assert [r.value and (r.value.a, r.value.b and r.value.b.c) for r in parsed.collect()] == [(1, "x"), (None, None), None]
+    assert parse_json_column(df, "body", "a long").schema["body"].dataType.simpleString() == "struct<a:bigint>"
+
+
+def test_catalog_tables_lie_apart_from_run_folders(spark, small):
+    files = save_catalog_table(spark, small).inputFiles()
+    assert files and not any("quarry-runs" in f for f in files)
