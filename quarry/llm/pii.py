@@ -109,7 +109,8 @@ def _features(span: Column) -> Column:
 
 
 def _inside(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+    """Whether one of the others holds the whole span."""
+    return F.exists(others, lambda o: (o["start"] <= span["start"]) & (span["end"] <= o["end"]))
 
 
 def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -146,7 +147,10 @@ def train_selector(found: DataFrame, precision: float = PRECISION) -> BoostedTre
 
 
 def select_spans(found: DataFrame, model: BoostedTrees) -> DataFrame:
-    """``row``, ``base`` and ``spans``: certain spans and the selected candidates that touch none of them, by start."""
+    """``row``, ``base`` and ``spans``: certain spans and the selected candidates that none of them holds whole, by start.
+
+    Spans may overlap.
+    """
     place = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
     chosen = F.filter("candidates", lambda c: (model.margin(lambda i: c["features"][FEATURES[i]]) >= model.threshold) & ~_inside(c, F.col("base")))
     added = F.transform(chosen, lambda c: F.struct(c["start"].alias("start"), c["features"]["kind"].alias("kind"), c["end"].alias("end")))
@@ -160,7 +164,10 @@ def _listed(spans: str) -> Column:
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with every selected span of the text replaced by its kind in square brackets."""
+    """``docs`` with every selected span of the text replaced by its kind in square brackets.
+
+    Spans that overlap are replaced together, up to the furthest end, by the kind of the first.
+    """
     found = find_candidates(docs, text)
     model = train_selector(found)
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
@@ -168,7 +175,7 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     value = F.col(f"row.`{text}`")
 
     def replace(state, s):
-        return F.when(s["start"] < state["at"], state).otherwise(F.struct(
+        return F.when(s["start"] < state["at"], F.struct(F.greatest(state["at"], s["end"]).alias("at"), state["text"].alias("text"))).otherwise(F.struct(
             s["end"].alias("at"),
             F.concat(state["text"], F.substring(value, state["at"] + 1, s["start"] - state["at"]), F.element_at(names, s["kind"] + 1)).alias("text")))
 

@@ -208,6 +208,13 @@ def test_personal_data_spans(spark):
     assert clean[4] == "é😀 [EMAIL]" and clean[5] is None and clean[6] == ""
 
 
+def test_overlapping_spans_leave_nothing_in_the_text(spark):
+    # made-up contact lines: the address starts inside the phone number
+    texts = ["+1 555 123 4567 4you@mail.com", "call +1 555 123 4567 4you@mail.com or a@b.org now"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in pii.redact(docs).collect()} == {0: "[PHONE]", 1: "call [PHONE] or [EMAIL] now"}
+
+
 def test_licence_notices(spark, nothing):
     texts = ["Text.\nLicensed under the Apache License, Version 2.0.", "Released under the MIT License.", "He got permission to drive.", None, "",
              "This work is licensed under CC BY-NC 4.0.", "Licensed under the Private Foo License of the Bar public"]
