@@ -5,7 +5,7 @@ probability per licence family and for "no licence".  It is trained on the
 usual wording of each family, whole and in parts, against a bounded sample of
 paragraphs from the corpus itself.  A paragraph counts for its best family if
 its words also cover enough of one of the family's templates; one that reads
-like a licence but matches no template is reported as ``unknown``.
+like a licence but that no template confirms is reported as ``unknown``.
 
 Scoring runs as DataFrame expressions: only n-grams of the vocabulary have a
 weight, so a paragraph without any of the words that speak for a licence is
@@ -40,17 +40,33 @@ TEMPLATES = {
             "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     "mpl": ("this source code form is subject to the terms of the mozilla public license v. 2.0",
             "licensed under the mozilla public license version 2.0"),
-    "proprietary": ("all rights reserved no part of this publication may be reproduced",
+    "proprietary": ("all rights reserved", "all rights reserved no part of this publication may be reproduced",
                     "this material may not be copied or distributed without prior written permission"),
     "public-domain": ("this is free and unencumbered software released into the public domain", "dedicated to the public domain under cc0 1.0"),
 }
+#: Identifiers of the SPDX licence list, by family.
+SPDX = {
+    "apache": ("apache-2.0", "apache-1.1"),
+    "bsd": ("bsd-2-clause", "bsd-3-clause", "0bsd"),
+    "cc-by": ("cc-by-4.0", "cc-by-3.0", "cc-by-sa-4.0", "cc-by-sa-3.0"),
+    "cc-by-nc": ("cc-by-nc-4.0", "cc-by-nc-3.0", "cc-by-nc-sa-4.0", "cc-by-nc-sa-3.0"),
+    "gpl": tuple(f"{name}{end}" for name in ("gpl-2.0", "gpl-3.0", "lgpl-2.1", "lgpl-3.0", "agpl-3.0") for end in ("", "-only", "-or-later")),
+    "mit": ("mit", "mit-0"),
+    "mpl": ("mpl-2.0", "mpl-1.1"),
+    "public-domain": ("cc0-1.0", "unlicense"),
+}
+TEMPLATES = {f: (*texts, *(f"spdx-license-identifier {name}" for name in SPDX.get(f, ()))) for f, texts in TEMPLATES.items()}
+#: Legal words in ordinary sentences, which are no notices.
+ORDINARY = (
+    "he got permission to drive", "she asked for permission to leave the room", "you may not enter without permission", "smoking is not permitted in this building",
+    "the driver lost his license", "a license is required to drive this car", "the state may revoke the license of any person", "the software license costs 40 a year",
+    "the court ruled on the copyright of the work", "copyright law is subject to change", "the story is in the public domain", "they want to redistribute the land to the people",
+)
 UNKNOWN = "unknown"
 #: Paragraphs of the corpus that stand for ordinary text in training: a bounded sample.
 BACKGROUND_PARAGRAPHS = 2000
 #: Share of a template's words that a paragraph must have.
 MIN_COVER = 0.7
-#: Share below which a paragraph that merely uses legal words is no notice at all.
-UNKNOWN_COVER = 0.35
 #: Rate at which ordinary paragraphs of the sample may pass for a licence.
 FALSE_RATE = 0.0005
 
@@ -96,7 +112,10 @@ def train_paragraph_classifier(paragraphs: DataFrame, sample: int = BACKGROUND_P
             for cut in (words, words[1:], words[:-1], words[2:], words[:-2]):
                 rows += [_template_ngrams(" ".join(cut))] * 4
                 labels += [k] * 4
-    # legal wording in general speaks for no family
+    for text in ORDINARY:
+        rows += [[g for g in _template_ngrams(text) if g in place]] * 4
+        labels += [len(families)] * 4
+    # a paragraph without any known word is no notice
     x = np.zeros((len(rows) + 1, len(vocabulary)))
     for i, grams in enumerate(rows):
         x[i, [place[g] for g in grams]] = 1 / np.sqrt(max(len(grams), 1))
@@ -149,7 +168,7 @@ def scan_licences(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -
         return F.greatest(*shares)
 
     covered = F.coalesce(*[F.when(F.col("best.family") == f, cover(f)) for f in TEMPLATES])
-    return scored.where(covered >= UNKNOWN_COVER).select(*key, F.when(covered >= MIN_COVER, F.col("best.family")).otherwise(UNKNOWN).alias("family"),
+    return scored.select(*key, F.when(covered >= MIN_COVER, F.col("best.family")).otherwise(UNKNOWN).alias("family"),
                          "odds", covered.alias("template_cover"), "notice")
 
 

@@ -225,6 +225,13 @@ def test_licence_notices(spark, nothing):
     assert licences.scan_licences(nothing).count() == 0
 
 
+def test_short_licence_notices(spark):
+    texts = {"All rights reserved.": "proprietary", "SPDX-License-Identifier: MIT": "mit", "// SPDX-License-Identifier: Apache-2.0": "apache",
+             "SPDX-License-Identifier: ISC": "unknown", "He got permission to drive.": None}
+    docs = spark.createDataFrame(list(texts.items()), "text string, family string").withColumn("doc_id", F.col("text"))
+    assert {r.doc_id: r.family for r in licences.scan_licences(docs).collect()} == {t: f for t, f in texts.items() if f}
+
+
 def test_hash_of_kept_text_is_utf8(docs):
     kept = substrings.remove_repeated_passages(docs).where("doc_id = 9").select("kept", F.sha2("kept", 256).alias("h")).first()
     assert kept.h == hashlib.sha256(kept.kept.encode()).hexdigest()
