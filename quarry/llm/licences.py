@@ -7,6 +7,10 @@ paragraphs from the corpus itself.  A paragraph counts for its best family if
 its words also cover enough of one of the family's templates; one that reads
 like a licence but that no template confirms is reported as ``unknown``.
 
+A paragraph may run over several lines: comment marks are removed, wrapped lines
+are put together again, and the usual further paragraphs of a notice (such as
+its disclaimer) belong to the one before.
+
 Scoring runs as DataFrame expressions: only n-grams of the vocabulary have a
 weight, so a paragraph without any of the words that speak for a licence is
 never split.
@@ -71,7 +75,17 @@ MIN_COVER = 0.7
 FALSE_RATE = 0.0005
 
 #: Words without which a paragraph is no licence notice: each template has one.
-_SIGNAL = r"(?i)licen[sc]|redistribut|permission|permitted|public domain|rights reserved|copyright"
+_SIGNAL = r"(?i)licen[sc]|redistribut|permission|permitted|public[^a-z0-9]+domain|rights[^a-z0-9]+reserved|copyright"
+#: Comment marks at the ends of a line.
+_MARKS = r"^(?:/[/*]+|\*+/?|#+|;+|--+|%+|<!--|\"\"\")[\t\x20]*|(?:\*/|-->|\"\"\")$"
+#: A line that goes on in the next one: neither is longer than wrapped lines are, no sentence ends, and
+#: the line is as long as wrapped lines are or the next one starts in lower case.
+_WRAPPED = r"(?md)^([^\n]{40,120}(?<![.!?])|[^\n]{1,39}(?=\n[a-z(]))\n(?=[^\n]{1,120}$)"
+#: A paragraph before one that only continues a notice.
+_CONTINUED = (r"(?imd)^([^\n]{1,2000}+)\n++(?=(?:[0-9]{1,2}[.)]\x20?|[*-]\x20)?(?:"
+              r"this [a-z]+ is distributed in the hope that|you should have received a copy of the|you may obtain a copy of the license|https?://[^\x20\n]+$|"
+              r"unless required by applicable law|see the license for the specific language|the above copyright notice and this permission notice|"
+              r"th(?:e|is) software is provided|redistributions (?:of source code|in binary form) must|neither the name of))")
 _SPLIT = r"[^a-z0-9.\-]+"
 
 
@@ -135,9 +149,11 @@ def train_paragraph_classifier(paragraphs: DataFrame, sample: int = BACKGROUND_P
 
 
 def _paragraphs(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """Lines with a signal word, of the documents that have one."""
-    lines = F.filter(F.split(F.col(text), "\n"), lambda x: x.rlike(_SIGNAL))
-    return (docs.where(F.col(text).rlike(_SIGNAL)).select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"), F.posexplode(lines).alias("paragraph", "text")))
+    """Paragraphs with a signal word, of the documents that have one."""
+    lines = F.transform(F.split(F.col(text), "\n"), lambda x: F.regexp_replace(F.btrim(x, F.lit(" \t\r")), _MARKS, ""))
+    whole = F.regexp_replace(F.regexp_replace(F.array_join(lines, "\n"), _WRAPPED, "$1 "), _CONTINUED, "$1 ")
+    found = F.filter(F.split(whole, "\n"), lambda x: x.rlike(_SIGNAL))
+    return (docs.where(F.col(text).rlike(_SIGNAL)).select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"), F.posexplode(found).alias("paragraph", "text")))
 
 
 def scan_licences(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

@@ -232,6 +232,29 @@ def test_short_licence_notices(spark):
     assert {r.doc_id: r.family for r in licences.scan_licences(docs).collect()} == {t: f for t, f in texts.items() if f}
 
 
+GPL_HEADER = """\
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License
+along with this program.  If not, see <https://www.gnu.org/licenses/>."""
+
+
+def test_wrapped_licence_notices(spark):
+    marked = "\n".join(f"# {line}".rstrip() for line in GPL_HEADER.split("\n"))
+    texts = {1: GPL_HEADER, 2: f"{marked}\n\nimport os\n", 3: "/*\n * " + GPL_HEADER.replace("\n", "\r\n * ") + "\r\n */\r\nint x;",
+             4: "Released under the MIT License\nAll rights reserved"}
+    found = licences.scan_licences(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [(1, "gpl"), (2, "gpl"), (3, "gpl"), (4, "mit"), (4, "proprietary")]
+
+
 def test_hash_of_kept_text_is_utf8(docs):
     kept = substrings.remove_repeated_passages(docs).where("doc_id = 9").select("kept", F.sha2("kept", 256).alias("h")).first()
     assert kept.h == hashlib.sha256(kept.kept.encode()).hexdigest()
