@@ -4,11 +4,12 @@ Every document's histogram of character classes and its histogram of common
 words are compared, by Jensen-Shannon distance, with the references of each
 language; the nearest language counts.  References are sums over all documents
 of the language.  Texts under a minimum length give histograms too thin to
-judge, so only the counting rules apply to them.
+judge, so only the counting rules apply to them, as to texts without a language
+or whose language has too few words for a reference.
 
 Defined results: a null or empty text has no words and fails; repeated rows are
-judged alike; an empty table gives an empty result; other columns of the input
-never influence the verdict.
+judged alike; an empty table gives an empty result; columns other than text and
+language never influence the verdict.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -29,8 +31,10 @@ REPEAT_WINDOW = 5
 #: Words a text needs before its histograms are compared.
 GUARD_WORDS = 50
 COMMON_WORDS = 48
-#: A language needs this share of all words to get a reference, which bounds their number.
-LANGUAGE_SHARE = 0.002
+#: Words a language needs to get a reference: enough for a stable histogram.
+REFERENCE_WORDS = 5000
+#: Counts of common words held at once, which bounds a task's memory with many languages.
+_CELLS = 1 << 22
 MAX_CLASS_DISTANCE = 0.3
 MAX_WORD_DISTANCE = 0.48
 
@@ -133,11 +137,10 @@ def _count_reference_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def language_references(docs: DataFrame, text: str = "text", language: str = "lang",
-                        common_words: int = COMMON_WORDS, share: float = LANGUAGE_SHARE) -> list[dict]:
+                        common_words: int = COMMON_WORDS, least_words: int = REFERENCE_WORDS) -> list[dict]:
     """Character-class counts and the counts of the most common words, per language, over all documents.
 
-    The result has at most 1 / ``share`` languages of ``common_words`` words.
-    Rows without a language are left out; they are still judged.
+    Languages with fewer than ``least_words`` words and rows without a language are left out.
     """
     parts = stored(
         docs.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text"))
@@ -148,8 +151,7 @@ def language_references(docs: DataFrame, text: str = "text", language: str = "la
     )
     totals = parts.groupBy("language", "kind").agg(F.sum("n").alias("total"))
     words = totals.where("kind = 0")
-    everything = words.agg(F.sum("total")).first()[0] or 0
-    kept = {r.language: r.total for r in words.where(F.col("total") >= share * everything).collect()}
+    kept = {r.language: r.total for r in words.where(F.col("total") >= least_words).collect()}
     if not kept:
         return []
     classes = totals.where(F.col("kind").between(1, _CLASSES - 1) & F.col("language").isin(*kept)).collect()
@@ -170,18 +172,39 @@ def language_references(docs: DataFrame, text: str = "text", language: str = "la
     return references
 
 
-def judge_quality(docs: DataFrame, references: list[dict], text: str = "text",
+def judge_quality(docs: DataFrame, references: list[dict], text: str = "text", language: str = "lang",
                   max_class_distance: float = MAX_CLASS_DISTANCE, max_word_distance: float = MAX_WORD_DISTANCE,
                   guard_words: int = GUARD_WORDS) -> DataFrame:
     """Each row of ``docs`` as struct ``row``, and its measures and verdict as struct ``quality``."""
+    known_languages = pa.array([r["language"] for r in references], pa.string())
     pool = np.unique(np.concatenate([r["words"] for r in references])) if references else np.zeros(0, np.int64)
 
     def judged(batches):
         for batch in batches:
             for part in slices(batch, "text"):
-                yield pa.record_batch({"row": part.column("row"), "quality": verdicts(part.column("text"))})
+                yield pa.record_batch({"row": part.column("row"), "quality": verdicts(part.column("text"), part.column("language"))})
+
+    def nearest(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's smallest distance to a reference, by character classes and by common words."""
+        classes = _class_histogram(words)
+        near_class = np.min([_distance(classes, r["classes"]) for r in references], axis=0)
+        near_word = np.ones(words.docs)
+        place = np.minimum(np.searchsorted(pool, hashes.view(np.int64)), max(len(pool) - 1, 0))
+        known = pool[place] == hashes.view(np.int64)
+        doc, place = words.doc[known], place[known]
+        step = max(1, _CELLS // len(pool))
+        for a in range(0, words.docs, step):
+            b = min(a + step, words.docs)
+            low, high = np.searchsorted(doc, [a, b])
+            common = np.bincount((doc[low:high] - a) * len(pool) + place[low:high], minlength=(b - a) * len(pool)).reshape(b - a, len(pool))
+            for r in references:
+                own = common[:, np.searchsorted(pool, r["words"])]
+                rest = words.counts[a:b] - own.sum(axis=1)
+                found = _distance(np.c_[own, rest], np.r_[r["counts"], r["total"] - r["counts"].sum()])
+                near_word[a:b] = np.minimum(near_word[a:b], found)
+        return near_class, near_word
 
-    def verdicts(texts: pa.Array) -> pa.Array:
+    def verdicts(texts: pa.Array, languages: pa.Array) -> pa.Array:
         words = Words(texts)
         hashes = words.hashes()
         n = words.counts
@@ -192,33 +215,23 @@ def judge_quality(docs: DataFrame, references: list[dict], text: str = "text",
         chars = words.per_doc(words.word_byte & (_CLASS[words.data] != 0))
         near_class, near_word = np.zeros(words.docs), np.zeros(words.docs)
         if references:
-            classes = _class_histogram(words)
-            place = np.minimum(np.searchsorted(pool, hashes.view(np.int64)), max(len(pool) - 1, 0))
-            known = pool[place] == hashes.view(np.int64)
-            common = np.bincount(words.doc[known] * len(pool) + place[known], minlength=words.docs * len(pool))
-            common = common.reshape(words.docs, len(pool))
-            near_class = np.min([_distance(classes, r["classes"]) for r in references], axis=0)
-            by_word = []
-            for r in references:
-                own = common[:, np.searchsorted(pool, r["words"])]
-                rest = n - own.sum(axis=1)
-                by_word.append(_distance(np.c_[own, rest], np.r_[r["counts"], r["total"] - r["counts"].sum()]))
-            near_word = np.min(by_word, axis=0)
+            near_class, near_word = nearest(words, hashes)
         failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * n)
-        strange = (n >= guard_words) & ((near_class > max_class_distance) | (near_word > max_word_distance))
+        comparable = (n >= guard_words) & pc.is_in(languages, value_set=known_languages).to_numpy(zero_copy_only=False)
+        strange = comparable & ((near_class > max_class_distance) | (near_word > max_word_distance))
         values = {"n_words": n, "word_chars": chars, "n_symbols": words.per_doc(_SYMBOL[words.data]), "n_dup_lines": lines,
                   "n_repeat_words": repeated, "class_distance": near_class, "word_distance": near_word,
                   "base_failed": failed, "kept": ~failed & ~strange}
         return pa.StructArray.from_arrays([pa.array(v) for v in values.values()], names=list(values))
 
-    source = docs.select(whole_row(docs), F.col(text).alias("text"))
+    source = docs.select(whole_row(docs), F.col(text).alias("text"), F.col(language).cast("string").alias("language"))
     return source.mapInArrow(judged, StructType([source.schema["row"], StructField("quality", StructType.fromDDL(VERDICT))]))
 
 
 def quality_report(spark: SparkSession, tables: str) -> DataFrame:
     """Measures and verdict of every document."""
     docs = documents(spark, tables)
-    judged = judge_quality(docs.select("doc_id", "text"), language_references(docs))
+    judged = judge_quality(docs.select("doc_id", "text", "lang"), language_references(docs))
     return judged.select("row.doc_id", "quality.*").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "class_distance", "word_distance")

@@ -58,6 +58,27 @@ def test_quality_measures(docs, rows, nothing):
     assert quality.judge_quality(nothing, quality.language_references(nothing)).count() == 0
 
 
+def _prose(letters: str, seed: int, n: int = 200) -> str:
+    """Made-up text in which a few words are common, as in any language."""
+    rng = np.random.default_rng(seed)
+    word = lambda r: "".join(r.choice(list(letters), r.integers(3, 9)))
+    common = [word(np.random.default_rng(k)) for k in range(30)]
+    return " ".join(common[rng.integers(30)] if rng.random() < 0.4 else word(rng) for _ in range(n))
+
+
+def test_rare_languages_are_not_judged_by_others(spark):
+    latin, cyrillic, greek = "abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщыэюя", "αβγδεζηθικλμνξοπρστυφχψω"
+    # Russian has under 0.2 % of the words; Greek has too few for a reference, or no language at all
+    rows = [(1000 + i, _prose(cyrillic, i), "ru") for i in range(30)]
+    rows += [(2000, _prose(greek, 1), "el"), (2001, _prose(greek, 2), None), (2002, _prose(greek, 3), "en")]
+    english = spark.range(160).select(F.col("id"), F.lit(_prose(latin, 1, 20_000)), F.lit("en"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").union(english)
+    references = quality.language_references(docs)
+    assert [r["language"] for r in references] == ["en", "ru"]
+    dropped = quality.judge_quality(docs, references).where("not quality.kept").select("row.doc_id").collect()
+    assert [r.doc_id for r in dropped] == [2002]
+
+
 def test_repeated_passages(docs, rows, nothing):
     words = [(i, WORD.findall(t)) for i, t in rows]
     seen = Counter(tuple(w[k : k + 35]) for _, w in words for k in range(len(w) - 34))
