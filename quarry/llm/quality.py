@@ -2,7 +2,8 @@
 
 Every document's histogram of character classes and its histogram of common
 words are compared, by Jensen-Shannon distance, with the references of each
-language; the nearest language counts.  References are sums over all documents
+language; the nearest language counts.  A text must also have a fair share of
+some language's common words, which keyword lists lack.  References are sums over all documents
 of the language.  Texts under a minimum length give histograms too thin to
 judge, so only the counting rules apply to them, as to texts without a language
 or whose language has too few words for a reference.
@@ -37,6 +38,8 @@ REFERENCE_WORDS = 5000
 _CELLS = 1 << 22
 MAX_CLASS_DISTANCE = 0.3
 MAX_WORD_DISTANCE = 0.48
+#: Part of a language's share of common words that a text must have, less twice the chance deviation at its length.
+MIN_COMMON_PART = 0.5
 
 VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -184,11 +187,11 @@ def judge_quality(docs: DataFrame, references: list[dict], text: str = "text", l
             for part in slices(batch, "text"):
                 yield pa.record_batch({"row": part.column("row"), "quality": verdicts(part.column("text"), part.column("language"))})
 
-    def nearest(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's smallest distance to a reference, by character classes and by common words."""
+    def nearest(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's smallest distance to a reference, by character classes and by common words, and whether it lacks common words."""
         classes = _class_histogram(words)
         near_class = np.min([_distance(classes, r["classes"]) for r in references], axis=0)
-        near_word = np.ones(words.docs)
+        near_word, lacking = np.ones(words.docs), np.ones(words.docs, bool)
         place = np.minimum(np.searchsorted(pool, hashes.view(np.int64)), max(len(pool) - 1, 0))
         known = pool[place] == hashes.view(np.int64)
         doc, place = words.doc[known], place[known]
@@ -199,10 +202,13 @@ def judge_quality(docs: DataFrame, references: list[dict], text: str = "text", l
             common = np.bincount((doc[low:high] - a) * len(pool) + place[low:high], minlength=(b - a) * len(pool)).reshape(b - a, len(pool))
             for r in references:
                 own = common[:, np.searchsorted(pool, r["words"])]
-                rest = words.counts[a:b] - own.sum(axis=1)
+                n, used = words.counts[a:b], own.sum(axis=1)
+                rest = n - used
+                least = MIN_COMMON_PART * r["counts"].sum() / r["total"]
+                lacking[a:b] &= used < least * n - 2 * np.sqrt(least * (1 - least) * n)
                 found = _distance(np.c_[own, rest], np.r_[r["counts"], r["total"] - r["counts"].sum()])
                 near_word[a:b] = np.minimum(near_word[a:b], found)
-        return near_class, near_word
+        return near_class, near_word, lacking
 
     def verdicts(texts: pa.Array, languages: pa.Array) -> pa.Array:
         words = Words(texts)
@@ -213,12 +219,12 @@ def judge_quality(docs: DataFrame, references: list[dict], text: str = "text", l
         cuts = words.offsets.tolist()
         lines = np.array([_duplicate_lines(raw[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)], np.int64)
         chars = words.per_doc(words.word_byte & (_CLASS[words.data] != 0))
-        near_class, near_word = np.zeros(words.docs), np.zeros(words.docs)
+        near_class, near_word, lacking = np.zeros(words.docs), np.zeros(words.docs), np.zeros(words.docs, bool)
         if references:
-            near_class, near_word = nearest(words, hashes)
+            near_class, near_word, lacking = nearest(words, hashes)
         failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * n)
         comparable = (n >= guard_words) & pc.is_in(languages, value_set=known_languages).to_numpy(zero_copy_only=False)
-        strange = comparable & ((near_class > max_class_distance) | (near_word > max_word_distance))
+        strange = comparable & ((near_class > max_class_distance) | (near_word > max_word_distance) | lacking)
         values = {"n_words": n, "word_chars": chars, "n_symbols": words.per_doc(_SYMBOL[words.data]), "n_dup_lines": lines,
                   "n_repeat_words": repeated, "class_distance": near_class, "word_distance": near_word,
                   "base_failed": failed, "kept": ~failed & ~strange}

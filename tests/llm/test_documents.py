@@ -79,6 +79,17 @@ def test_rare_languages_are_not_judged_by_others(spark):
     assert [r.doc_id for r in dropped] == [2002]
 
 
+def test_texts_without_common_words_fail(spark):
+    texts = [_prose("abcdefghijklmnopqrstuvwxyz", i, 100 + 20 * i) for i in range(40)]
+    common = {w for w, _ in Counter(" ".join(texts).split()).most_common(30)}
+    stripped = [" ".join(w for w in t.split() if w not in common) for t in texts]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    lists = spark.createDataFrame([(i, t, "en") for i, t in enumerate(stripped)], docs.schema)
+    references = quality.language_references(docs)
+    assert quality.judge_quality(docs, references).where("quality.kept").count() == len(texts)
+    assert quality.judge_quality(lists, references).where("quality.kept").count() == 0
+
+
 def test_repeated_passages(docs, rows, nothing):
     words = [(i, WORD.findall(t)) for i, t in rows]
     seen = Counter(tuple(w[k : k + 35]) for _, w in words for k in range(len(w) - 34))
