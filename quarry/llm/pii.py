@@ -37,20 +37,27 @@ BASE_PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: What stands before the value in an assignment to a secret word.
+_ASSIGNED = r"(?i:pass|pwd|secret|token|key|auth)[A-Za-z0-9_-]{0,12}[\"']?\x20{0,2}[=:]\x20{0,2}"
+#: The whole value of such an assignment: up to the closing quote, or else up to white space.
+_VALUE = (rf"(?<=[=:\x20\"'])(?:(?<={_ASSIGNED}\")(?:[^\"\\\r\n]|\\.)++(?=\")|(?<={_ASSIGNED}')(?:[^'\\\r\n]|\\.)++(?=')"
+          rf"|(?<={_ASSIGNED}[\"']?)[^\s\"'=:]\S*+)")
 #: Kinds that the model decides on.
 MODEL_PATTERNS = {
-    "secret": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,80}[0-9])[A-Za-z0-9+/_-]{12,}+",
+    "secret": _VALUE + r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,80}[0-9])[A-Za-z0-9+/_-]{12,}+",
     "local_phone": r"(?<![0-9])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
     "spelt_email": r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{2,64}+\x20?[(\[]at[)\]]\x20?[a-z0-9-]{1,64}+\x20?[(\[]dot[)\]]\x20?[a-z]{2,10}",
 }
 KINDS = (*BASE_PATTERNS, *MODEL_PATTERNS)
 #: A text without this string has no match, which saves the search.
 _NEEDED = {"email": "@", "phone": "+", "spelt_email": "dot"}
+_NEEDED_PATTERN = {"secret": "[0-9=:]"}
 
 _SPAN = "struct<start:int,end:int,kind:int,value:string,before:string>"
-_SECRET_WORD = r"(?i)(?:pass|pwd|secret|token|key|auth)[a-z_]{0,12}[\x20]?[=:]?[\x20\"']{0,2}$"
+_SECRET_WORD = r"(?i)(?:pass|pwd|secret|token|key|auth)[a-z0-9_-]{0,12}[\"']?\x20{0,2}[=:]?[\x20\"']{0,3}$"
 _PHONE_WORD = r"(?i)(?:phone|tel|call|mobile|fax)[a-z]{0,3}[\x20.:]{0,3}$"
-FEATURES = ("kind", "size", "digits", "runs", "upper", "separators", "word", "mark")
+#: Of equally good cuts the trees take the first feature's: context says more about new values than their format.
+FEATURES = ("kind", "word", "mark", "size", "digits", "runs", "upper", "separators")
 
 
 def _spans(text: Column, kind: str, pattern: str) -> Column:
@@ -67,7 +74,7 @@ def _spans(text: Column, kind: str, pattern: str) -> Column:
 
     none = F.array().cast(f"array<{_SPAN}>")
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    present = F.contains(text, F.lit(_NEEDED[kind])) if kind in _NEEDED else text.rlike("[0-9]")
+    present = F.contains(text, F.lit(_NEEDED[kind])) if kind in _NEEDED else text.rlike(_NEEDED_PATTERN.get(kind, "[0-9]"))
     return F.when(present & text.rlike(pattern), F.aggregate(found, start, add, lambda s: s["spans"])).otherwise(none)
 
 
@@ -100,12 +107,11 @@ def _features(span: Column) -> Column:
     size = F.length(value)
     share = lambda pattern, parts: F.floor(parts * F.length(F.regexp_replace(value, pattern, "")) / size).cast("int")
     return F.struct(
-        span["kind"].alias("kind"), F.least(F.floor(size / 4), F.lit(12)).cast("int").alias("size"),
+        span["kind"].alias("kind"), F.when(before.rlike(_SECRET_WORD), 2).when(before.rlike(_PHONE_WORD), 1).otherwise(0).alias("word"),
+        F.when(before.rlike("[=:\"']\\x20{0,2}$"), 1).otherwise(0).alias("mark"), F.least(F.floor(size / 4), F.lit(12)).cast("int").alias("size"),
         share("[^0-9]", 8).alias("digits"),
         F.least(F.length(F.regexp_replace(F.regexp_replace(value, "[0-9]+", "0"), "[^0]", "")), F.lit(6)).alias("runs"),
-        share("[^A-Z]", 4).alias("upper"), F.least(F.length(F.regexp_replace(value, "[A-Za-z0-9]", "")), F.lit(4)).alias("separators"),
-        F.when(before.rlike(_SECRET_WORD), 2).when(before.rlike(_PHONE_WORD), 1).otherwise(0).alias("word"),
-        F.when(before.rlike("[=:\"']$"), 1).otherwise(0).alias("mark"))
+        share("[^A-Z]", 4).alias("upper"), F.least(F.length(F.regexp_replace(value, "[A-Za-z0-9]", "")), F.lit(4)).alias("separators"))
 
 
 def _inside(span: Column, others: Column) -> Column:
@@ -123,7 +129,8 @@ def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     base = found.select("row", *MODEL_PATTERNS, F.filter(F.concat(*BASE_PATTERNS), _certain).alias("base"))
 
     def candidate(span):
-        known = (span["value"].rlike("^AKIA[0-9A-Z]{16}$") | span["before"].rlike(r"(?i)(?:password|passwd|secret|token|api_?key)\x20?[=:]\x20?[\"']?$")
+        known = (span["value"].rlike("^AKIA[0-9A-Z]{16}$") | span["before"].rlike(r"(?i)(?:password|passwd|secret|token|api_?key)[\"']?\x20{0,2}(?:=\x20{0,2}[\"']?|:\x20{0,2}[\"'])$")
+                 | (span["before"].rlike(r"(?i)(?:password|passwd|secret|token|api_?key)\x20{0,2}:\x20{0,2}$") & span["value"].rlike("[0-9]"))
                  | (span["kind"] == KINDS.index("spelt_email")))
         return F.struct(span["start"].alias("start"), span["end"].alias("end"), _features(span).alias("features"), known.alias("known"))
 

@@ -247,6 +247,21 @@ def test_overlapping_spans_leave_nothing_in_the_text(spark):
     assert {r.doc_id: r.text for r in pii.redact(docs).collect()} == {0: "[PHONE]", 1: "call [PHONE] or [EMAIL] now"}
 
 
+def test_chosen_passwords_are_secrets(spark):
+    # made-up credentials
+    wanted = {0: ('password = "hunter2"', "hunter2"), 1: ("password: P@ssw0rd!2024", "P@ssw0rd!2024"), 2: ('token = "correcthorsebatterystaple"', "correcthorsebatterystaple"),
+              3: ("'secret': 'two words'", "two words")}
+    rows = [(i, t) for i, (t, _) in wanted.items()]
+    # hexadecimal tokens and plain numbers for the trees to learn from
+    rows += [(10 + i, f'x token = "{hashlib.sha1(str(i).encode()).hexdigest()}" y') for i in range(60)]
+    rows += [(100 + i, f"order {hashlib.sha1(str(i).encode()).hexdigest()[:12 + i % 20]}1 came") for i in range(60)]
+    found = pii.find_candidates(spark.createDataFrame(rows, "doc_id long, text string"))
+    proposed = {r.row.doc_id: [r.row.text[c.start : c.end] for c in r.candidates] for r in found.where("row.doc_id < 10").collect()}
+    assert proposed == {i: [value] for i, (_, value) in wanted.items()}
+    chosen = pii.select_spans(found, pii.train_selector(found)).collect()
+    assert {r.row.doc_id for r in chosen if r.spans} == {*wanted, *range(10, 70)}
+
+
 def test_licence_notices(spark, nothing):
     texts = ["Text.\nLicensed under the Apache License, Version 2.0.", "Released under the MIT License.", "He got permission to drive.", None, "",
              "This work is licensed under CC BY-NC 4.0.", "Licensed under the Private Foo License of the Bar public"]
