@@ -33,8 +33,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def _place_code(place: np.ndarray) -> np.ndarray:
+    """An odd factor for a byte's place in its word."""
+    return mix((place + 1).astype(np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
+
+
 _BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-_PLACE_CODE = mix(np.arange(1, _PLACES + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
+_PLACE_CODE = _place_code(np.arange(_PLACES))
 
 
 class Words:
@@ -74,7 +79,8 @@ class Words:
             size = self.ends[k : k + _HASH_WORDS] - start
             first = np.cumsum(size) - size
             place = np.arange(int(size.sum())) - np.repeat(first, size)
-            value = _BYTE_CODE[self.data[np.repeat(start, size) + place]] * _PLACE_CODE[place % _PLACES]
+            code = _PLACE_CODE[place] if size.max() <= _PLACES else _place_code(place)
+            value = _BYTE_CODE[self.data[np.repeat(start, size) + place]] * code
             out[k : k + _HASH_WORDS] = mix(np.add.reduceat(value, first) + size.astype(np.uint64))
         return out
 
