@@ -27,13 +27,14 @@ from quarry.functions.segments import canonical_segment
 from quarry.operators.audit import StepRecorder
 from quarry.operators.enrichment import (
     CUSTOMER_SCHEMA,
+    FILL_SLACK_BYTES,
     TRANSACTION_SCHEMA,
     attach_customers,
     clean_customers,
     clean_transactions,
     derive_transaction_columns,
 )
-from quarry.operators.joins import broadcast_if_small, join_anti
+from quarry.operators.joins import broadcast_if_small, join_anti, join_lookup
 from quarry.session import catalog_dir, read_table, run_dir
 from quarry.sinks.files import save_table, write_partitioned
 from quarry.sinks.jdbc import write_jdbc_batched
@@ -146,6 +147,38 @@ def monthly_category_revenue(enriched: DataFrame) -> DataFrame:
     )
 
 
+def monthly_customer_spend(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+    """Transactions and revenue per customer and month of the enriched rows, with the customer's category.
+
+    The feed is summed up before it meets the customers, so only one row per
+    customer and month takes part in the join.
+    """
+    spend = derive_transaction_columns(clean_transactions(transactions)).groupBy("customer_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("revenue"))
+    category = clean_customers(customers).select("customer_id", "category")
+    return join_lookup(spend, category, "customer_id", bound=customers, slack_per_row=FILL_SLACK_BYTES)
+
+
+#: Columns of each level of the revenue report.
+REVENUE_LEVELS = (("category", "year", "month"), ("category", "year"), ("category",), ("year", "month"), ("year",), ())
+
+
+def revenue_subtotals(spend: DataFrame) -> DataFrame:
+    """Transactions, customers and revenue on every level, from ``monthly_customer_spend``.
+
+    ``level`` names the columns that a row is grouped by, which tells a
+    subtotal from a group whose category or month is null.
+    """
+    columns = REVENUE_LEVELS[0]
+    totals = spend.groupingSets([[F.col(c) for c in level] for level in REVENUE_LEVELS], *columns).agg(
+        F.grouping_id(*columns).alias("grouping"), F.sum("n").alias("transactions"),
+        F.count_distinct("customer_id").alias("customers"), F.sum("revenue").alias("revenue"))
+    # each column left out sets its bit, the first column's being the highest
+    named = {sum(4 >> i for i, c in enumerate(columns) if c not in level): ", ".join(level) or "all" for level in REVENUE_LEVELS}
+    names = F.create_map(*[F.lit(x) for pair in named.items() for x in pair])
+    return totals.select(names[F.col("grouping").cast("int")].alias("level"), *columns, "transactions", "customers", "revenue")
+
+
 def top_customers(enriched: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` customers with the greatest spend per category (ties: smaller id).
 
@@ -250,6 +283,11 @@ def monthly_category_revenue_job(spark: SparkSession, base: str) -> DataFrame:
     return monthly_category_revenue(enriched_rows(*_inputs(spark, base)))
 
 
+def revenue_subtotals_job(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue by customer category, year and month, with all subtotals."""
+    return revenue_subtotals(monthly_customer_spend(*_inputs(spark, base)))
+
+
 def canonical_category_revenue_job(spark: SparkSession, base: str) -> DataFrame:
     return segment_revenue(enriched_rows(*_inputs(spark, base)))
 
@@ -400,3 +438,13 @@ def main(argv: list[str] | None = None) -> int:
 
 if __name__ == "__main__":
     raise SystemExit(main())
+
+REVENUE_SUBTOTALS_SQL = "WITH " + DERIVED_TRANSACTIONS_CTE + """,
+filled AS (
+  SELECT customer_id, min((coalesce(first_name, 'Unknown'), coalesce(last_name, 'Unknown'), coalesce(category, 'Unknown'))) AS c
+  FROM customer_records GROUP BY customer_id),
+enriched AS (SELECT derived.*, c[3] AS category FROM derived LEFT JOIN filled USING (customer_id))
+SELECT CASE GROUPING(category, year, month) WHEN 0 THEN 'category, year, month' WHEN 1 THEN 'category, year' WHEN 3 THEN 'category'
+       WHEN 4 THEN 'year, month' WHEN 5 THEN 'year' ELSE 'all' END AS level,
+       category, year, month, count(*)::BIGINT AS transactions, count(DISTINCT customer_id)::BIGINT AS customers, sum(amount) AS revenue
+FROM enriched GROUP BY GROUPING SETS ((category, year, month), (category, year), (category), (year, month), (year), ())"""

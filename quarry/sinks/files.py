@@ -3,11 +3,11 @@ the driver only commits the job."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.files import AVRO_FORMAT, CSV_NULL_MARKER, read_if_exists
@@ -87,7 +87,12 @@ def write_partitioned(
     out.write.mode(_mode(mode)).partitionBy(*by).format(fmt).save(path)
 
 
-def append_missing_rows(df: DataFrame, path: str, by: Sequence[str], keys: Sequence[str] | None = None) -> None:
+def partition_name(by: Sequence[str]) -> Column:
+    """The partition of a row as text; filters on it open only the partitions named."""
+    return F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in by])
+
+
+def append_missing_rows(df: DataFrame, path: str, by: Sequence[str], keys: Sequence[str] | None = None) -> list[str]:
     """Add to a partitioned Parquet data set the rows that it does not hold yet.
 
     A row is held when a stored one has the same ``keys`` (default: all
@@ -95,23 +100,52 @@ def append_missing_rows(df: DataFrame, path: str, by: Sequence[str], keys: Seque
     added.  Rows with the same keys must fall into the same partition: only
     partitions that ``df`` has rows for are read, and no stored file is
     rewritten.  A load that broke off can simply run again.  One load at a time.
+    Returns the names of the partitions that ``df`` has rows for.
     """
     keys = list(keys or df.columns)
-    partition = F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in by])
+    partition = partition_name(by)
     new = df.dropDuplicates(keys).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # One value per partition of the load.
         touched = [r[0] for r in new.select(partition).distinct().collect()]
         if not touched:
-            return
+            return []
         stored = read_if_exists(df.sparkSession, path, df.schema).where(partition.isin(touched))
         held = stored.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(keys)])
         same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(keys)])
         write_partitioned(new.join(held, same, "left_anti"), path, by, mode="append", cluster=True)
+        return touched
     finally:
         new.unpersist()
 
 
+def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Replace the partitions that ``df`` has rows for; all others keep their files."""
+    rows = df.hint("rebalance", *by)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+
+def restate_partitions(rows: DataFrame, path: str, by: Sequence[str], summarise: Callable[[DataFrame], DataFrame],
+                       counted: str, partitions: Sequence[str]) -> list[str]:
+    """Bring a partitioned summary of append-only ``rows`` up to date; returns the partitions it replaced.
+
+    Of the named ``partitions`` those are summarised again whose stored summary
+    counts (column ``counted``) other than all of their rows.  So a run that
+    broke off between adding rows and restating them is made good by the next,
+    and repeating a load rewrites nothing.
+    """
+    name = partition_name(by)
+    rows = rows.where(name.isin(list(partitions)))
+    stored = read_if_exists(rows.sparkSession, path, summarise(rows).schema).where(name.isin(list(partitions)))
+    present = rows.groupBy(name.alias("name")).agg(F.count(F.lit(1)).alias("n"))
+    stated = stored.groupBy(name.alias("name")).agg(F.sum(counted).alias("stated"))
+    # One value per partition of the load.
+    stale = [r[0] for r in present.join(stated, "name", "left").where(~F.col("n").eqNullSafe(F.col("stated"))).select("name").collect()]
+    if stale:
+        replace_partitions(summarise(rows.where(name.isin(stale))), path, by)
+    return stale
+
+
 def write_orc(df: DataFrame, path: str) -> None:
     """ORC, replacing the path."""
     df.write.mode("overwrite").orc(path)
@@ -122,16 +156,28 @@ def write_avro(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").format(AVRO_FORMAT).save(path)
 
 
+def _create_database(spark: SparkSession, table: str, location: str | None) -> None:
+    """Create the database of ``database.table`` when it is missing, at ``location`` if given."""
+    if "." in table:
+        place = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.', 1)[0]}`{place}")
+
+
 def save_table(df: DataFrame, name: str, location: str | None = None) -> None:
     """Replace catalog table ``name`` (``database.table``) with ``df``.
 
     The database is created when missing, at ``location`` if given.
     """
-    spark = df.sparkSession
-    if "." in name:
-        db = name.split(".", 1)[0]
-        if location:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
-        else:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    _create_database(df.sparkSession, name, location)
     df.write.mode("overwrite").saveAsTable(name)
+
+
+def save_bucketed_table(df: DataFrame, name: str, key: str, buckets: int, location: str | None = None) -> None:
+    """Replace catalog table ``name`` with ``df``, divided by ``key`` into ``buckets``.
+
+    Tables divided alike can be joined and grouped by ``key`` again and again
+    without a shuffle.  Rows are gathered per bucket before the write, so a
+    bucket has few files; several tasks write the bucket of a hot key.
+    """
+    _create_database(df.sparkSession, name, location)
+    df.hint("rebalance", buckets, key).write.mode("overwrite").bucketBy(buckets, key).saveAsTable(name)

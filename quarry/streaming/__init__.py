@@ -6,6 +6,7 @@ from quarry.streaming.messages import (
     body_text,
     dedup_redelivered,
     latest_per_profile,
+    match_arrivals,
     parse_bodies,
     parsed_messages,
     start_parquet_sink,
