@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm.common import documents, stored
+from quarry.llm.common import documents
 from quarry.llm.mixing import mix_sources
 from quarry.llm.packing import pack_documents
 from quarry.llm.pii import redact
 from quarry.llm.quality import judge_quality, language_references
 from quarry.llm.simhash import keep_one_per_group
+from quarry.session import stored
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

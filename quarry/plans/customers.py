@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import full_name
-from quarry.operators.enrichment import FILL_SLACK_BYTES, clean_customers
+from quarry.operators.enrichment import FILL_SLACK_BYTES, clean_customers, clean_transactions
 from quarry.operators.joins import (
     join_anti,
     join_broadcast,
@@ -19,7 +19,8 @@ from quarry.operators.joins import (
     join_semi,
 )
 from quarry.session import catalog_dir, read_table
-from quarry.sinks.files import save_table
+from quarry.plans.enrichment import VALID_TRANSACTIONS_CTE
+from quarry.sinks.files import save_bucketed_table, save_table
 
 JOINED_COLUMNS = ["customer_id", "transaction_id", "amount", "transaction_date",
                   "first_name", "last_name", "category"]
@@ -96,6 +97,48 @@ def customer_full_names(spark: SparkSession, base: str) -> DataFrame:
                      full_name("first_name", "last_name").alias("full_name"))
 
 
+def updates_per_customer(messages: DataFrame) -> DataFrame:
+    """Per customer named in a message key (``cust-<customer_id>``): updates received and the latest one."""
+    text = F.col("key").cast("string")
+    customer = F.substring(text, len("cust-") + 1, 30).try_cast("bigint")
+    named = messages.dropDuplicates(["topic", "partition", "offset"]).select(
+        F.when(text == F.concat(F.lit("cust-"), customer.cast("string")), customer).alias("customer_id"), "timestamp")
+    return named.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("updates"), F.max("timestamp").alias("last_update"))
+
+
+def store_by_customer(spark: SparkSession, base: str, purchases: str, customers: str, buckets: int | None = None) -> None:
+    """Store valid transactions, and customers with their updates, as tables divided alike by ``customer_id``."""
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    location = catalog_dir(spark)
+    tx, cu = _pair(spark, base)
+    save_bucketed_table(clean_transactions(tx), purchases, "customer_id", buckets, location)
+    known = clean_customers(cu).select("customer_id", full_name("first_name", "last_name").alias("full_name"), "category")
+    updates = updates_per_customer(read_table(spark, base, "message_records"))
+    save_bucketed_table(known.join(updates, "customer_id", "full"), customers, "customer_id", buckets, location)
+
+
+def overview_of_stored(spark: SparkSession, purchases: str, customers: str) -> DataFrame:
+    """One row per customer from the tables of ``store_by_customer``.
+
+    Each task reads a customer's bucket of both tables, so neither the sums nor
+    the join shuffle anything, however often the tables are used.
+    """
+    bought = spark.table(purchases).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("total_amount"), F.max("transaction_date").alias("last_purchase"))
+    none = F.lit(0).cast("long")
+    return bought.join(spark.table(customers), "customer_id", "full").select(
+        "customer_id", "full_name", "category", F.coalesce("transactions", none).alias("transactions"), "total_amount", "last_purchase",
+        F.coalesce("updates", none).alias("updates"), "last_update")
+
+
+def customer_overview(spark: SparkSession, base: str) -> DataFrame:
+    """One row per customer: name, category, purchases and profile updates."""
+    tables = ("analytics.purchases_by_customer", "analytics.customers_by_customer")
+    store_by_customer(spark, base, *tables)
+    return overview_of_stored(spark, *tables)
+
+
 def save_catalog_table(spark: SparkSession, base: str) -> DataFrame:
     """Replace catalog table ``analytics.customers`` and read it back by name from SQL."""
     location = catalog_dir(spark)
@@ -140,3 +183,19 @@ SELECT customer_id, sum(c)::BIGINT AS n_rows, count(*)::BIGINT AS n_versions,
        (count(DISTINCT category) + max(CASE WHEN category IS NULL THEN 1 ELSE 0 END))::BIGINT
          AS n_categories
 FROM v GROUP BY customer_id HAVING count(*) > 1"""
+
+CUSTOMER_OVERVIEW_SQL = "WITH " + VALID_TRANSACTIONS_CTE + """,
+bought AS (
+  SELECT customer_id, count(*)::BIGINT AS transactions, sum(amount) AS total_amount, max(transaction_date) AS last_purchase
+  FROM valid GROUP BY customer_id),
+known AS (
+  SELECT customer_id, min((coalesce(first_name, 'Unknown'), coalesce(last_name, 'Unknown'), coalesce(category, 'Unknown'))) AS c
+  FROM customer_records GROUP BY customer_id),
+named AS (
+  SELECT DISTINCT topic, "partition", "offset", timestamp, TRY_CAST(substr(decode(key), 6) AS BIGINT) AS customer_id
+  FROM message_records WHERE regexp_full_match(decode(key), 'cust-(0|-?[1-9][0-9]*)')),
+updated AS (
+  SELECT customer_id, count(*)::BIGINT AS updates, max(timestamp) AS last_update FROM named WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT customer_id, CASE WHEN c IS NOT NULL THEN concat_ws(' ', c[1], c[2]) END AS full_name, c[3] AS category,
+       coalesce(transactions, 0) AS transactions, total_amount, last_purchase, coalesce(updates, 0) AS updates, last_update
+FROM bought FULL JOIN known USING (customer_id) FULL JOIN updated USING (customer_id)"""

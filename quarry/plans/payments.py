@@ -8,9 +8,10 @@ from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.dates import ingest_date
 from quarry.functions.tiers import scale_amount
+from quarry.operators.components import connected_components
 from quarry.operators.hierarchy import organisations
 from quarry.operators.joins import broadcast_if_small, join_multi_key, join_select
-from quarry.session import read_table, run_dir
+from quarry.session import read_table, run_dir, stored
 from quarry.sinks.files import SAVE_MODES, write_avro, write_with_mode
 from quarry.sources.files import read_avro
 
@@ -19,6 +20,25 @@ def _payments(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "payment_records")
 
 
+def linked_payer_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of people tied together by payments for each other, directly or through others.
+
+    Payments are first counted per pair of people, so a tie costs one row
+    however often it was paid.
+    """
+    pairs = stored(_payments(spark, base).where("cust_id <> id").groupBy("id", "cust_id").agg(
+        F.count(F.lit(1)).alias("n")), "payer-pairs")
+    groups = connected_components(pairs.select(F.col("id").alias("a"), F.col("cust_id").alias("b")))
+    sizes = groups.groupBy("root").agg((F.count(F.lit(1)) + 1).alias("people"))
+    people = groups.unionByName(sizes.select(F.col("root").alias("node"), "root")).withColumnRenamed("node", "id")
+    none = F.lit(0).cast("long")
+    sides = F.explode(F.array(F.struct(F.col("id").alias("who"), F.col("n").alias("paid"), none.alias("billed")),
+                              F.struct(F.col("cust_id").alias("who"), none.alias("paid"), F.col("n").alias("billed"))))
+    counts = pairs.select(sides.alias("s")).groupBy(F.col("s.who").alias("id")).agg(
+        F.sum("s.paid").alias("paid_for_others"), F.sum("s.billed").alias("paid_by_others"))
+    return people.join(sizes, "root").join(counts, "id").select("id", F.col("root").alias("group_id"), "people", "paid_for_others", "paid_by_others")
+
+
 def amount_in_usd(spark: SparkSession, base: str, rate: float = 1.1) -> DataFrame:
     return _payments(spark, base).select("payment_id", "amount",
                                          scale_amount("amount", rate).alias("amount_usd"))
@@ -183,3 +203,11 @@ SELECT b.manager_id, count(DISTINCT b.id)::BIGINT AS people, count(p.payment_id)
        sum(p.amount) AS total_amount
 FROM below b LEFT JOIN payment_records p ON p.id = b.id
 WHERE b.id <> b.manager_id GROUP BY b.manager_id"""
+
+LINKED_PAYER_GROUPS_SQL = """
+WITH RECURSIVE ties AS (SELECT id AS a, cust_id AS b FROM payment_records WHERE cust_id <> id),
+links AS (SELECT a, b FROM ties UNION SELECT b, a FROM ties),
+reached AS (SELECT a AS id, a AS other FROM links UNION SELECT r.id, l.b FROM reached r JOIN links l ON r.other = l.a)
+SELECT id, min(other) AS group_id, count(*)::BIGINT AS people,
+       (SELECT count(*) FROM ties WHERE a = id)::BIGINT AS paid_for_others, (SELECT count(*) FROM ties WHERE b = id)::BIGINT AS paid_by_others
+FROM reached GROUP BY id"""

@@ -26,6 +26,43 @@ def person_status_changes(spark: SparkSession, base: str) -> DataFrame:
         F.col("old.amount").alias("old_amount"), F.col("new.amount").alias("new_amount"), "new.changed_at")
 
 
+def person_status_periods(spark: SparkSession, base: str) -> DataFrame:
+    """The periods in which each person had one status, from the change log in order of version.
+
+    A version opens a period if its status differs from the one before; only
+    these versions are numbered off, so amounts and gaps don't matter.
+    """
+    log = read_table(spark, base, "person_versions").dropDuplicates(["id", "version"])
+    history = Window.partitionBy("id").orderBy("version")
+    opens = (F.row_number().over(history) == 1) | ~F.col("status").eqNullSafe(F.lag("status").over(history))
+    marked = log.select("id", "version", "status", "changed_at", opens.alias("opens"), F.lag("version").over(history).alias("before"),
+                        F.max("version").over(Window.partitionBy("id")).alias("newest"))
+    return marked.where("opens").select(
+        "id", "status", F.col("version").alias("first_version"), F.coalesce(F.lead("before").over(history), "newest").alias("last_version"),
+        F.col("changed_at").alias("valid_from"), F.lead("changed_at").over(history).alias("valid_to"))
+
+
+def reconcile_people_export(spark: SparkSession, base: str) -> DataFrame:
+    """Ids whose export rows aren't all current by the change log, or that only the log has.
+
+    Both sides are first reduced to their distinct values per id, so repeated
+    rows and long histories are carried through the join once.
+    """
+    values = ["id", "status", "amount"]
+    log = read_table(spark, base, "person_versions")
+    newest = log.groupBy("id").agg(F.max("version").alias("newest_version"))
+    known = log.groupBy(*values).agg(F.max("version").alias("version")).withColumnRenamed("id", "_id")
+    export = read_table(spark, base, "person_records").groupBy(*values).agg(F.count(F.lit(1)).alias("n")).alias("e")
+    known = known.alias("k")
+    same = (F.col("id") == F.col("_id")) & F.col("e.status").eqNullSafe(F.col("k.status")) & F.col("e.amount").eqNullSafe(F.col("k.amount"))
+    judged = export.join(known, same, "left").select("id", "n", "version").join(newest, "id", "full")
+    current, none = F.col("version") == F.col("newest_version"), F.lit(0).cast("long")
+    count = lambda rule: F.coalesce(F.sum(F.when(rule, F.col("n"))), none)
+    return judged.groupBy("id").agg(
+        count(current).alias("current_rows"), count(~current).alias("outdated_rows"), count(F.col("version").isNull()).alias("unexplained_rows"),
+        F.max("newest_version").alias("newest_version")).where("current_rows = 0 or outdated_rows + unexplained_rows > 0")
+
+
 def payment_payer_status(spark: SparkSession, base: str) -> DataFrame:
     """Every payment with the payer's status on the day of the order.
 
@@ -65,3 +102,27 @@ WITH found AS (
     ON p.id = v.id AND CAST(v.changed_at AS DATE) <= p.order_date)
 SELECT p.payment_id, p.id, p.order_date, p.amount, f.status, f.changed_at AS status_since
 FROM payment_records p LEFT JOIN found f ON f.payment_id = p.payment_id AND f.n = 1"""
+
+PERSON_STATUS_PERIODS_SQL = """
+WITH log AS (SELECT DISTINCT * FROM person_versions),
+marked AS (
+  SELECT *, (row_number() OVER w = 1 OR status IS DISTINCT FROM lag(status) OVER w)::INT AS opens
+  FROM log WINDOW w AS (PARTITION BY id ORDER BY version)),
+placed AS (SELECT *, sum(opens) OVER (PARTITION BY id ORDER BY version) AS period FROM marked),
+periods AS (
+  SELECT id, period, any_value(status) AS status, min(version) AS first_version, max(version) AS last_version,
+         arg_min(struct_pack(at := changed_at), version).at AS valid_from
+  FROM placed GROUP BY id, period)
+SELECT id, status, first_version, last_version, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY period) AS valid_to FROM periods"""
+
+RECONCILE_PEOPLE_EXPORT_SQL = """
+WITH newest AS (SELECT id, max(version) AS newest_version FROM person_versions GROUP BY id),
+judged AS (
+  SELECT p.id, (SELECT max(version) FROM person_versions v
+                WHERE v.id = p.id AND v.status IS NOT DISTINCT FROM p.status AND v.amount IS NOT DISTINCT FROM p.amount) AS version
+  FROM person_records p)
+SELECT id, count(*) FILTER (WHERE version = newest_version)::BIGINT AS current_rows,
+       count(*) FILTER (WHERE version < newest_version)::BIGINT AS outdated_rows,
+       count(*) FILTER (WHERE in_export AND version IS NULL)::BIGINT AS unexplained_rows, max(newest_version) AS newest_version
+FROM (SELECT *, true AS in_export FROM judged) FULL JOIN newest USING (id)
+GROUP BY id HAVING current_rows = 0 OR outdated_rows + unexplained_rows > 0"""

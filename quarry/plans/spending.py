@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from quarry.operators.enrichment import clean_transactions, derive_transaction_columns
 from quarry.plans.enrichment import DERIVED_TRANSACTIONS_CTE, VALID_TRANSACTIONS_CTE
-from quarry.session import read_table
+from quarry.session import read_table, run_dir
+from quarry.sinks.files import replace_partitions
+from quarry.sources.files import read_if_exists
 
 
 def _valid(spark: SparkSession, base: str) -> DataFrame:
@@ -45,6 +47,39 @@ def daily_revenue_trend(spark: SparkSession, base: str, n: int = 7) -> DataFrame
     return daily.withColumn("moving_avg", F.avg("revenue").over(recent))
 
 
+#: Log2 of a buyer sketch's registers: a standard error of 0.6 %, and at most 32 KB a day.
+SKETCH_PRECISION = 15
+DAILY_BUYERS_SCHEMA = "buyers binary, transactions bigint, transaction_date date"
+
+
+def store_daily_buyers(transactions: DataFrame, path: str) -> None:
+    """Store one summary per booking day of ``transactions``, replacing that of the same day: who bought (a sketch), and how often."""
+    daily = transactions.where(F.col("transaction_date").isNotNull()).groupBy("transaction_date").agg(
+        F.hll_sketch_agg("customer_id", SKETCH_PRECISION).alias("buyers"), F.count(F.lit(1)).alias("transactions"))
+    replace_partitions(daily.select("buyers", "transactions", "transaction_date"), path, ["transaction_date"])
+
+
+def buyers_by_period(daily: DataFrame) -> DataFrame:
+    """Different buyers per day, month, year and overall, from stored daily summaries alone.
+
+    Sketches of several days merge into the sketch of all their buyers, so a
+    customer who comes back counts once.
+    """
+    day = F.col("transaction_date")
+    starts = {"day": day, "month": F.trunc(day, "month"), "year": F.trunc(day, "year"), "all": F.lit(None).cast("date")}
+    periods = F.explode(F.array(*[F.struct(F.lit(name).alias("period"), start.alias("start")) for name, start in starts.items()]))
+    return daily.select("*", periods.alias("p")).groupBy("p").agg(
+        F.min(day).alias("first_day"), F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyers"), F.sum("transactions").alias("transactions")
+    ).select("p.period", F.coalesce("p.start", "first_day").alias("period_start"), "buyers", "transactions")
+
+
+def buyers_per_period(spark: SparkSession, base: str) -> DataFrame:
+    """Different buyers and transactions per day, month, year and overall."""
+    path = run_dir(spark, "daily-buyers")
+    store_daily_buyers(_valid(spark, base), path)
+    return buyers_by_period(read_if_exists(spark, path, DAILY_BUYERS_SCHEMA))
+
+
 def usual_amounts(valid: DataFrame) -> DataFrame:
     """Per customer the median amount, the lower of the two middle values if there are two.
 
