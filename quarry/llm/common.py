@@ -15,8 +15,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import run_dir
-
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 1 << 21
 _HASH_WORDS = 1 << 17
@@ -113,13 +111,6 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         yield batch.slice(a, b - a)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate to the shared folder and read it back, so that lost executors cost no recomputation."""
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def word_count(text) -> F.Column:
     """Words of a text column as a long; null counts as no word."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")

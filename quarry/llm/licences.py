@@ -25,7 +25,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import documents, hash_sample, stored
+from quarry.llm.common import documents, hash_sample
+from quarry.session import stored
 
 #: The usual wording of licence notices, by family.
 TEMPLATES = {

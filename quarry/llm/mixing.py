@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import documents, stored, whole_row, word_count
+from quarry.llm.common import documents, whole_row, word_count
+from quarry.session import stored
 
 WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.boosting import BoostedTrees, calibrate, fit_boosted_trees
-from quarry.llm.common import documents, stored, whole_row
+from quarry.llm.common import documents, whole_row
+from quarry.session import stored
 
 PRECISION = 0.98
 CONTEXT_CHARS = 24

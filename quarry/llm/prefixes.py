@@ -28,7 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import stored, word_count
+from quarry.llm.common import word_count
+from quarry.session import stored
 
 #: Rows of the sketch; a digest is counted once in each.
 SKETCH_ROWS = 3

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from quarry.llm.common import Words, documents, slices, stored, whole_row, window_hashes
+from quarry.llm.common import Words, documents, slices, whole_row, window_hashes
+from quarry.session import stored
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20

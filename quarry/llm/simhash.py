@@ -22,8 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import documents, stored, whole_row
-from quarry.llm.components import connected_components
+from quarry.llm.common import documents, whole_row
+from quarry.operators.components import connected_components
+from quarry.session import stored
 
 SHINGLE_WORDS = 3
 RADIUS = 2

@@ -28,7 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import Words, documents, mix, slices, stored, window_hashes
+from quarry.llm.common import Words, documents, mix, slices, window_hashes
+from quarry.session import stored
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 8

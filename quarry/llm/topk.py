@@ -28,7 +28,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import hash_sample, stored
+from quarry.llm.common import hash_sample
+from quarry.session import stored
 
 TOP = 20
 SCALE = 64
