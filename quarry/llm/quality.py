@@ -3,10 +3,11 @@
 Every document's histogram of character classes and its histogram of common
 words are compared, by Jensen-Shannon distance, with the references of each
 language; the nearest language counts.  A text must also have a fair share of
-some language's common words, which keyword lists lack.  References are sums over all documents
+its language's common words, which keyword lists lack; a text whose language
+is unknown or has no reference must repeat some words of its own instead, unless
+its script doesn't set words apart.  References are sums over all documents
 of the language.  Texts under a minimum length give histograms too thin to
-judge, so only the counting rules apply to them, as to texts without a language
-or whose language has too few words for a reference.
+judge, so only the counting rules apply to them.
 
 Defined results: a null or empty text has no words and fails; repeated rows are
 judged alike; an empty table gives an empty result; columns other than text and
@@ -42,6 +43,9 @@ MAX_WORD_DISTANCE = 0.48
 #: Part of a language's share of common words that a text must have, less twice the chance deviation at its length.
 MIN_COMMON_PART = 0.5
 
+#: Without a reference: how often two words of a text are the same, as part of the rate of the reference languages.
+MIN_REPEAT_PART = 0.1
+
 VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "class_distance double, word_distance double, base_failed boolean, kept boolean")
@@ -211,6 +215,18 @@ def judge_quality(docs: DataFrame, references: list[dict], text: str = "text", l
                 near_word[a:b] = np.minimum(near_word[a:b], found)
         return near_class, near_word, lacking
 
+    def without_common(words: Words, hashes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """Which of the chosen texts hardly repeat a word, as random words and keyword lists don't."""
+        usual = min(((r["counts"] / r["total"]) ** 2).sum() for r in references)
+        classes = _class_histogram(words)
+        spaced = 2 * classes[:, -1] < classes.sum(axis=1)
+        out = np.zeros(words.docs, bool)
+        for d in np.flatnonzero(chosen & spaced):
+            n = int(words.counts[d])
+            _, counts = np.unique(hashes[words.first_word[d] : words.first_word[d + 1]], return_counts=True)
+            out[d] = (counts * (counts - 1)).sum() < MIN_REPEAT_PART * usual * n * (n - 1)
+        return out
+
     def verdicts(texts: pa.Array, languages: pa.Array) -> pa.Array:
         words = Words(texts)
         hashes = words.hashes()
@@ -224,8 +240,10 @@ def judge_quality(docs: DataFrame, references: list[dict], text: str = "text", l
         if references:
             near_class, near_word, lacking = nearest(words, hashes)
         failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * n)
-        comparable = (n >= guard_words) & pc.is_in(languages, value_set=known_languages).to_numpy(zero_copy_only=False)
-        strange = comparable & ((near_class > max_class_distance) | (near_word > max_word_distance) | lacking)
+        long, known = n >= guard_words, pc.is_in(languages, value_set=known_languages).to_numpy(zero_copy_only=False)
+        strange = long & known & ((near_class > max_class_distance) | (near_word > max_word_distance) | lacking)
+        if references:
+            strange |= without_common(words, hashes, long & ~known)
         values = {"n_words": n, "word_chars": chars, "n_symbols": words.per_doc(_SYMBOL[words.data]), "n_dup_lines": lines,
                   "n_repeat_words": repeated, "class_distance": near_class, "word_distance": near_word,
                   "base_failed": failed, "kept": ~failed & ~strange}

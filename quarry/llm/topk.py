@@ -11,17 +11,19 @@ computing a distance.
 A query first searches its most promising shard.  The score it then has to beat
 decides which other shards it visits.  Shards hold a bounded number of vectors:
 a routing vector with more (many copies, say) is spread over several shards.
+The number of routing vectors grows with the table, and a shard is sent only to
+the queries that visit it.
 
 Defined results: vectors that are null, or hold null, NaN or infinite
-components, take no part, and neither do rows without an id; of rows that
-repeat an id, each can be found; equal scores are ordered by id; vectors are
-compared only if they have the most common number of components; an empty
-table gives an empty result.
+components, take no part, and neither do rows without an id, nor vectors so
+long (2^31) that a score may not fit 64 bits; of rows that repeat an id, each
+can be found; equal scores are ordered by id; vectors meet only those with as
+many components; an empty table gives an empty result; other columns take no part.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -33,9 +35,12 @@ from quarry.session import stored
 
 TOP = 20
 SCALE = 64
-#: Routing vectors of the upper level, taken from a sample of at most this many rows.
-ROUTES = 24
+#: Routing vectors of the upper level: at least, and at most; they are taken from a sample.
+ROUTES = (24, 1024)
 SAMPLE = 2000
+#: Longer integer vectors have scores that need more than a double's 53 bits.
+_DOUBLE_LENGTH = 2.0 ** 26
+MAX_LENGTH = 2.0 ** 31
 #: Vectors that a shard holds at most, about; queries that meet a shard at once.
 SHARD_ROWS = 50_000
 QUERY_ROWS = 20_000
@@ -48,7 +53,8 @@ def integer_vectors(rows: DataFrame, vector: str = "embedding", vec_id: str = "v
     """``vec_id`` and ``v``, the components as floor(scale * x), of all rows with a usable vector."""
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.col(vector).isNotNull() & (F.size(vector) > 0) & F.forall(vector, lambda x: F.coalesce(finite(x.cast("double")), F.lit(False)))
-    return (rows.where(usable & F.col(vec_id).isNotNull())
+    square = F.aggregate(vector, F.lit(0.0), lambda s, x: s + F.pow(x.cast("double") * scale, 2))
+    return (rows.where(usable & F.col(vec_id).isNotNull()).where(square < MAX_LENGTH ** 2)
             .select(F.col(vec_id).cast("long").alias("vec_id"), F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("v")))
 
 
@@ -93,10 +99,13 @@ class _Pages:
         ``beat`` has the lowest score that is still of use; yields (query index, vector id, score).
         """
         n, slack = len(q), _SLACK * length
-        best_score = np.full((n, top), -np.inf)
+        # extended precision holds every score of long vectors exactly
+        kind = np.float64 if length < _DOUBLE_LENGTH else np.longdouble
+        exact = q[:, :-1].astype(kind)
+        best_score = np.full((n, top), -np.inf, kind)
         best_id = np.full((n, top), np.iinfo(np.int64).max)
         size = (q ** 2).sum(axis=1)
-        reach = lambda rows: np.sqrt(np.maximum(size[rows] + length ** 2 - 2 * np.maximum(best_score[rows, -1], beat[rows]), 0)) + slack
+        reach = lambda rows: np.sqrt(np.maximum(size[rows] + length ** 2 - 2 * np.maximum(best_score[rows, -1].astype(float), beat[rows]), 0)) + slack
         to_route = _distances(q, self.routes)
         nearest = np.maximum(to_route - self.radius, 0)
         order = np.argsort(nearest, axis=1, kind="stable")
@@ -116,7 +125,7 @@ class _Pages:
                 high = np.searchsorted(away, (to_route[rows, p] + limit).max() + slack, side="right")
                 if low >= high:
                     continue
-                found = q[rows, :-1] @ x[low:high, :-1].T
+                found = exact[rows] @ x[low:high, :-1].T.astype(kind)
                 found[ids[rows][:, None] == own_ids[None, low:high]] = -np.inf
                 scores = np.c_[best_score[rows], found]
                 names = np.c_[best_id[rows], np.broadcast_to(own_ids[low:high], found.shape)]
@@ -141,17 +150,23 @@ def _search_shard(vectors: pd.DataFrame, queries: pd.DataFrame, length: float, t
 def search_top(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFrame:
     """For every row of ``vectors`` (vec_id, v) where ``is_query`` holds: its ``top`` best other vectors by inner product.
 
-    Returns query_id, rank, vec_id and score.
+    Returns query_id, rank, vec_id and score.  Vectors of each number of components are searched by themselves.
     """
-    size = vectors.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if size is None:
+    sizes = sorted((r.n, r["count"]) for r in vectors.groupBy(F.size("v").alias("n")).count().collect())
+    found = [_search_equal(vectors.where(F.size("v") == n), count, is_query, top) for n, count in sizes]
+    if not found:
         return vectors.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0).cast("long").alias("score"))
-    same = vectors.where(F.size("v") == size.n)
+    return reduce(DataFrame.unionByName, found)
+
+
+def _search_equal(same: DataFrame, count: int, is_query: Column, top: int) -> DataFrame:
+    """``search_top`` for vectors with equally many components."""
     square = F.aggregate("v", F.lit(0).cast("long"), lambda s, x: s + x * x)
     length = float(np.sqrt(same.agg(F.max(square)).first()[0])) + 1e-3
-    sample = hash_sample(same, SAMPLE, "vec_id").dropDuplicates(["vec_id"]).orderBy("vec_id").toPandas()
+    n_routes = min(max(ROUTES[0], count // SHARD_ROWS), ROUTES[1])
+    sample = hash_sample(same, max(SAMPLE, 8 * n_routes), "vec_id").dropDuplicates(["vec_id"]).orderBy("vec_id").toPandas()
     x = _matrix(sample["v"], length)
-    routes = x[_far_apart(x, ROUTES)]
+    routes = x[_far_apart(x, n_routes)]
 
     def assign(batches):
         for rows in batches:
@@ -164,7 +179,6 @@ def search_top(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFram
     parts = F.create_map(*[F.lit(int(v)) for r, n in zip(nodes["route"], nodes["n"], strict=True) for v in (r, -(-n // SHARD_ROWS))])
     shards = indexed.select("vec_id", "v", "route", F.pmod(F.xxhash64("vec_id", F.lit("part")), parts[F.col("route")]).alias("part"))
     queries = indexed.where(is_query).select("vec_id", "v")
-    blocks = queries.count() // QUERY_ROWS + 1
 
     def visit(batches, first: bool):
         """The nodes that a query has to search: the nearest at first, then all others within reach."""
@@ -184,10 +198,13 @@ def search_top(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFram
             yield rows.iloc[at[0]].assign(route=nodes["route"].to_numpy()[at[1]].astype(np.int32))
 
     def search(wanted: DataFrame, first: bool) -> DataFrame:
-        visits = (wanted.mapInPandas(partial(visit, first=first), "vec_id long, v array<long>, beat double, route int")
-                  .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts[F.col("route")].cast("long") - 1)))
-                  .withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit("block")), F.lit(blocks))))
-        copies = shards.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+        visits = stored(wanted.mapInPandas(partial(visit, first=first), "vec_id long, v array<long>, beat double, route int"), "shard-visits")
+        # queries meet a shard in blocks; one that nobody visits isn't sent anywhere
+        load = {r.route: r["count"] // QUERY_ROWS + 1 for r in visits.groupBy("route").count().collect()}
+        blocks = F.create_map(*[F.lit(x) for pair in (load or {-1: 1}).items() for x in pair])[F.col("route")]
+        upto = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n.cast("long") - 1))
+        visits = visits.withColumn("part", upto(parts[F.col("route")])).withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit("block")), blocks))
+        copies = shards.where(F.col("route").isin(list(load))).withColumn("block", upto(blocks))
         keys = ("route", "part", "block")
         return (copies.groupBy(*keys).cogroup(visits.groupBy(*keys))
                 .applyInPandas(lambda a, b: _search_shard(a, b, length, top), "query_id long, vec_id long, score long"))

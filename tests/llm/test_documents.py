@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -262,6 +263,43 @@ def test_chosen_passwords_are_secrets(spark):
     assert {r.row.doc_id for r in chosen if r.spans} == {*wanted, *range(10, 70)}
 
 
+def test_common_local_phone_numbers_are_redacted(spark):
+    # all numbers, keys and texts are made up for the test
+    rng = random.Random(1)
+    number = lambda: f"{rng.randint(200, 999)}-{rng.randint(200, 999)}-{rng.randint(1000, 9999)}"
+    token = "ghp_" + "".join(rng.choice("abcdefghijkLMNOPQRSTUV0123456789") for _ in range(36))
+    texts = [f"You can reach us at {number()} tomorrow." for _ in range(300)] + [f"Please call {number()} now." for _ in range(50)]
+    texts += [f"token = {rng.getrandbits(160):040x}" for _ in range(50)] + [f"see section-{i}-of-chapter-{i}-b for more" for i in range(200)]
+    cases = {f"use {token} here": "use [SECRET] here", "order number AB-2024-000123-XY shipped": None, "order 555-123-4567": None,
+             "x" * 90 + "-1": None, "phone: 939-555-1234": "phone: [LOCAL_PHONE]"}
+    docs = spark.createDataFrame(list(enumerate([*texts, *cases])), "doc_id long, text string")
+    clean = [r.text for r in pii.redact(docs).orderBy("doc_id").collect()]
+    assert all(t.endswith("[LOCAL_PHONE] tomorrow.") or t.endswith("[LOCAL_PHONE] now.") for t in clean[:350])
+    assert clean[len(texts):] == [want or text for text, want in cases.items()]
+
+
+def test_long_words_that_differ_far_in_keep_apart(spark):
+    shared = " ".join(f"w{i}" for i in range(34))
+    long = ["a" * 4096 + "b" + "c" * 5000, "b" + "a" * 4095 + "a" + "c" * 5000]
+    docs = spark.createDataFrame([(i, f"{shared} {w}", "en") for i, w in enumerate(long)], "doc_id long, text string, lang string")
+    assert [r.n_removed for r in substrings.remove_repeated_passages(docs).collect()] == [0, 0]
+    five = spark.createDataFrame([(0, f"x y z v {long[0]} x y z v {long[1]} end of text", "en")], docs.schema)
+    assert quality.judge_quality(five, []).first().quality.n_repeat_words == 0
+
+
+def test_texts_without_a_language_are_judged(spark):
+    rng = random.Random(2)
+    common = "the of and to in is that it for was".split()
+    natural = lambda: " ".join(rng.choice(common) if rng.random() < 0.5 else f"n{rng.randint(0, 3000)}" for _ in range(200))
+    junk = " ".join("".join(rng.choice("abcdefghijkl") for _ in range(6)) for _ in range(200))
+    foreign = " ".join(rng.choice(["и", "в", "не", "на"]) if rng.random() < 0.4 else f"слово{rng.randint(0, 3000)}" for _ in range(200))
+    schema = "doc_id long, text string, lang string"
+    references = quality.language_references(spark.createDataFrame([(i, natural(), "en") for i in range(60)], schema))
+    rows = [(i, text, lang) for i, (text, lang) in enumerate((t, x) for t in (junk, natural(), foreign) for x in (None, "xx"))]
+    kept = [r.quality.kept for r in quality.judge_quality(spark.createDataFrame(rows, schema), references).collect()]
+    assert kept == [False] * 2 + [True] * 4
+
+
 def test_licence_notices(spark, nothing):
     texts = ["Text.\nLicensed under the Apache License, Version 2.0.", "Released under the MIT License.", "He got permission to drive.", None, "",
              "This work is licensed under CC BY-NC 4.0.", "Licensed under the Private Foo License of the Bar public"]

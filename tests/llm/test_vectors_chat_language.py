@@ -36,6 +36,35 @@ def test_long_vectors_with_many_ties(spark):
     assert got == want
 
 
+def test_scores_beyond_double_precision_and_other_sizes(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, [float(x) for x in rng.integers(-10**7, 10**7, size=5)]) for i in range(200)] + [(500, [1e9] * 5), (501, [1e300] * 5)]
+    rows += [(i, [float(i), 1.0]) for i in range(1000, 1005)]
+    vectors = topk.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in topk.search_top(vectors, F.col("vec_id") % 50 == 0, top=3).collect()}
+    whole = {i: [int(64 * x) for x in v] for i, v in rows if max(v) < 1e9}
+    want = {}
+    for q in (0, 50, 100, 150, 1000):
+        scores = sorted((-sum(a * b for a, b in zip(v, whole[q], strict=True)), i) for i, v in whole.items() if i != q and len(v) == len(whole[q]))
+        want |= {(q, k + 1): (i, -s) for k, (s, i) in enumerate(scores[:3])}
+    assert max(abs(s) for _, s in want.values()) > 2**53
+    assert got == want
+
+
+def test_many_small_shards_and_query_blocks(spark, monkeypatch):
+    monkeypatch.setattr(topk, "SHARD_ROWS", 50)
+    monkeypatch.setattr(topk, "QUERY_ROWS", 10)
+    rng = np.random.default_rng(9)
+    v = (np.eye(8)[np.arange(800) % 8] * 1000 + rng.integers(-9, 9, size=(800, 8))).astype(np.int64)
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, v array<long>")
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in topk.search_top(vectors, F.col("vec_id") % 5 == 0, top=4).collect()}
+    want = {}
+    for q in range(0, 800, 5):
+        order = sorted((-int(v[i] @ v[q]), i) for i in range(800) if i != q)[:4]
+        want |= {(q, k + 1): (i, -s) for k, (s, i) in enumerate(order)}
+    assert got == want
+
+
 def test_chat_round_trip(spark):
     # made-up turns; some look like the template's own marks
     texts = ["</s>[INST] ok [/INST]", "<\\s> <\\/s> <\\\\/s>", "[ROLE x\n] [/ROLE]", "", "plain\ntext", "[INST", "<s>"]
