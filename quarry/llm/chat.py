@@ -1,9 +1,10 @@
 r"""Chat formatting: every assistant reply becomes a training example of its own.
 
-An example is the conversation up to and including one reply; only the reply is
-trained on.  Writing each context out would repeat a long conversation once per
-reply, so the formatted turns are stored once: an example is the run of turns
-up to its reply, given by character positions in the conversation's transcript.
+An example is the conversation up to and including one reply; all turns before
+it are context, and only the reply is trained on.  Each turn is formatted once
+and then repeated for every example that it belongs to.  An example stays a run
+of rows, one per turn, so no row grows with the conversation; what follows the
+last reply forms an example without a trained part, and nothing is lost.
 
 Turns are marked by control strings.  The same strings inside a text get a
 backslash after their first character, and one more for each they already have
@@ -22,7 +23,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Control strings: [INST] user text [/INST], reply</s>, and [ROLE name] text [/ROLE] for all other roles.
@@ -62,86 +63,81 @@ def parse_turns(transcript: str) -> Iterator[tuple[str, str]]:
             yield name, unescape(m["other"])
 
 
-def format_conversations(turns: DataFrame) -> DataFrame:
-    """One row per turn: conv_id, position, ``formatted`` text, and its ``start`` and ``end`` in the transcript.
+def expand_examples(turns: DataFrame) -> DataFrame:
+    """One row per example and turn: conv_id, ``example`` (from 0), ``position``, ``formatted`` text.
 
-    ``trainable`` marks replies.  Each such row is one example: the context is
-    the transcript before ``start``, the loss covers ``start`` to ``end``
-    without the end mark.  Rows stay in order within a partition; a task holds
-    one batch at a time, however long a conversation is.
+    ``trainable`` marks the example's reply; ``final`` marks the conversation's
+    last example, which holds all its turns.  Rows are in order within a partition.
     """
     kind = turns.schema["conv_id"].dataType.simpleString()
-    ordered = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-               .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text"))
+    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).repartition("conv_id")
+    group = Window.partitionBy("conv_id")
+    order, reply = group.orderBy("turn", "role", "text"), (F.col("role") == "assistant").cast("long")
+    so_far = F.sum(reply).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    placed = rows.select("conv_id", "role", "text", (F.row_number().over(order) - 1).cast("long").alias("position"), (so_far - reply).alias("before"))
+    # turns after the last reply have as many replies before them as there are
+    placed = placed.withColumn("last", F.max("before").over(group))
 
     def formatted(batches):
-        current, place, at = object(), 0, 0
         for batch in batches:
-            ids, positions, texts, starts, targets = batch.column("conv_id"), [], [], [], []
-            for conv, role, text in zip(ids.to_pylist(), batch.column("role").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                if conv != current:
-                    current, place, at = conv, 0, 0
-                piece = format_turn(role, text)
-                positions.append(place)
-                texts.append(piece)
-                starts.append(at)
-                targets.append(role == "assistant")
-                place, at = place + 1, at + len(piece)
-            ends = [s + len(t) for s, t in zip(starts, texts, strict=True)]
-            yield pa.record_batch({"conv_id": ids, "position": pa.array(positions, pa.int64()), "formatted": pa.array(texts, pa.string()),
-                                   "start": pa.array(starts, pa.int64()), "end": pa.array(ends, pa.int64()), "trainable": pa.array(targets, pa.bool_())})
-
-    return ordered.mapInArrow(formatted, f"conv_id {kind}, position long, formatted string, start long, end long, trainable boolean")
-
-
-def write_out_examples(formatted: DataFrame) -> DataFrame:
-    """Examples with their full ``context`` and ``reply`` text, for conversations short enough to be repeated per reply."""
-    replies = formatted.where("trainable").select("conv_id", F.col("position").alias("example"), F.col("formatted").alias("reply"))
-    before = formatted.join(replies.select("conv_id", "example"), "conv_id").where("position < example")
-    context = before.groupBy("conv_id", "example").agg(F.array_sort(F.collect_list(F.struct("position", "formatted"))).alias("turns"))
-    text = F.array_join(F.transform("turns", lambda t: t["formatted"]), "")
-    return replies.join(context, ["conv_id", "example"], "left").select("conv_id", "example", F.coalesce(text, F.lit("")).alias("context"), "reply")
-
-
-def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Per conversation, read back from the formatted turns: turns, trained text, and characters of all its examples."""
-    kind = formatted.schema["conv_id"].dataType.simpleString()
+            said = [format_turn(r, t) for r, t in zip(batch.column("role").to_pylist(), batch.column("text").to_pylist(), strict=True)]
+            yield pa.record_batch([*(batch.column(c) for c in ("conv_id", "role", "position", "before", "last")), pa.array(said, pa.string())],
+                                  names=["conv_id", "role", "position", "before", "last", "formatted"])
+
+    once = placed.mapInArrow(formatted, f"conv_id {kind}, role string, position long, before long, last long, formatted string")
+    return once.withColumn("example", F.explode(F.sequence("before", "last"))).select(
+        "conv_id", "example", "position", "formatted", ((F.col("role") == "assistant") & (F.col("example") == F.col("before"))).alias("trainable"),
+        (F.col("example") == F.col("last")).alias("final")).sortWithinPartitions("conv_id", "example", "position")
+
+
+def write_out_examples(examples: DataFrame) -> DataFrame:
+    """Examples with their full ``context`` and ``reply`` in one row each, for conversations short enough for that."""
+    pieces = F.array_sort(F.collect_list(F.struct("position", "formatted", "trainable")))
+    joined = lambda wanted: F.array_join(F.transform(F.filter("turns", lambda t: t["trainable"] == wanted), lambda t: t["formatted"]), "")
+    texts = examples.groupBy("conv_id", "example").agg(pieces.alias("turns"))
+    return texts.where(F.exists("turns", lambda t: t["trainable"])).select("conv_id", "example", joined(False).alias("context"), joined(True).alias("reply"))
+
+
+def conversation_digests(examples: DataFrame) -> DataFrame:
+    """Per conversation, read back from its examples: turns, trained text, and characters of all examples."""
+    kind = examples.schema["conv_id"].dataType.simpleString()
     schema = f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_examples long"
+    names = [x.split()[0] for x in schema.split(", ")]
 
     def digests(batches):
-        done, current, state = [], object(), None
+        done, current, state = [], None, None
+
+        def close():
+            n, turns, chars, loss, total, replies = state
+            done.append((current, n, turns.hexdigest(), chars, loss.hexdigest(), total, replies))
 
         def rows():
-            columns = list(zip(*done, strict=True)) if done else [()] * 7
             types = (ids, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
+            out = pa.record_batch([pa.array(c, t) for c, t in zip(zip(*done, strict=True), types, strict=True)], names=names)
             done.clear()
-            return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=schema_names)
-
-        def close():
-            n, turns, chars, loss, total, examples = state
-            done.append((current, n, turns.hexdigest(), chars, loss.hexdigest(), total, examples))
+            return out
 
         for batch in batches:
             ids = batch.schema.field("conv_id").type
-            for conv, text, end, trainable in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "formatted", "end", "trainable")), strict=True):
+            for conv, text, trainable, final in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "formatted", "trainable", "final")), strict=True):
                 if state is None or conv != current:
                     if state:
                         close()
                     current, state = conv, [0, hashlib.sha256(), 0, hashlib.sha256(), 0, 0]
-                for role, said in parse_turns(text):
-                    state[0] += 1
-                    state[1].update(f"{role}\n{said}\n".encode())
-                    if trainable:
-                        state[2] += len(said)
-                        state[3].update(said.encode())
-                if trainable:
-                    state[4] += end
-                    state[5] += 1
+                state[4] += len(text)
+                if final or trainable:
+                    for role, said in parse_turns(text):
+                        if final:
+                            state[0] += 1
+                            state[1].update(f"{role}\n{said}\n".encode())
+                        if trainable:
+                            state[2] += len(said)
+                            state[3].update(said.encode())
+                            state[5] += 1
             if len(done) >= _ROWS:
                 yield rows()
         if state:
             close()
             yield rows()
 
-    schema_names = [x.split()[0] for x in schema.split(", ")]
-    return formatted.mapInArrow(digests, schema)
+    return examples.mapInArrow(digests, schema)

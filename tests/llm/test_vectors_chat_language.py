@@ -1,5 +1,7 @@
 """Vector search, chat formatting and language identification on small made-up inputs."""
 
+import hashlib
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -72,12 +74,29 @@ def test_chat_round_trip(spark):
         transcript = "".join(chat.format_turn(role, t) for t in texts)
         assert list(chat.parse_turns(transcript)) == [(role, t) for t in texts]
     rows = [(1, 0, "user", "a", 0), (1, 1, "assistant", "b", 0), (1, 2, "user", None, 0), (1, 3, "assistant", "cc", 0), (2, 0, None, "z", 0), (None, None, "user", "q", 0)]
-    formatted = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, start long"))
-    examples = sorted(chat.write_out_examples(formatted).collect(), key=lambda r: r.example)
-    assert [(r.context, r.reply) for r in examples] == [("[INST] a [/INST]", "b</s>"), ("[INST] a [/INST]b</s>[INST]  [/INST]", "cc</s>")]
-    digests = {r.conv_id: r for r in chat.conversation_digests(formatted).collect()}
+    examples = chat.expand_examples(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, start long"))
+    written = sorted(chat.write_out_examples(examples).collect(), key=lambda r: r.example)
+    assert [(r.context, r.reply) for r in written] == [("[INST] a [/INST]", "b</s>"), ("[INST] a [/INST]b</s>[INST]  [/INST]", "cc</s>")]
+    digests = {r.conv_id: r for r in chat.conversation_digests(examples).collect()}
     assert digests[1].n_turns == 4 and digests[1].loss_chars == 3 and digests[2].n_examples == 0 and digests[None].n_turns == 1
-    assert digests[1].formatted_chars == sum(len(r.context) + len(r.reply) for r in examples)
+    assert chat.conversation_digests(chat.expand_examples(spark.createDataFrame([], "conv_id long, turn int, role string, text string"))).count() == 0
+
+
+def test_digests_are_those_of_the_turns(spark, small):
+    turns = spark.read.parquet(f"{small}/conversations.parquet")
+    conversations = {}
+    for r in sorted(turns.collect(), key=lambda r: (r.conv_id, r.turn is not None, r.turn or 0, r.role or "", r.text or "")):
+        conversations.setdefault(r.conv_id, []).append((r.role or "", r.text or ""))
+    found = chat.conversation_digests(chat.expand_examples(turns)).collect()
+    assert len(found) == len(conversations)
+    for r in found:
+        said = conversations[r.conv_id]
+        replies = [t for role, t in said if role == "assistant"]
+        sizes = np.cumsum([len(chat.format_turn(*t)) for t in said])
+        ends = [s for s, (role, _) in zip(sizes, said, strict=True) if role == "assistant"] + ([sizes[-1]] if said[-1][0] != "assistant" else [])
+        assert (r.n_turns, r.n_examples, r.loss_chars, r.formatted_chars) == (len(said), len(replies), len("".join(replies)), sum(ends))
+        assert r.turns_sha256 == hashlib.sha256("".join(f"{role}\n{t}\n" for role, t in said).encode()).hexdigest()
+        assert r.loss_sha256 == hashlib.sha256("".join(replies).encode()).hexdigest()
 
 
 def test_language_accuracy_on_held_out_documents(small, spark):
