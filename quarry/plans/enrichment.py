@@ -6,8 +6,8 @@ customer's names and segment, and publishes Parquet partitioned by category.
 
 Plan shape: each input is scanned once.  The cleaned customer dimension is
 computed once, kept, measured and - when under the broadcast bound - shipped
-to every task, so the transaction feed is never shuffled; the write needs no
-shuffle either (each task writes its own files per category).  Above the
+to every task, so the join doesn't shuffle the transaction feed; the write
+shuffles it once, by category, for few large files per directory.  Above the
 bound the join falls back to a sort-merge join, where adaptive execution
 splits the partitions of very active customers.
 """
