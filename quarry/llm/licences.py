@@ -1,99 +1,73 @@
 """Licence notices: a trained classifier of paragraphs, confirmed by comparison with templates.
 
-A logistic regression over word unigrams and bigrams gives each paragraph a
-probability per licence family and for "no licence".  It is trained on the
-usual wording of each family, whole and in parts, against a bounded sample of
-paragraphs from the corpus itself.  A paragraph counts for its best family if
-its words also cover enough of one of the family's templates; one that reads
-like a licence but that no template confirms is reported as ``unknown``.
-
-A paragraph may run over several lines: comment marks are removed, wrapped lines
-are put together again, and the usual further paragraphs of a notice (such as
-its disclaimer) belong to the one before.
-
-Scoring runs as DataFrame expressions: only n-grams of the vocabulary have a
-weight, so a paragraph without any of the words that speak for a licence is
-never split.
-
-Defined results: null and empty texts have no notice; repeated rows get the
-same result; an empty table gives an empty result; other columns take no part.
+Texts are first brought to one form without letter case, line breaks, comment
+marks and punctuation.  Standard headers and full licence texts are known by
+their opening and closing words, and each becomes one paragraph.  The other
+paragraphs are the sentences around licence words, at most ``CONTEXT`` words to
+each side.
+
+Logistic regressions over word unigrams and bigrams give each paragraph the odds
+of being a notice, and of each family, so that a choice of licences counts for
+every family it offers.  A family also needs one of its names or openings in the
+paragraph.  A notice that confirms no family is ``unknown`` if it names some licence,
+from odds on that hardly any sentence without a notice reaches.  Training takes a few thousand
+sentences made from the lists in ``licence_texts`` and nothing from the corpus,
+so a document's result doesn't depend on the others.
+
+Defined results: null and empty texts have no notice; texts of any length are
+read whole; repeated rows count once; tied odds go to the family that comes last
+in the alphabet; an empty table gives an empty result; other columns take no part.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import documents, hash_sample
+from quarry.llm.common import documents
+from quarry.llm.licence_texts import CHOICES, MENTIONS, NAMES, NOTICES, ORDINARY, OTHERS, RESERVED, TEXTS
 from quarry.session import stored
 
-#: The usual wording of licence notices, by family.
-TEMPLATES = {
-    "apache": ("licensed under the apache license version 2.0", "apache license version 2.0",
-               "you may not use this file except in compliance with the license"),
-    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted",
-            "released under the bsd license", "licensed under the bsd 3-clause license"),
-    "cc-by": ("this work is licensed under a creative commons attribution 4.0 international license", "licensed under cc by 4.0",
-              "licensed under cc by-sa 4.0"),
-    "cc-by-nc": ("this work is licensed under a creative commons attribution-noncommercial 4.0 international license",
-                 "licensed under cc by-nc 4.0", "licensed under cc by-nc-sa 4.0"),
-    "gpl": ("gnu general public license version 3", "this work is licensed under the gnu general public license version 3",
-            "you can redistribute it and or modify it under the terms of the gnu general public license",
-            "licensed under the gnu lesser general public license version 2.1"),
-    "mit": ("released under the mit license", "licensed under the mit license",
-            "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    "mpl": ("this source code form is subject to the terms of the mozilla public license v. 2.0",
-            "licensed under the mozilla public license version 2.0"),
-    "proprietary": ("all rights reserved", "all rights reserved no part of this publication may be reproduced",
-                    "this material may not be copied or distributed without prior written permission"),
-    "public-domain": ("this is free and unencumbered software released into the public domain", "dedicated to the public domain under cc0 1.0"),
-}
-#: Identifiers of the SPDX licence list, by family.
-SPDX = {
-    "apache": ("apache-2.0", "apache-1.1"),
-    "bsd": ("bsd-2-clause", "bsd-3-clause", "0bsd"),
-    "cc-by": ("cc-by-4.0", "cc-by-3.0", "cc-by-sa-4.0", "cc-by-sa-3.0"),
-    "cc-by-nc": ("cc-by-nc-4.0", "cc-by-nc-3.0", "cc-by-nc-sa-4.0", "cc-by-nc-sa-3.0"),
-    "gpl": tuple(f"{name}{end}" for name in ("gpl-2.0", "gpl-3.0", "lgpl-2.1", "lgpl-3.0", "agpl-3.0") for end in ("", "-only", "-or-later")),
-    "mit": ("mit", "mit-0"),
-    "mpl": ("mpl-2.0", "mpl-1.1"),
-    "public-domain": ("cc0-1.0", "unlicense"),
-}
-TEMPLATES = {f: (*texts, *(f"spdx-license-identifier {name}" for name in SPDX.get(f, ()))) for f, texts in TEMPLATES.items()}
-#: Legal words in ordinary sentences, which are no notices.
-ORDINARY = (
-    "he got permission to drive", "she asked for permission to leave the room", "you may not enter without permission", "smoking is not permitted in this building",
-    "the driver lost his license", "a license is required to drive this car", "the state may revoke the license of any person", "the software license costs 40 a year",
-    "the court ruled on the copyright of the work", "copyright law is subject to change", "the story is in the public domain", "they want to redistribute the land to the people",
+UNKNOWN, PROPRIETARY = "unknown", "proprietary"
+FAMILIES = (*NAMES, PROPRIETARY)
+#: Words of a sentence that are judged on each side of a licence word.
+CONTEXT = 14
+#: Rate at which training sentences without a notice may pass for an unknown licence.
+FALSE_RATE = 0.002
+#: Paragraphs between a title or introduction and the licence text that it belongs to.
+INTRODUCTION = 4
+
+#: Words without which nothing is a notice.
+_SIGNAL = (r"li[cz]en[scz]|\b[al]?gpl|\bcc[ -]?by\b|\bcc0|creative\s+commons|wtfpl|\b(?:mpl|epl|cddl|ofl|eupl)\b|rights\s+reserved|written\s+permission"
+           r"|may\s+be\s+reproduced|under\s+(?:the\s+)?(?:mit|bsd|isc|apache|zlib|boost)\b|full-text")
+#: Words that open a licence text without naming a licence.
+_OPENING = r"permission|redistribution\s+and|is\s+provided|unencumbered|what\s+the\s+fuck"
+#: Steps to the common form, in patterns that Java and Python read alike.
+_CANONICAL = (
+    (r"[\x00-\x20\"#$%&'()*,/:;<=>@\[\\\]^_`{|}~ ©‘’“”]+", " "),
+    (r"(?<= )[-+!.]+ ", ""),
+    (r" (v|ver|no|inc|ltd|corp|co)\. ", " $1 "),
+    (r"\bcreative commons\b", "cc"), (r"\bcc zero\b", "cc0"), (r"\bcc attribution\b", "cc by"), (r"\bcc-by\b", "cc by"),
+    (r"(?<=\bcc by)([a-z -]*?)[ -]non-?commercial\b", "$1-nc"), (r"(?<=\bcc by)([a-z -]*?)[ -]share-?alike\b", "$1-sa"),
+    (r"(?<=\bcc by)([a-z -]*?)[ -]no-?deriv(?:ative)?s?(?: works)?\b", "$1-nd"),
+    (r"(?<=\bcc by)((?:-nc)?)[ -](nc|sa|nd)\b", "$1-$2"), (r"(?<=\bcc by-nc)[ -](sa|nd)\b", "-$1"), (r"(?<=\bcc by)((?:-[a-z]+)*)-(?=[0-9])", "$1 "),
+    (r"\b(apache|[al]?gpl|mpl|epl|cddl|eupl|ofl|bsl|artistic|cc0|bsd)[ -]?v?([0-9][0-9.]*)(?:-or-later|-only|\+)?", "$1 $2"),
 )
-UNKNOWN = "unknown"
-#: Paragraphs of the corpus that stand for ordinary text in training: a bounded sample.
-BACKGROUND_PARAGRAPHS = 2000
-#: Share of a template's words that a paragraph must have.
-MIN_COVER = 0.7
-#: Rate at which ordinary paragraphs of the sample may pass for a licence.
-FALSE_RATE = 0.0005
-
-#: Words without which a paragraph is no licence notice: each template has one.
-_SIGNAL = r"(?i)licen[sc]|redistribut|permission|permitted|public[^a-z0-9]+domain|rights[^a-z0-9]+reserved|copyright"
-#: Comment marks at the ends of a line.
-_MARKS = r"^(?:/[/*]+|\*+/?|#+|;+|--+|%+|<!--|\"\"\")[\t\x20]*|(?:\*/|-->|\"\"\")$"
-#: A line that goes on in the next one: neither is longer than wrapped lines are, no sentence ends, and
-#: the line is as long as wrapped lines are or the next one starts in lower case.
-_WRAPPED = r"(?md)^([^\n]{40,120}(?<![.!?])|[^\n]{1,39}(?=\n[a-z(]))\n(?=[^\n]{1,120}$)"
-#: A paragraph before one that only continues a notice.
-_CONTINUED = (r"(?imd)^([^\n]{1,2000}+)\n++(?=(?:[0-9]{1,2}[.)]\x20?|[*-]\x20)?(?:"
-              r"this [a-z]+ is distributed in the hope that|you should have received a copy of the|you may obtain a copy of the license|https?://[^\x20\n]+$|"
-              r"unless required by applicable law|see the license for the specific language|the above copyright notice and this permission notice|"
-              r"th(?:e|is) software is provided|redistributions (?:of source code|in binary form) must|neither the name of))")
-_SPLIT = r"[^a-z0-9.\-]+"
-
-
-def _words(text: Column) -> Column:
-    """Lower-case words; marks at their ends don't count."""
-    words = F.transform(F.split(F.lower(text), _SPLIT), lambda w: F.regexp_replace(w, r"^[.\-]+|[.\-]+$", ""))
-    return F.filter(words, lambda w: w != "")
+_MARK = "full-text"
+#: A statement that names a licence, whichever it is: the template of the unknown family.
+_NAMED = (r"identifier [a-z0-9]|(?:under|of|to|by|with) (?:the |an? )?(?!(?:the|this|that|an?|its|their|any|each|all|both|either|these|those|above|following|same|said|terms)\b)"
+          r"(?:[^ ]+ ){1,7}?licen[cs]e\b|lizenz\b|licencia [^ ]")
+
+
+def canonical(text: Column) -> Column:
+    """A text in one line of lower-case words, without comment marks and most punctuation."""
+    out = F.concat(F.lit(" "), F.lower(text), F.lit(" "))
+    for pattern, replacement in _CANONICAL:
+        out = F.regexp_replace(out, pattern, replacement)
+    return out
 
 
 def _ngrams(words: Column) -> Column:
@@ -103,90 +77,99 @@ def _ngrams(words: Column) -> Column:
     return F.array_distinct(F.concat(words, pairs))
 
 
-def _template_ngrams(text: str) -> list[str]:
-    words = text.split()
-    return sorted({*words, *(" ".join(p) for p in zip(words, words[1:], strict=False))})
-
-
-def train_paragraph_classifier(paragraphs: DataFrame, sample: int = BACKGROUND_PARAGRAPHS, rounds: int = 300) -> tuple[dict[str, list[float]], list[float], float]:
-    """Weights per n-gram and family, biases, and the log-odds from which a paragraph is a licence.
-
-    ``paragraphs`` has a column text.  The sample is spread over all of them.
-    """
-    families = list(TEMPLATES)
-    vocabulary = sorted({g for texts in TEMPLATES.values() for t in texts for g in _template_ngrams(t)})
-    place = {g: i for i, g in enumerate(vocabulary)}
-    known = F.filter(_ngrams(_words(F.col("text"))), lambda g: g.isin(*vocabulary))
-    ordinary_text = hash_sample(paragraphs.where(~F.col("text").rlike(_SIGNAL)).select("text"), sample, "text").distinct()
-    background = ordinary_text.orderBy("text").select(known.alias("grams")).collect()
-    rows, labels = [r.grams for r in background], [len(families)] * len(background)
-    for k, texts in enumerate(TEMPLATES.values()):
-        for text in texts:
-            words = text.split()
-            # whole, and without its first or last words, as notices are often cut or reworded
-            for cut in (words, words[1:], words[:-1], words[2:], words[:-2]):
-                rows += [_template_ngrams(" ".join(cut))] * 4
-                labels += [k] * 4
-    for text in ORDINARY:
-        rows += [[g for g in _template_ngrams(text) if g in place]] * 4
-        labels += [len(families)] * 4
-    # a paragraph without any known word is no notice
-    x = np.zeros((len(rows) + 1, len(vocabulary)))
-    for i, grams in enumerate(rows):
-        x[i, [place[g] for g in grams]] = 1 / np.sqrt(max(len(grams), 1))
-    y = np.eye(len(families) + 1)[[*labels, len(families)]]
-    weights, bias = np.zeros((len(vocabulary), len(families) + 1)), np.zeros(len(families) + 1)
-    for _ in range(rounds):
-        z = x @ weights + bias
-        p = np.exp(z - z.max(axis=1, keepdims=True))
-        p /= p.sum(axis=1, keepdims=True)
-        weights -= 8.0 * (x.T @ (p - y) / len(x) + 1e-5 * weights)
-        bias -= 2.0 * (p - y).mean(axis=0)
-    z = x @ weights + bias
-    odds = z[:, :-1].max(axis=1) - z[:, -1]
-    ordinary = np.sort(odds[np.array([*labels, len(families)]) == len(families)])
-    threshold = max(0.0, float(ordinary[int((1 - FALSE_RATE) * (len(ordinary) - 1))]))
-    return {g: weights[i].round(6).tolist() for g, i in place.items()}, bias.round(6).tolist(), threshold
+def _plain(pattern: str) -> str:
+    """Words that an opening's pattern matches: optional parts left out, first choices taken."""
+    return re.sub(r"[?:]|\[[^\]]*\]\+?", " ", re.sub(r"\(\?:([^|()]*)[^()]*\)", r"\1", re.sub(r"\(\?:[^()]*\)\?", "", pattern)))
+
+
+def training_sentences() -> list[tuple[str, list[str], bool]]:
+    """Sentences with the families that they place something under, and whether they are notices."""
+    rows = [(text, [], False) for text in ORDINARY] * 4
+    rows += [(text, [PROPRIETARY], False) for text in RESERVED] * 8
+    rows += [(f"{_MARK} {_plain(opening)}", [family] if family in NAMES else [], True) for family, opening, _ in TEXTS] * 4
+    every = [(family, name) for family, names in NAMES.items() for name in names]
+    for k, (family, name) in enumerate(every):
+        rows += [(frame.format(name), [family], True) for frame in NOTICES]
+        other, second = every[(k * 7 + 11) % len(every)]
+        rows += [(frame.format(name, second), sorted({family, other}), True) for frame in CHOICES]
+        rows += [(frame.format(name, second), [], False) for frame in MENTIONS]
+    for name in OTHERS:
+        rows += [(frame.format(name), [], True) for frame in NOTICES] + [(frame.format(name, name), [], False) for frame in MENTIONS]
+    return rows
+
+
+def train_paragraph_classifier(spark: SparkSession, steps: int = 120) -> tuple[dict[str, list[float]], list[float], float]:
+    """Weights per n-gram (one per family, then one for "a notice"), biases, and the odds from which a notice without a family is unknown."""
+    sentences = spark.createDataFrame(training_sentences(), "text string, families array<string>, notice boolean")
+    rows = sentences.select(_ngrams(F.filter(F.split(canonical(F.col("text")), " "), lambda w: w != "")).alias("grams"), "families", "notice").collect()
+    place = {g: i for i, g in enumerate(sorted({g for r in rows for g in r.grams}))}
+    x, y = np.zeros((len(rows), len(place) + 1), np.float32), np.zeros((len(rows), len(FAMILIES) + 1), np.float32)
+    x[:, -1] = 1
+    for i, r in enumerate(rows):
+        x[i, [place[g] for g in r.grams]] = 1
+        y[i, [FAMILIES.index(f) for f in r.families]] = 1
+        y[i, -1] = r.notice
+    w = np.zeros((x.shape[1], y.shape[1]), np.float32)
+    mean, square = np.zeros_like(w), np.zeros_like(w)
+    for step in range(1, steps + 1):  # Adam on the whole set
+        slope = x.T @ (1 / (1 + np.exp(-(x @ w))) - y) / len(x) + 1e-5 * w
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+        w -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-7)
+    odds = np.sort((x @ w[:, -1])[y[:, -1] == 0])
+    threshold = max(0.0, float(odds[int((1 - FALSE_RATE) * (len(odds) - 1))]))
+    return {g: w[i].astype(float).round(4).tolist() for g, i in place.items()}, w[-1].astype(float).round(4).tolist(), threshold
 
 
 def _paragraphs(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """Paragraphs with a signal word, of the documents that have one."""
-    lines = F.transform(F.split(F.col(text), "\n"), lambda x: F.regexp_replace(F.btrim(x, F.lit(" \t\r")), _MARKS, ""))
-    whole = F.regexp_replace(F.regexp_replace(F.array_join(lines, "\n"), _WRAPPED, "$1 "), _CONTINUED, "$1 ")
-    found = F.filter(F.split(whole, "\n"), lambda x: x.rlike(_SIGNAL))
-    return (docs.where(F.col(text).rlike(_SIGNAL)).select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"), F.posexplode(found).alias("paragraph", "text")))
+    """Licence texts and the surroundings of licence words: doc_id, text_hash, sentence, part, notice, whole."""
+    # one pass over a text: each licence text shrinks to its opening words
+    shapes = "|".join(f"({opening})\\b.{{0,80000}}?(?:{closing})" for _, opening, closing in TEXTS)
+    openings = "".join(f"${k + 1}" for k in range(len(TEXTS)))
+    found = docs.where(F.col(text).rlike(f"(?i){_SIGNAL}|{_OPENING}")).select(
+        F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"), canonical(F.col(text)).alias("line")).distinct()
+    line = F.regexp_replace("line", rf"\b(?:{shapes})", f". {_MARK} {openings} . ")
+    # reserved rights often stand between other lines without a full stop
+    line = F.regexp_replace(line, r"\b(all rights reserved)\b", ". $1 . ")
+    sentences = F.transform(F.split(line, r"(?: ?[.!?]+ )+"), lambda s, i: F.struct(i.alias("sentence"), s.alias("text")))
+    around = rf"(?:[^ ]+ ){{0,{CONTEXT}}}[^ ]*(?:{_SIGNAL})[^ ]*(?: [^ ]+){{0,{CONTEXT}}}"
+    judged = found.select("doc_id", "text_hash", F.explode(F.filter(sentences, lambda s: s["text"].rlike(_SIGNAL))).alias("s"))
+    whole = F.col("s.text").contains(_MARK)
+    return judged.select("doc_id", "text_hash", "s.sentence", whole.alias("whole"), F.posexplode(
+        F.when(whole, F.array("s.text")).otherwise(F.regexp_extract_all("s.text", F.lit(around), F.lit(0)))).alias("part", "notice"))
+
+
+def _confirmed(family: str) -> Column:
+    """Whether a paragraph has one of the family's names, or an opening of its texts."""
+    names = RESERVED if family == PROPRIETARY else NAMES[family]
+    shapes = [re.escape(n).replace(r"\ ", " ").replace(r"\-", "-") for n in names] + [opening for f, opening, _ in TEXTS if f == family]
+    return F.col("notice").rlike(rf"(?:^| )(?:{'|'.join(shapes)})(?: |$)")
 
 
 def scan_licences(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """One row per licence notice: doc_id, paragraph (number among those with a signal word), family, odds, notice."""
-    every = docs.select(F.explode(F.split(F.col(text), "\n")).alias("text")).where(F.length("text") > 20)
-    weights, bias, threshold = train_paragraph_classifier(every)
-    families = [*TEMPLATES, "none"]
+    """One row per licence notice and family: doc_id, sentence, part (places in the text), family, odds, notice."""
     spark = docs.sparkSession
-    model = spark.createDataFrame([(g, w) for g, w in weights.items()], "gram string, weights array<double>")
-    found = stored(_paragraphs(docs, text, doc_id).distinct().select("*", _words(F.col("text")).alias("words")), "licence-paragraphs")
-    key = ["doc_id", "text_hash", "paragraph"]
-    grams = found.select(*key, "text", "words", F.explode(_ngrams(F.col("words"))).alias("gram")).join(F.broadcast(model), "gram")
-    # the norm of a paragraph's vector counts its n-grams of the vocabulary
-    sums = [F.sum(F.col("weights")[k]).alias(f"s{k}") for k in range(len(families))]
-    scores = F.array(*[F.struct((F.col(f"s{k}") / F.sqrt("n") + bias[k]).alias("odds"), F.lit(f).alias("family")) for k, f in enumerate(families)])
-    scored = (grams.groupBy(*key).agg(F.count("*").alias("n"), F.first("text").alias("notice"), F.first("words").alias("words"), *sums)
-              .select(*key, "notice", "words", F.array_max(F.slice(scores, 1, len(families) - 1)).alias("best"), scores[len(families) - 1]["odds"].alias("none"))
-              .withColumn("odds", F.col("best.odds") - F.col("none")).where(F.col("odds") > threshold))
-
-    def cover(family):
-        """The largest share of a template's words, if a word that only this family uses is among them."""
-        others = {w for f, texts in TEMPLATES.items() if f != family for t in texts for w in t.split()}
-        shares = []
-        for t in TEMPLATES[family]:
-            words = sorted(set(t.split()))
-            common = lambda wanted: F.size(F.array_intersect(F.col("words"), F.array(*[F.lit(w) for w in wanted])))
-            shares.append(common(words) / len(words) * F.when(common([w for w in words if w not in others]) > 0, 1.0).otherwise(0.5))
-        return F.greatest(*shares)
-
-    covered = F.coalesce(*[F.when(F.col("best.family") == f, cover(f)) for f in TEMPLATES])
-    return scored.select(*key, F.when(covered >= MIN_COVER, F.col("best.family")).otherwise(UNKNOWN).alias("family"),
-                         "odds", covered.alias("template_cover"), "notice")
+    weights, bias, threshold = train_paragraph_classifier(spark)
+    model = spark.createDataFrame(list(weights.items()), "gram string, weights array<double>")
+    found = stored(_paragraphs(docs, text, doc_id), "licence-paragraphs")
+    key = ["doc_id", "text_hash", "sentence", "part"]
+    words = F.filter(F.split("notice", " "), lambda w: w != "")
+    grams = found.select(*key, "notice", "whole", F.explode(_ngrams(words)).alias("gram")).join(F.broadcast(model), "gram")
+    odds = [(F.sum(F.col("weights")[k]) + bias[k]).alias(f"odds{k}") for k in range(len(bias))]
+    scored = grams.groupBy(*key).agg(F.first("notice").alias("notice"), F.first("whole").alias("whole"), *odds)
+    notice_odds = F.col(f"odds{len(FAMILIES)}")
+    families = F.filter(F.array(*[F.when((F.col(f"odds{k}") > 0) & _confirmed(f) & (F.lit(f == PROPRIETARY) | (notice_odds > 0)), F.struct(F.col(f"odds{k}").alias("odds"), F.lit(f).alias("family")))
+                                  for k, f in enumerate(FAMILIES)]), lambda f: f.isNotNull())
+    unknown = F.when((notice_odds > threshold) & (F.col("whole") | F.col("notice").rlike(_NAMED)), F.array(F.struct(notice_odds.alias("odds"), F.lit(UNKNOWN).alias("family"))))
+    judged = (scored.select(*key, "notice", "whole", families.alias("families"), unknown.alias("unknown"))
+              .select(*key, "notice", "whole", F.when(F.size("families") > 0, F.col("families")).otherwise(F.col("unknown")).alias("families"))
+              .where("families IS NOT NULL"))
+    # a title, introduction or copyright line belongs to the licence text after it
+    order = Window.partitionBy("doc_id", "text_hash").orderBy("sentence", "part").rowsBetween(1, Window.unboundedFollowing)
+    following = F.first(F.when(F.col("whole"), F.struct("sentence", F.col("families.family").alias("families"))), ignorenulls=True).over(order)
+    rows = judged.withColumn("text_after", following).select("*", F.explode("families").alias("f"))
+    introduces = (F.coalesce(F.col("text_after.sentence") - F.col("sentence") <= INTRODUCTION, F.lit(False)) & ~F.col("whole")
+                  & (F.array_contains("text_after.families", F.col("f.family")) | F.col("f.family").isin(UNKNOWN, PROPRIETARY)))
+    return rows.where(~introduces).select(*key, "f.family", "f.odds", "notice")
 
 
 def licence_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -197,3 +180,9 @@ def licence_report(spark: SparkSession, tables: str) -> DataFrame:
         F.max_by("family", F.struct(F.col("family") != UNKNOWN, "odds", "family")).alias("licence"))
     return (docs.select("doc_id").join(notices, "doc_id", "left")
             .select("doc_id", F.coalesce("n_notices", F.lit(0)).cast("long").alias("n_notices"), "licence", "families"))
+
+
+def licence_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence families found in each document, with the number of notices; reserved rights are no licence."""
+    return (scan_licences(documents(spark, tables)).where(F.col("family") != PROPRIETARY)
+            .groupBy("doc_id", "family").agg(F.count("*").alias("notices")))

@@ -312,7 +312,7 @@ def test_licence_notices(spark, nothing):
 
 def test_short_licence_notices(spark):
     texts = {"All rights reserved.": "proprietary", "SPDX-License-Identifier: MIT": "mit", "// SPDX-License-Identifier: Apache-2.0": "apache",
-             "SPDX-License-Identifier: ISC": "unknown", "He got permission to drive.": None}
+             "SPDX-License-Identifier: ISC": "isc", "SPDX-License-Identifier: Foo-1.0": "unknown", "He got permission to drive.": None}
     docs = spark.createDataFrame(list(texts.items()), "text string, family string").withColumn("doc_id", F.col("text"))
     assert {r.doc_id: r.family for r in licences.scan_licences(docs).collect()} == {t: f for t, f in texts.items() if f}
 
