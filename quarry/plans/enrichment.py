@@ -138,12 +138,12 @@ def category_summary(enriched: DataFrame) -> DataFrame:
     )
 
 
-def monthly_category_revenue(enriched: DataFrame) -> DataFrame:
-    """Revenue and transaction count per category and calendar month (dated rows)."""
+def monthly_category_revenue(spend: DataFrame) -> DataFrame:
+    """Revenue and transaction count per category and calendar month (dated rows), from ``monthly_customer_spend``."""
     return (
-        enriched.where(F.col("year").isNotNull())
+        spend.where(F.col("year").isNotNull())
         .groupBy("category", "year", "month")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("revenue"))
+        .agg(F.sum("n").alias("n"), F.sum("revenue").alias("revenue"))
     )
 
 
@@ -179,32 +179,32 @@ def revenue_subtotals(spend: DataFrame) -> DataFrame:
     return totals.select(names[F.col("grouping").cast("int")].alias("level"), *columns, "transactions", "customers", "revenue")
 
 
-def top_customers(enriched: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` customers with the greatest spend per category (ties: smaller id).
+def top_customers(spend: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` customers with the greatest spend per category (ties: smaller id), from ``monthly_customer_spend``.
 
     Spend is first reduced to one row per (category, customer).  The filter on
     ``row_number`` lets Spark keep only the top ``k`` per category inside each
     task before the shuffle, so a large category never gathers in one task.
     """
-    spend = enriched.groupBy("category", "customer_id").agg(F.sum("amount").alias("total_amount"))
+    totals = spend.groupBy("category", "customer_id").agg(F.sum("revenue").alias("total_amount"))
     w = Window.partitionBy("category").orderBy(F.desc("total_amount"), F.asc("customer_id"))
     return (
-        spend.withColumn("position", F.row_number().over(w))
+        totals.withColumn("position", F.row_number().over(w))
         .where(F.col("position") <= k)
         .select("category", F.col("position").cast("int"), "customer_id", "total_amount")
     )
 
 
-def segment_revenue(enriched: DataFrame) -> DataFrame:
-    """Transactions and revenue per canonical customer segment.
+def segment_revenue(spend: DataFrame) -> DataFrame:
+    """Transactions and revenue per canonical customer segment, from ``monthly_customer_spend``.
 
     Dirty category spellings (case, blanks, placeholders) fold onto the known
     segments; transactions without a customer count as 'Unknown'.
     """
     return (
-        enriched.withColumn("segment", canonical_segment("category"))
+        spend.withColumn("segment", canonical_segment("category"))
         .groupBy("segment")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("revenue"))
+        .agg(F.sum("n").alias("n"), F.sum("revenue").alias("revenue"))
     )
 
 
@@ -267,6 +267,11 @@ def _inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base, "transaction_records"), read_table(spark, base, "customer_records")
 
 
+def _published_spend(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly spend per customer under the category that the published data set has: an empty one is null."""
+    return monthly_customer_spend(*_inputs(spark, base)).withColumn("category", F.expr("nullif(category, '')"))
+
+
 def clean_transactions_job(spark: SparkSession, base: str) -> DataFrame:
     return clean_transactions(read_table(spark, base, "transaction_records"))
 
@@ -280,7 +285,7 @@ def derive_transaction_columns_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_category_revenue_job(spark: SparkSession, base: str) -> DataFrame:
-    return monthly_category_revenue(enriched_rows(*_inputs(spark, base)))
+    return monthly_category_revenue(_published_spend(spark, base))
 
 
 def revenue_subtotals_job(spark: SparkSession, base: str) -> DataFrame:
@@ -289,11 +294,11 @@ def revenue_subtotals_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def canonical_category_revenue_job(spark: SparkSession, base: str) -> DataFrame:
-    return segment_revenue(enriched_rows(*_inputs(spark, base)))
+    return segment_revenue(_published_spend(spark, base))
 
 
 def top_customers_per_category_job(spark: SparkSession, base: str) -> DataFrame:
-    return top_customers(enriched_rows(*_inputs(spark, base)), 3)
+    return top_customers(_published_spend(spark, base), 3)
 
 
 def cleaning_audit_job(spark: SparkSession, base: str) -> DataFrame:
