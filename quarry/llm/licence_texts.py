@@ -88,10 +88,15 @@ NOTICES = (
     "it is free software released under {}", "text is available under the {}", "this file is covered by the {}", "you can redistribute it under the terms of the {}",
     "this program and the accompanying materials are made available under the terms of the {}", "this font software is licensed under the {}",
     "the contents are subject to the {}", "photo licensed {}", "you can use this code under {}", "the author waived all rights under {}",
+    "this project uses the {}", "this package uses the {} license", "the library is covered by the {}", "{} licensed", "this tool is {} licensed", "the source is {} licensed and free to use",
+    "code {}", "docs {}", "documentation {}", "photos {}", "images are {}", "data {}", "terms {}", "license osi approved {}", "copyright 2021 some body {}", "this file is under the {}",
+    "use of this source code is governed by a {}", "governed by the {} that can be found in the license file", "our code is open source under the {}", "the project adopts the {}",
+    "the text of this page is offered under the {}", "we release this data set under {}", "we publish our code under the {}", "this project has the {}", "this program is free software under the {}",
     "veröffentlicht unter der {} lizenz", "dieses werk steht unter der {}", "publié sous licence {}", "publicado bajo la licencia {}", "distribuido bajo licencia {}",
 )
 #: The same for a choice between two licences.
-CHOICES = ("dual licensed under {} and {}", "licensed under either of {} or {} at your option", "available under the {} or the {}", "spdx-license-identifier {} or {}")
+CHOICES = ("dual licensed under {} and {}", "licensed under either of {} or {} at your option", "available under the {} or the {}", "spdx-license-identifier {} or {}",
+           "dual {} {} license", "dual license {} and {}", "license {} or {}", "code {} docs {}", "choose between the {} and the {} for this library")
 #: Sentences that only mention a licence.
 MENTIONS = (
     "the {} is a popular open source license", "we compared the {} with other licenses", "what does the {} require", "the {} was written by lawyers", "many projects use the {}",
@@ -99,6 +104,10 @@ MENTIONS = (
     "they moved away from the {}", "a lawyer explained the {} to the students", "see the {} for more details", "in court the {} was upheld", "you should have received a copy of the {}",
     "the authors of the {} met last year", "the {} allows commercial use", "some people do not like the {}", "the {} differs from the {}", "she wrote a book on the {}",
     "the history of the {}", "companies often avoid the {}", "{}", "the {}", "under pressure the board discussed the {}", "he released a book about the {}",
+    "the code of the {} office was changed", "this project does not use the {}", "most projects use the {} today", "we discussed the {} and the {} at length", "docs about the {} are easy to find",
+    "the {} covers derived works", "which projects use the {}", "the uses of the {} are many", "this article compares the {} and the {}", "the code review mentioned the {}", "the {} is short",
+    "the {} protects users", "the {} was revised in 2013", "her data show that the {} is common", "photos of the {} authors", "the {} has a patent clause", "in 2007 a new version of the {} came out",
+    "what is the difference between the {} and the {}", "this project left the {} behind", "our lawyers read the {}", "the terms of the {} are long", "this book covers the {}",
 )
 #: Names of licences outside the families, to learn what an unknown licence looks like.
 OTHERS = (

@@ -50,7 +50,7 @@ _CANONICAL = (
     (r"[\x00-\x20\"#$%&'()*,/:;<=>@\[\\\]^_`{|}~ ©‘’“”]+", " "),
     (r"(?<= )[-+!.]+ ", ""),
     (r" (v|ver|no|inc|ltd|corp|co)\. ", " $1 "),
-    (r"\bcreative commons\b", "cc"), (r"\bcc zero\b", "cc0"), (r"\bcc attribution\b", "cc by"), (r"\bcc-by\b", "cc by"),
+    (r"-licen[cs]ed\b", " licensed"), (r"\bcreative commons\b", "cc"), (r"\bcc zero\b", "cc0"), (r"\bcc attribution\b", "cc by"), (r"\bcc-by\b", "cc by"),
     (r"(?<=\bcc by)([a-z -]*?)[ -]non-?commercial\b", "$1-nc"), (r"(?<=\bcc by)([a-z -]*?)[ -]share-?alike\b", "$1-sa"),
     (r"(?<=\bcc by)([a-z -]*?)[ -]no-?deriv(?:ative)?s?(?: works)?\b", "$1-nd"),
     (r"(?<=\bcc by)((?:-nc)?)[ -](nc|sa|nd)\b", "$1-$2"), (r"(?<=\bcc by-nc)[ -](sa|nd)\b", "-$1"), (r"(?<=\bcc by)((?:-[a-z]+)*)-(?=[0-9])", "$1 "),

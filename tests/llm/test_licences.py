@@ -79,6 +79,15 @@ CASES = [
     ("Released under the Eclipse Public License 2.0", {"epl": 1}),
     ("This font is licensed under the SIL Open Font License, Version 1.1.", {"ofl": 1}),
     ("Released under the Zebra Open License 1.3.", {"unknown": 1}),
+    ("Code: MIT License; docs: CC BY 4.0", {"mit": 1, "cc-by": 1}),
+    ("Dual MIT/BSD license", {"mit": 1, "bsd": 1}),
+    ("This project uses the MIT license.", {"mit": 1}),
+    ("This library is covered by the GPL.", {"gpl": 1}),
+    ("Both libraries are BSD-licensed.", {"bsd": 1}),
+    ("The maintainers license this work under the Apache License 2.0.", {"apache": 1}),
+    ("This project does not use the MIT license.", {}),
+    ("The firm was sued over the GPL.", {}),
+    ("She took artistic license with the story.", {}),
     ("The MIT License confuses beginners.", {}),
     ("The GNU General Public License was first published in 1989.", {}),
     ("Her thesis covers the Mozilla Public License in depth.", {}),
