@@ -179,6 +179,19 @@ def revenue_subtotals(spend: DataFrame) -> DataFrame:
     return totals.select(names[F.col("grouping").cast("int")].alias("level"), *columns, "transactions", "customers", "revenue")
 
 
+#: Columns of the revenue calendar.
+MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+
+
+def revenue_calendar(spend: DataFrame) -> DataFrame:
+    """Revenue per category and year with a column per calendar month (null: no transaction), from ``monthly_customer_spend``.
+
+    The months are declared, so no job has to look for them first.
+    """
+    months = spend.where(F.col("year").isNotNull()).groupBy("category", "year").pivot("month", list(range(1, 13))).agg(F.sum("revenue"))
+    return months.toDF("category", "year", *MONTHS)
+
+
 def top_customers(spend: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` customers with the greatest spend per category (ties: smaller id), from ``monthly_customer_spend``.
 
@@ -293,6 +306,11 @@ def revenue_subtotals_job(spark: SparkSession, base: str) -> DataFrame:
     return revenue_subtotals(monthly_customer_spend(*_inputs(spark, base)))
 
 
+def revenue_calendar_job(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue by customer category and year, month beside month."""
+    return revenue_calendar(_published_spend(spark, base))
+
+
 def canonical_category_revenue_job(spark: SparkSession, base: str) -> DataFrame:
     return segment_revenue(_published_spend(spark, base))
 
@@ -413,6 +431,22 @@ UNION ALL SELECT 'customer_filled', count(*) FILTER (WHERE first_name IS NULL OR
   FROM customer_records
 UNION ALL SELECT 'customer_duplicate_id', count(*) - count(DISTINCT customer_id) FROM customer_records"""
 
+# Enriched transactions with their customer's category.
+ENRICHED_CATEGORY_CTE = DERIVED_TRANSACTIONS_CTE + """,
+filled AS (
+  SELECT customer_id, min((coalesce(first_name, 'Unknown'), coalesce(last_name, 'Unknown'), coalesce(category, 'Unknown'))) AS c
+  FROM customer_records GROUP BY customer_id),
+enriched AS (SELECT derived.*, c[3] AS category FROM derived LEFT JOIN filled USING (customer_id))"""
+
+REVENUE_SUBTOTALS_SQL = "WITH " + ENRICHED_CATEGORY_CTE + """
+SELECT CASE GROUPING(category, year, month) WHEN 0 THEN 'category, year, month' WHEN 1 THEN 'category, year' WHEN 3 THEN 'category'
+       WHEN 4 THEN 'year, month' WHEN 5 THEN 'year' ELSE 'all' END AS level,
+       category, year, month, count(*)::BIGINT AS transactions, count(DISTINCT customer_id)::BIGINT AS customers, sum(amount) AS revenue
+FROM enriched GROUP BY GROUPING SETS ((category, year, month), (category, year), (category), (year, month), (year), ())"""
+
+REVENUE_CALENDAR_SQL = "WITH " + ENRICHED_CATEGORY_CTE + " SELECT nullif(category, '') AS category, year, " + ", ".join(
+    f"sum(amount) FILTER (WHERE month = {i}) AS {name}" for i, name in enumerate(MONTHS, 1)) + " FROM enriched WHERE year IS NOT NULL GROUP BY 1, 2"
+
 
 def main(argv: list[str] | None = None) -> int:
     """Run the enrichment job as an application: ``TX_CSV CUSTOMERS_CSV OUT``.
@@ -443,13 +477,3 @@ def main(argv: list[str] | None = None) -> int:
 
 if __name__ == "__main__":
     raise SystemExit(main())
-
-REVENUE_SUBTOTALS_SQL = "WITH " + DERIVED_TRANSACTIONS_CTE + """,
-filled AS (
-  SELECT customer_id, min((coalesce(first_name, 'Unknown'), coalesce(last_name, 'Unknown'), coalesce(category, 'Unknown'))) AS c
-  FROM customer_records GROUP BY customer_id),
-enriched AS (SELECT derived.*, c[3] AS category FROM derived LEFT JOIN filled USING (customer_id))
-SELECT CASE GROUPING(category, year, month) WHEN 0 THEN 'category, year, month' WHEN 1 THEN 'category, year' WHEN 3 THEN 'category'
-       WHEN 4 THEN 'year, month' WHEN 5 THEN 'year' ELSE 'all' END AS level,
-       category, year, month, count(*)::BIGINT AS transactions, count(DISTINCT customer_id)::BIGINT AS customers, sum(amount) AS revenue
-FROM enriched GROUP BY GROUPING SETS ((category, year, month), (category, year), (category), (year, month), (year), ())"""

@@ -110,6 +110,45 @@ def unusual_transactions(spark: SparkSession, base: str, factor: float = 10) ->
             .select(*valid.columns, "usual_amount"))
 
 
+@F.udtf(returnType="customer_id bigint, opened_on date, last_on date, transactions bigint, amount double")
+class GroupCases:
+    """Groups a customer's days, which come in order, into cases of at most a number of days.
+
+    Where a case begins depends on where the one before it began, so no window
+    expression can tell.  Only the open case is held.  Undated rows come first
+    and form a case of their own.
+    """
+
+    def __init__(self):
+        self.case = None
+
+    def eval(self, row, days: int):
+        day = row["day"]
+        opened_on = self.case and self.case[1]
+        if self.case and (day == opened_on or opened_on and (day - opened_on).days < days):
+            _, _, _, transactions, amount = self.case
+            self.case = (row["customer_id"], opened_on, day, transactions + row["transactions"], amount + row["amount"])
+            return
+        if self.case:
+            yield self.case
+        self.case = (row["customer_id"], day, day, row["transactions"], row["amount"])
+
+    def terminate(self):
+        if self.case:
+            yield self.case
+
+
+def review_cases(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
+    """Unusual transactions bundled for review: a case opens with a customer's first one and takes those of the next ``days`` days.
+
+    They are summed up per day first, so a customer never has more rows than
+    there are booking days.
+    """
+    daily = unusual_transactions(spark, base).groupBy("customer_id", F.col("transaction_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("amount"))
+    return GroupCases(daily.asTable().partitionBy("customer_id").orderBy("day"), F.lit(days))
+
+
 # ----------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 # ----------------------------------------------------------------------------
@@ -135,11 +174,26 @@ SELECT *, avg(revenue) OVER (PARTITION BY amount_category ORDER BY transaction_d
 FROM daily"""
 
 # Ten times the lower median.
-UNUSUAL_TRANSACTIONS_SQL = "WITH " + VALID_TRANSACTIONS_CTE + """,
+UNUSUAL_TRANSACTIONS_CTE = VALID_TRANSACTIONS_CTE + """,
 placed AS (
   SELECT customer_id, amount, row_number() OVER (PARTITION BY customer_id ORDER BY amount) AS place,
          count(*) OVER (PARTITION BY customer_id) AS n
   FROM valid),
-usual AS (SELECT customer_id, amount AS usual_amount FROM placed WHERE place = (n + 1) // 2)
-SELECT transaction_id, customer_id, amount, transaction_date, usual_amount
-FROM valid JOIN usual USING (customer_id) WHERE amount > 10 * usual_amount"""
+usual AS (SELECT customer_id, amount AS usual_amount FROM placed WHERE place = (n + 1) // 2),
+unusual AS (
+  SELECT transaction_id, customer_id, amount, transaction_date, usual_amount
+  FROM valid JOIN usual USING (customer_id) WHERE amount > 10 * usual_amount)"""
+UNUSUAL_TRANSACTIONS_SQL = "WITH " + UNUSUAL_TRANSACTIONS_CTE + " SELECT * FROM unusual"
+
+# Thirty days.
+REVIEW_CASES_SQL = "WITH RECURSIVE " + UNUSUAL_TRANSACTIONS_CTE + """,
+openings AS (
+  SELECT customer_id, min(transaction_date) AS opened_on FROM unusual WHERE transaction_date IS NOT NULL GROUP BY customer_id
+  UNION ALL
+  SELECT customer_id, min(transaction_date) FROM openings JOIN unusual USING (customer_id)
+  WHERE transaction_date >= opened_on + 30 GROUP BY customer_id),
+in_case AS (
+  SELECT unusual.*, (SELECT max(opened_on) FROM openings o WHERE o.customer_id = unusual.customer_id AND opened_on <= transaction_date) AS opened_on
+  FROM unusual)
+SELECT customer_id, opened_on, max(transaction_date) AS last_on, count(*)::BIGINT AS transactions, sum(amount) AS amount
+FROM in_case GROUP BY customer_id, opened_on"""
