@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -139,7 +140,7 @@ def category_summary(enriched: DataFrame) -> DataFrame:
 
 
 def monthly_category_revenue(spend: DataFrame) -> DataFrame:
-    """Revenue and transaction count per category and calendar month (dated rows), from ``monthly_customer_spend``."""
+    """Revenue and transaction count per category and calendar month (dated rows), from ``customer_spend``."""
     return (
         spend.where(F.col("year").isNotNull())
         .groupBy("category", "year", "month")
@@ -147,13 +148,13 @@ def monthly_category_revenue(spend: DataFrame) -> DataFrame:
     )
 
 
-def monthly_customer_spend(transactions: DataFrame, customers: DataFrame) -> DataFrame:
-    """Transactions and revenue per customer and month of the enriched rows, with the customer's category.
+def customer_spend(transactions: DataFrame, customers: DataFrame, period: Sequence[str] = ("year", "month")) -> DataFrame:
+    """Transactions and revenue per customer and ``period`` of the enriched rows, with the customer's category.
 
     The feed is summed up before it meets the customers, so only one row per
-    customer and month takes part in the join.
+    customer and period takes part in the join; without a period, one per customer.
     """
-    spend = derive_transaction_columns(clean_transactions(transactions)).groupBy("customer_id", "year", "month").agg(
+    spend = derive_transaction_columns(clean_transactions(transactions)).groupBy("customer_id", *period).agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("revenue"))
     category = clean_customers(customers).select("customer_id", "category")
     return join_lookup(spend, category, "customer_id", bound=customers, slack_per_row=FILL_SLACK_BYTES)
@@ -164,7 +165,7 @@ REVENUE_LEVELS = (("category", "year", "month"), ("category", "year"), ("categor
 
 
 def revenue_subtotals(spend: DataFrame) -> DataFrame:
-    """Transactions, customers and revenue on every level, from ``monthly_customer_spend``.
+    """Transactions, customers and revenue on every level, from ``customer_spend``.
 
     ``level`` names the columns that a row is grouped by, which tells a
     subtotal from a group whose category or month is null.
@@ -184,7 +185,7 @@ MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct",
 
 
 def revenue_calendar(spend: DataFrame) -> DataFrame:
-    """Revenue per category and year with a column per calendar month (null: no transaction), from ``monthly_customer_spend``.
+    """Revenue per category and year with a column per calendar month (null: no transaction), from ``customer_spend``.
 
     The months are declared, so no job has to look for them first.
     """
@@ -193,7 +194,7 @@ def revenue_calendar(spend: DataFrame) -> DataFrame:
 
 
 def top_customers(spend: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` customers with the greatest spend per category (ties: smaller id), from ``monthly_customer_spend``.
+    """The ``k`` customers with the greatest spend per category (ties: smaller id), from ``customer_spend``.
 
     Spend is first reduced to one row per (category, customer).  The filter on
     ``row_number`` lets Spark keep only the top ``k`` per category inside each
@@ -209,7 +210,7 @@ def top_customers(spend: DataFrame, k: int = 3) -> DataFrame:
 
 
 def segment_revenue(spend: DataFrame) -> DataFrame:
-    """Transactions and revenue per canonical customer segment, from ``monthly_customer_spend``.
+    """Transactions and revenue per canonical customer segment, from ``customer_spend``.
 
     Dirty category spellings (case, blanks, placeholders) fold onto the known
     segments; transactions without a customer count as 'Unknown'.
@@ -280,9 +281,9 @@ def _inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base, "transaction_records"), read_table(spark, base, "customer_records")
 
 
-def _published_spend(spark: SparkSession, base: str) -> DataFrame:
-    """Monthly spend per customer under the category that the published data set has: an empty one is null."""
-    return monthly_customer_spend(*_inputs(spark, base)).withColumn("category", F.expr("nullif(category, '')"))
+def _published_spend(spark: SparkSession, base: str, period: Sequence[str] = ("year", "month")) -> DataFrame:
+    """Spend per customer and period under the category that the published data set has: an empty one is null."""
+    return customer_spend(*_inputs(spark, base), period).withColumn("category", F.expr("nullif(category, '')"))
 
 
 def clean_transactions_job(spark: SparkSession, base: str) -> DataFrame:
@@ -303,7 +304,7 @@ def monthly_category_revenue_job(spark: SparkSession, base: str) -> DataFrame:
 
 def revenue_subtotals_job(spark: SparkSession, base: str) -> DataFrame:
     """Revenue by customer category, year and month, with all subtotals."""
-    return revenue_subtotals(monthly_customer_spend(*_inputs(spark, base)))
+    return revenue_subtotals(customer_spend(*_inputs(spark, base)))
 
 
 def revenue_calendar_job(spark: SparkSession, base: str) -> DataFrame:
@@ -312,11 +313,11 @@ def revenue_calendar_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def canonical_category_revenue_job(spark: SparkSession, base: str) -> DataFrame:
-    return segment_revenue(_published_spend(spark, base))
+    return segment_revenue(_published_spend(spark, base, ()))
 
 
 def top_customers_per_category_job(spark: SparkSession, base: str) -> DataFrame:
-    return top_customers(_published_spend(spark, base), 3)
+    return top_customers(_published_spend(spark, base, ()), 3)
 
 
 def cleaning_audit_job(spark: SparkSession, base: str) -> DataFrame:
