@@ -19,6 +19,15 @@ def repartition_by_key(df: DataFrame, keys: Sequence[str] | str, n: int | None =
     return df.repartition(n, *keys) if n else df.repartition(*keys)
 
 
+def spread_by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition into as many partitions as the session's shuffles have, none of them merged.
+
+    Adaptive execution merges partitions up to a size that counts packed bytes,
+    so a task that sorts or groups them may hold millions of rows at once.
+    """
+    return repartition_by_key(df, keys, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def cache_reused(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
     """Keep ``df`` after its first computation for several consumers.
 

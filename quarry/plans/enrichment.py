@@ -36,6 +36,7 @@ from quarry.operators.enrichment import (
     derive_transaction_columns,
 )
 from quarry.operators.joins import broadcast_if_small, join_anti, join_lookup
+from quarry.operators.partitioning import spread_by_key
 from quarry.session import catalog_dir, read_table, run_dir
 from quarry.sinks.files import save_table, write_partitioned
 from quarry.sinks.jdbc import write_jdbc_batched
@@ -169,11 +170,21 @@ def revenue_subtotals(spend: DataFrame) -> DataFrame:
 
     ``level`` names the columns that a row is grouped by, which tells a
     subtotal from a group whose category or month is null.
+
+    A customer has one category and one row per month, so it is counted in each
+    row on levels with a month, in its first row of a year on levels with a
+    year, and in its very first row on the others.  No level has to gather
+    distinct ids.
     """
     columns = REVENUE_LEVELS[0]
-    totals = spend.groupingSets([[F.col(c) for c in level] for level in REVENUE_LEVELS], *columns).agg(
+    in_year = F.row_number().over(Window.partitionBy("customer_id", "year").orderBy("month"))
+    in_all = F.row_number().over(Window.partitionBy("customer_id").orderBy("year", "month"))
+    marked = spread_by_key(spend, "customer_id").select("*", (in_year == 1).alias("opens_year"), (in_all == 1).alias("opens_all"))
+    customers = (F.when(F.grouping("month") == 0, F.count(F.lit(1)))
+                 .when(F.grouping("year") == 0, F.count_if("opens_year")).otherwise(F.count_if("opens_all")))
+    totals = marked.groupingSets([[F.col(c) for c in level] for level in REVENUE_LEVELS], *columns).agg(
         F.grouping_id(*columns).alias("grouping"), F.sum("n").alias("transactions"),
-        F.count_distinct("customer_id").alias("customers"), F.sum("revenue").alias("revenue"))
+        customers.alias("customers"), F.sum("revenue").alias("revenue"))
     # each column left out sets its bit, the first column's being the highest
     named = {sum(4 >> i for i, c in enumerate(columns) if c not in level): ", ".join(level) or "all" for level in REVENUE_LEVELS}
     names = F.create_map(*[F.lit(x) for pair in named.items() for x in pair])

@@ -44,3 +44,9 @@ def test_key_sample_is_repeatable_arithmetic(spark):
     got = {r.k for r in sample_rows(df, 0.1, 7, key="k").collect()}
     want = {k for k in range(20000) if ((k * 2654435761 + 7) % 2**32) < int(0.1 * 2**32)}
     assert got == want
+
+
+def test_subtotals_count_customers_without_gathering_their_ids(spark, small):
+    plan = plan_text(enrichment.revenue_subtotals_job(spark, small), "simple")
+    levels = plan[:plan.index("Expand")]
+    assert "customer_id" not in levels
