@@ -105,6 +105,16 @@ def broadcast_if_small(
     return df, False
 
 
+def hashed_side(df: DataFrame, max_bytes: int = 32 * 1024 * 1024) -> DataFrame:
+    """``df`` as the side of a join that is looked up by hash, so that the other side is never sorted.
+
+    A side under ``max_bytes`` goes whole to every task; of a larger one each
+    task holds the rows of its own keys.  Meant for the side with few rows per key.
+    """
+    side, small = broadcast_if_small(df, max_bytes)
+    return side if small else df.hint("shuffle_hash")
+
+
 def join_on(l: DataFrame, r: DataFrame, keys: str | Sequence[str], how: str) -> DataFrame:
     """Equi-join on same-named key columns; the key appears once."""
     keys = _keys(keys)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import full_name
 from quarry.operators.enrichment import FILL_SLACK_BYTES, clean_customers, clean_transactions
 from quarry.operators.joins import (
+    hashed_side,
     join_anti,
     join_broadcast,
     join_copartitioned as _join_copartitioned,
@@ -30,8 +31,14 @@ def _pair(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base, "transaction_records"), read_table(spark, base, "customer_records")
 
 
+def _pair_to_look_up(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Both tables; the join finds customers by hash, so a very active one's transactions are not sorted in one task."""
+    tx, cu = _pair(spark, base)
+    return tx, hashed_side(cu)
+
+
 def join_inner_customers(spark: SparkSession, base: str) -> DataFrame:
-    return join_inner(*_pair(spark, base), "customer_id").select(*JOINED_COLUMNS)
+    return join_inner(*_pair_to_look_up(spark, base), "customer_id").select(*JOINED_COLUMNS)
 
 
 def join_left_customers(spark: SparkSession, base: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Plan properties the jobs rely on at scale, read from ``explain`` output."""
 
 from quarry.operators.ordering import sample_rows
+from quarry.operators.joins import hashed_side
 from quarry.plans import customers, enrichment, profiles, transactions
 from tests.plan_text import plan_text
 
@@ -46,6 +47,13 @@ def test_key_sample_is_repeatable_arithmetic(spark):
     assert got == want
 
 
+def test_joins_with_customers_do_not_sort_the_feed(spark, small, monkeypatch):
+    monkeypatch.setattr(customers, "hashed_side", lambda df: hashed_side(df, max_bytes=0))
+    for job in (customers.join_inner_customers,):
+        plan = plan_text(job(spark, small))
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_subtotals_count_customers_without_gathering_their_ids(spark, small):
     plan = plan_text(enrichment.revenue_subtotals_job(spark, small), "simple")
     levels = plan[:plan.index("Expand")]
