@@ -42,7 +42,7 @@ def join_inner_customers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def join_left_customers(spark: SparkSession, base: str) -> DataFrame:
-    return join_left(*_pair(spark, base), "customer_id").select(*JOINED_COLUMNS)
+    return join_left(*_pair_to_look_up(spark, base), "customer_id").select(*JOINED_COLUMNS)
 
 
 def join_right_customers(spark: SparkSession, base: str) -> DataFrame:

@@ -49,7 +49,7 @@ def test_key_sample_is_repeatable_arithmetic(spark):
 
 def test_joins_with_customers_do_not_sort_the_feed(spark, small, monkeypatch):
     monkeypatch.setattr(customers, "hashed_side", lambda df: hashed_side(df, max_bytes=0))
-    for job in (customers.join_inner_customers,):
+    for job in (customers.join_inner_customers, customers.join_left_customers):
         plan = plan_text(job(spark, small))
         assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
