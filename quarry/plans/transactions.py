@@ -17,7 +17,7 @@ from quarry.operators.enrichment import (
     derive_transaction_columns,
 )
 from quarry.operators.ordering import estimate_rows, limit_rows, sample_file_rows, sort_rows
-from quarry.operators.partitioning import cache_reused, partition_sizes, repartition_by_key
+from quarry.operators.partitioning import cache_reused, partition_sizes, repartition_by_key, spread_by_key
 from quarry.operators.windows import window_time_series
 from quarry.plans.enrichment import DERIVED_TRANSACTIONS_CTE, VALID_TRANSACTIONS_CTE
 from quarry.session import read_table, run_dir
@@ -74,11 +74,12 @@ def customer_spend_totals(spark: SparkSession, base: str) -> DataFrame:
 def customer_activity_span(spark: SparkSession, base: str) -> DataFrame:
     """First and last booking day, valid transactions and distinct active days per customer."""
     dated = clean_transactions(_tx(spark, base)).where(F.col("transaction_date").isNotNull())
-    return dated.groupBy("customer_id").agg(
+    days = spread_by_key(dated.select("customer_id", "transaction_date"), "customer_id", "transaction_date")
+    return days.groupBy("customer_id", "transaction_date").agg(F.count(F.lit(1)).alias("n")).groupBy("customer_id").agg(
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
-        F.count(F.lit(1)).alias("n"),
-        F.countDistinct("transaction_date").alias("active_days"),
+        F.sum("n").alias("n"),
+        F.count(F.lit(1)).alias("active_days"),
     )
 
 
