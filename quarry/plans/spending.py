@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.enrichment import clean_transactions, derive_transaction_columns
+from quarry.operators.partitioning import spread_by_key
 from quarry.plans.enrichment import DERIVED_TRANSACTIONS_CTE, VALID_TRANSACTIONS_CTE
 from quarry.session import read_table, run_dir
 from quarry.sinks.files import replace_partitions
@@ -88,7 +89,8 @@ def usual_amounts(valid: DataFrame) -> DataFrame:
     large share of the feed is never sorted as a whole.
     """
     band = F.floor(F.log2("amount") * 64)
-    amounts = valid.groupBy("customer_id", "amount").agg(F.count(F.lit(1)).alias("n")).withColumn("band", band)
+    spread = spread_by_key(valid.select("customer_id", "amount"), "customer_id", "amount")
+    amounts = spread.groupBy("customer_id", "amount").agg(F.count(F.lit(1)).alias("n")).withColumn("band", band)
     by_band = Window.partitionBy("customer_id").orderBy("band")
     middle = F.floor((F.sum("n").over(Window.partitionBy("customer_id")) + 1) / 2)
     bands = (amounts.groupBy("customer_id", "band").agg(F.sum("n").alias("n"))
@@ -96,7 +98,7 @@ def usual_amounts(valid: DataFrame) -> DataFrame:
              .where("upto >= middle and upto - n < middle")
              .select("customer_id", "band", F.expr("middle - (upto - n)").alias("place")))
     in_band = Window.partitionBy("customer_id", "band").orderBy("amount")
-    return (amounts.join(bands, ["customer_id", "band"])
+    return (amounts.join(bands.hint("shuffle_hash"), ["customer_id", "band"])
             .withColumn("upto", F.sum("n").over(in_band))
             .where("upto >= place")
             .groupBy("customer_id").agg(F.min("amount").alias("usual_amount")))
@@ -105,7 +107,8 @@ def usual_amounts(valid: DataFrame) -> DataFrame:
 def unusual_transactions(spark: SparkSession, base: str, factor: float = 10) -> DataFrame:
     """Transactions above ``factor`` times their customer's median amount, for review."""
     valid = _valid(spark, base)
-    return (valid.join(usual_amounts(valid), "customer_id")
+    # One row per customer is looked up by hash, so the feed is not sorted.
+    return (valid.join(usual_amounts(valid).hint("shuffle_hash"), "customer_id")
             .where(F.col("amount") > factor * F.col("usual_amount"))
             .select(*valid.columns, "usual_amount"))
 

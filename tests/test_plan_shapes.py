@@ -3,7 +3,7 @@
 from quarry.operators.ordering import sample_rows
 from quarry.operators.joins import hashed_side
 from quarry.operators.partitioning import spread_by_key
-from quarry.plans import customers, enrichment, profiles, transactions
+from quarry.plans import customers, enrichment, profiles, spending, transactions
 from tests.plan_text import plan_text
 
 
@@ -56,11 +56,15 @@ def test_joins_with_customers_do_not_sort_the_feed(spark, small, monkeypatch):
 
 
 def test_groups_with_many_keys_keep_their_partitions_apart(spark, small):
-    for job in (transactions.customer_activity_span,):
+    for job in (transactions.customer_activity_span, spending.unusual_transactions):
         assert "REPARTITION_BY_NUM" in plan_text(job(spark, small))
     assert spread_by_key(spark.range(10), "id").rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_unusual_amounts_do_not_sort_the_feed(spark, small):
+    assert "SortMergeJoin" not in plan_text(spending.unusual_transactions(spark, small))
+
+
 def test_subtotals_count_customers_without_gathering_their_ids(spark, small):
     plan = plan_text(enrichment.revenue_subtotals_job(spark, small), "simple")
     levels = plan[:plan.index("Expand")]
