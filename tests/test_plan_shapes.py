@@ -62,7 +62,8 @@ def test_groups_with_many_keys_keep_their_partitions_apart(spark, small):
 
 
 def test_unusual_amounts_do_not_sort_the_feed(spark, small):
-    assert "SortMergeJoin" not in plan_text(spending.unusual_transactions(spark, small))
+    for job in (spending.unusual_transactions, spending.review_cases):
+        assert "SortMergeJoin" not in plan_text(job(spark, small))
 
 
 def test_subtotals_count_customers_without_gathering_their_ids(spark, small):
