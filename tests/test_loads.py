@@ -4,12 +4,15 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from quarry.operators.enrichment import TRANSACTION_SCHEMA
 from quarry.plans import loads, profiles, transactions
 from quarry.plans.messages import PARSED_SCHEMA
 from quarry.session import read_table, run_dir
+from quarry.sinks import files
 from quarry.sources.files import read_if_exists
 from quarry.sources.kafka import stream_read_files
 from quarry.streaming.messages import parsed_messages
+from tests.plan_text import plan_text
 
 
 def test_split_order_and_repeats_of_deliveries_do_not_matter(spark, odd):
@@ -67,3 +70,24 @@ def test_profiles_match_messages_applied_one_by_one(spark, odd):
     assert refreshed.count() == len(got) and got == state
     again = profiles.apply_updates(refreshed.drop("updated_at"), read_table(spark, odd, "message_records"))
     assert {r.id: [r.details, r["items"], r.updated_at] for r in again.collect()} == state
+
+
+def written_plans(monkeypatch):
+    """Plans of what the loads write, in order."""
+    plans, write = [], files.write_partitioned
+
+    def noted(df, *args, **options):
+        plans.append(plan_text(df))
+        write(df, *args, **options)
+
+    monkeypatch.setattr(files, "write_partitioned", noted)
+    return plans
+
+
+def test_new_rows_are_found_without_a_join(spark, tmp_path, monkeypatch):
+    plans = written_plans(monkeypatch)
+    rows = spark.createDataFrame([(1, 1, 5.0, "2024-01-01"), (1, 1, 5.0, "2024-01-01"), (2, 1, 7.0, None)], TRANSACTION_SCHEMA)
+    for _ in range(2):
+        loads.load_transactions(rows, str(tmp_path / "data"))
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+    assert spark.read.parquet(str(tmp_path / "data")).count() == 2
