@@ -91,3 +91,12 @@ def test_new_rows_are_found_without_a_join(spark, tmp_path, monkeypatch):
         loads.load_transactions(rows, str(tmp_path / "data"))
     assert len(plans) == 2 and not any("Join" in plan for plan in plans)
     assert spark.read.parquet(str(tmp_path / "data")).count() == 2
+
+
+def test_statements_load_new_rows_without_a_join(spark, tmp_path, monkeypatch):
+    plans = written_plans(monkeypatch)
+    rows = spark.createDataFrame([(1, 1, 5.0, "2024-01-01"), (2, 1, 7.0, "2024-01-02")], TRANSACTION_SCHEMA)
+    for part in (rows.limit(1), rows):
+        loads.load_statements(part, str(tmp_path / "data"), str(tmp_path / "statements"))
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "statements")).select("transactions", "revenue").collect()] == [(2, 12.0)]
