@@ -155,7 +155,7 @@ def conflicting_transaction_ids(spark: SparkSession, base: str) -> DataFrame:
     """
     tx = _tx(spark, base).where(F.col("transaction_id").isNotNull())
     # one shuffle by id serves both groupings
-    versions = tx.repartition("transaction_id").groupBy(*tx.columns).agg(F.count(F.lit(1)).alias("c"))
+    versions = spread_by_key(tx, "transaction_id").groupBy(*tx.columns).agg(F.count(F.lit(1)).alias("c"))
     return (
         versions.groupBy("transaction_id")
         .agg(

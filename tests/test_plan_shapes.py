@@ -56,7 +56,7 @@ def test_joins_with_customers_do_not_sort_the_feed(spark, small, monkeypatch):
 
 
 def test_groups_with_many_keys_keep_their_partitions_apart(spark, small):
-    for job in (transactions.customer_activity_span, spending.unusual_transactions):
+    for job in (transactions.customer_activity_span, transactions.conflicting_transaction_ids, spending.unusual_transactions):
         assert "REPARTITION_BY_NUM" in plan_text(job(spark, small))
     assert spread_by_key(spark.range(10), "id").rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
