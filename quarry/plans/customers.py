@@ -50,7 +50,7 @@ def join_right_customers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def join_full_customers(spark: SparkSession, base: str) -> DataFrame:
-    return join_full(*_pair(spark, base), "customer_id").select(*JOINED_COLUMNS)
+    return join_full(*_pair_to_look_up(spark, base), "customer_id").select(*JOINED_COLUMNS)
 
 
 def join_semi_customers(spark: SparkSession, base: str) -> DataFrame:
