@@ -46,7 +46,7 @@ def join_left_customers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def join_right_customers(spark: SparkSession, base: str) -> DataFrame:
-    return join_right(*_pair(spark, base), "customer_id").select(*JOINED_COLUMNS)
+    return join_right(*_pair_to_look_up(spark, base), "customer_id").select(*JOINED_COLUMNS)
 
 
 def join_full_customers(spark: SparkSession, base: str) -> DataFrame:

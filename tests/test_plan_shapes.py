@@ -53,7 +53,7 @@ def test_joins_with_customers_do_not_sort_the_feed(spark, small, monkeypatch):
     for job in (customers.join_inner_customers, customers.join_left_customers):
         plan = plan_text(job(spark, small))
         assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
-    for job in (customers.join_full_customers,):
+    for job in (customers.join_right_customers, customers.join_full_customers):
         assert "ShuffledHashJoin" in plan_text(job(spark, small))
 
 
