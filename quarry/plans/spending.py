@@ -86,15 +86,15 @@ def usual_amounts(valid: DataFrame) -> DataFrame:
 
     Counts per narrow amount band tell in which band the median lies; only the
     distinct amounts of that band are then put in order.  So a customer with a
-    large share of the feed is never sorted as a whole.
+    large share of the feed is never sorted as a whole.  The feed is divided by
+    customer and band once, and all steps but the search for the band stay there.
     """
-    band = F.floor(F.log2("amount") * 64)
-    spread = spread_by_key(valid.select("customer_id", "amount"), "customer_id", "amount")
-    amounts = spread.groupBy("customer_id", "amount").agg(F.count(F.lit(1)).alias("n")).withColumn("band", band)
+    banded = valid.select("customer_id", F.floor(F.log2("amount") * 64).alias("band"), "amount")
+    amounts = spread_by_key(banded, "customer_id", "band").groupBy("customer_id", "band", "amount").agg(F.count(F.lit(1)).alias("n"))
     by_band = Window.partitionBy("customer_id").orderBy("band")
     middle = F.floor((F.sum("n").over(Window.partitionBy("customer_id")) + 1) / 2)
-    bands = (amounts.groupBy("customer_id", "band").agg(F.sum("n").alias("n"))
-             .select("customer_id", "band", "n", F.sum("n").over(by_band).alias("upto"), middle.alias("middle"))
+    counts = spread_by_key(amounts.groupBy("customer_id", "band").agg(F.sum("n").alias("n")), "customer_id")
+    bands = (counts.select("customer_id", "band", "n", F.sum("n").over(by_band).alias("upto"), middle.alias("middle"))
              .where("upto >= middle and upto - n < middle")
              .select("customer_id", "band", F.expr("middle - (upto - n)").alias("place")))
     in_band = Window.partitionBy("customer_id", "band").orderBy("amount")

@@ -4,6 +4,7 @@ from quarry.operators.ordering import sample_rows
 from quarry.operators.joins import hashed_side
 from quarry.operators.partitioning import spread_by_key
 from quarry.plans import customers, enrichment, profiles, spending, transactions
+from quarry.session import read_table
 from tests.plan_text import plan_text
 
 
@@ -68,6 +69,12 @@ def test_unusual_amounts_do_not_sort_the_feed(spark, small):
         assert "SortMergeJoin" not in plan_text(job(spark, small))
 
 
+def test_medians_move_no_grouped_amounts(spark, small):
+    valid = enrichment.clean_transactions(read_table(spark, small, "transaction_records"))
+    # Only the bands with a median and the medians themselves are moved in partitions that may be merged.
+    assert plan_text(spending.usual_amounts(valid), "simple").count("ENSURE_REQUIREMENTS") == 2
+
+
 def test_subtotals_count_customers_without_gathering_their_ids(spark, small):
     plan = plan_text(enrichment.revenue_subtotals_job(spark, small), "simple")
     levels = plan[:plan.index("Expand")]
