@@ -72,8 +72,8 @@ def derive_transaction_columns(df: DataFrame) -> DataFrame:
 FILL_SLACK_BYTES = 3 * len("Unknown")
 
 
-def attach_customers(transactions: DataFrame, customers: DataFrame,
-                     broadcast: bool | None = None, raw_customers: DataFrame | None = None) -> DataFrame:
+def attach_customers(transactions: DataFrame, customers: DataFrame, broadcast: bool | None = None,
+                     raw_customers: DataFrame | None = None, by_category: bool = False) -> DataFrame:
     """Left lookup of each transaction's customer, then ``full_name``.
 
     The customer side is broadcast when it measures under the broadcast
@@ -81,13 +81,18 @@ def attach_customers(transactions: DataFrame, customers: DataFrame,
     transaction without a customer keeps null names and an empty full_name.
     Given ``raw_customers`` (the input of ``clean_customers``), the size
     check measures that scan instead of computing the dedup twice.
+
+    ``by_category`` gathers the rows by category, for a write partitioned by
+    it.  Broadcast names are looked up after that shuffle, so it moves narrow rows.
     """
     if broadcast is None:
-        dim, _ = broadcast_if_small(customers, bound=raw_customers, slack_per_row=FILL_SLACK_BYTES)
-    elif broadcast:
-        dim = F.broadcast(customers)
-    else:
-        dim = customers
-    return transactions.join(dim, "customer_id", "left").withColumn(
-        "full_name", full_name("first_name", "last_name")
-    )
+        _, broadcast = broadcast_if_small(customers, bound=raw_customers, slack_per_row=FILL_SLACK_BYTES)
+    sides = [customers]
+    if by_category and broadcast:
+        sides = [customers.select("customer_id", "category"), customers.drop("category")]
+    found = transactions
+    for i, side in enumerate(sides):
+        found = found.join(F.broadcast(side) if broadcast else side, "customer_id", "left")
+        if by_category and i == 0:
+            found = found.hint("rebalance", "category")
+    return found.withColumn("full_name", full_name("first_name", "last_name"))

@@ -84,16 +84,14 @@ def run_enrichment(
 
         # The dimension is computed once, kept, and measured before it is broadcast.
         kept = cu_clean.persist(StorageLevel.MEMORY_AND_DISK)
-        if broadcast is None:
-            dim, used_broadcast = broadcast_if_small(kept)
-        else:
-            dim, used_broadcast = (F.broadcast(kept), True) if broadcast else (kept, False)
+        used_broadcast = broadcast_if_small(kept)[1] if broadcast is None else broadcast
         t1 = time.monotonic()
 
+        # Columns that follow from others are derived behind the shuffle by category.
         enriched = rec.mark(
-            attach_customers(derive_transaction_columns(tx_clean), dim, broadcast=False), "joined"
+            derive_transaction_columns(attach_customers(tx_clean, kept, used_broadcast, by_category=True)), "joined"
         )
-        write_partitioned(enriched, out_path, ["category"], mode="overwrite", cluster=True)
+        write_partitioned(enriched, out_path, ["category"], mode="overwrite", open_files=50)
         t2 = time.monotonic()
         log.info("customers read: %d rows", rec.rows("cu_in"))
         log.info("transactions read: %d rows", rec.rows("tx_in"))

@@ -4,9 +4,11 @@ import datetime as dt
 
 import pytest
 
+from quarry.operators.enrichment import attach_customers, clean_customers
 from quarry.plans import enrichment
 from quarry.session import run_dir
 from quarry.sinks.files import write_csv
+from tests.plan_text import plan_text
 
 # Made-up transactions: a valid row and its re-sent copy, an unknown customer,
 # zero and negative amounts, NaN, a null id, bad and padded dates.
@@ -53,6 +55,19 @@ def test_enrichment_job(spark):
     assert metrics["write"].rows_out == 5
 
 
+def test_names_are_looked_up_behind_the_shuffle_by_category(spark):
+    tx = spark.createDataFrame(TX, "transaction_id bigint, customer_id bigint, amount double, transaction_date string")
+    cu = clean_customers(spark.createDataFrame(CU, "customer_id bigint, first_name string, last_name string, category string"))
+    plan = attach_customers(tx, cu, broadcast=True, by_category=True)
+    text = plan_text(plan, "simple")
+    shuffle = text.index("REBALANCE")
+    assert "BroadcastHashJoin" in text[:shuffle] and "BroadcastHashJoin" in text[shuffle:]
+    want = attach_customers(tx, cu, broadcast=False)
+    for broadcast in (True, False):
+        got = attach_customers(tx, cu, broadcast=broadcast, by_category=True).select(*want.columns)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
 def test_enrichment_job_fails_cleanly(spark):
     d = run_dir(spark, "enrich-missing")
     with pytest.raises(Exception):
