@@ -100,3 +100,13 @@ def test_statements_load_new_rows_without_a_join(spark, tmp_path, monkeypatch):
         loads.load_statements(part, str(tmp_path / "data"), str(tmp_path / "statements"))
     assert len(plans) == 2 and not any("Join" in plan for plan in plans)
     assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "statements")).select("transactions", "revenue").collect()] == [(2, 12.0)]
+
+
+def test_rows_are_compared_where_they_are_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "PART_ROWS", 2)
+    plans = written_plans(monkeypatch)
+    rows = spark.createDataFrame([(n, 1, 5.0, "2024-01-01" if n % 7 else None) for n in range(20)], TRANSACTION_SCHEMA)
+    for part in (rows.where("transaction_id < 9"), rows.union(rows), rows):
+        loads.load_transactions(part, str(tmp_path / "data"))
+    assert len(plans) == 3 and all("REPARTITION_BY_COL" in plan and "ENSURE_REQUIREMENTS" not in plan for plan in plans)
+    assert sorted(r.transaction_id for r in spark.read.parquet(str(tmp_path / "data")).collect()) == list(range(20))
