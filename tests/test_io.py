@@ -9,6 +9,7 @@ from pyspark.sql.utils import AnalysisException
 from quarry import sinks, sources
 from quarry.plans.contacts import run_job, uppercase_csv_job
 from quarry.session import run_dir
+from quarry.sinks.files import OPEN_FILES_CONF, write_partitioned
 from tests.plan_text import plan_text
 
 # Made-up contact rows with awkward text: delimiters, quotes, line breaks, blanks.
@@ -125,3 +126,13 @@ def test_run_job_reports_status(spark):
     assert wet.status == 0 and spark.read.parquet(f"{d}/wet").count() == 3
     failing = run_job(spark, f"{d}/nothing-here", f"{d}/x", [])
     assert failing.status == 1
+
+
+def test_files_kept_open_hold_the_same_rows(spark, tmp_path):
+    df = spark.range(100).selectExpr("id", "cast(id % 7 as string) as k")
+    before = spark.conf.get(OPEN_FILES_CONF)
+    for n in (0, 3, 50):
+        write_partitioned(df, str(tmp_path / f"{n}"), ["k"], open_files=n)
+        got = spark.read.schema("id bigint, k string").parquet(str(tmp_path / f"{n}"))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, df.collect()))
+        assert spark.conf.get(OPEN_FILES_CONF) == before
