@@ -15,7 +15,6 @@ result; other columns of the input take no part.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Mapping
@@ -25,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import documents, slices
+from quarry.llm.common import Words, documents, slices
 from quarry.session import stored
 
 CAPACITY = 2048
@@ -34,9 +33,19 @@ VOCABULARY = "word_bpe_49k.json"
 #: Pieces that one task numbers at most, about.
 _NUMBERED = 1_000_000
 _KNOWN_WORDS = 600_000
+#: Texts encoded at once: a longer slice repeats more of its words.
+_SLICE_BYTES = 1 << 22
 
-# sentence marks after a letter (a-z or a lower-case Latin-1 letter) are tokens of their own
-_MARKS = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\xa0-\xb6\xb8-\xbf]))([.,;:!?]+)(?=[ \t-\r]|$)")
+# Symbols that end a word are tokens of their own after a letter (a-z or Latin-1).  An apostrophe may open
+# a contraction, so it is not among them.
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_SYMBOL = np.zeros(256, bool)
+_SYMBOL[[c for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'"]] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[97:123] = True
+_LATIN = np.zeros(256, bool)
+_LATIN[[c for c in range(0x80, 0xC0) if c not in (0x97, 0xB7)]] = True
 
 
 class WordEncoder:
@@ -54,7 +63,9 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
-        self.special = [x.content.encode().lower() for x in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.special = [x.content.encode().lower() for x in added.values()]
+        self.divider = next(((x.content, i) for i, x in added.items() if not (x.lstrip or x.rstrip or x.single_word)), None)
         vocabulary = self.tokenizer.get_vocab()
         self.word_end = np.zeros(max(vocabulary.values()) + 1, bool)
         self.word_end[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -67,38 +78,80 @@ class WordEncoder:
             cls._loaded[key] = cls(definition)
         return cls._loaded[key]
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _remember(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray, gap: int) -> bool:
+        """Cut ``ids`` behind each word, leaving out ``gap`` ids between words; False if there are not as many cuts as words."""
+        if len(ends) != len(words) or ends[-1] != len(ids):
+            return False
+        raw, start = ids.tobytes(), 0
+        for word, end in zip(words, (ends * 4).tolist(), strict=True):
+            self.known[word] = raw[start:end]
+            start = end + 4 * gap
+        return True
+
     def _learn(self, words: list[bytes]) -> None:
+        """Encode new words as few long texts, which is faster than one by one."""
         plain, other = [], []
         for word in words:
             text = word.decode("utf-8", "replace")
             (plain if text.isalpha() else other).append((word, text))
         if plain:
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join([t for _, t in plain])], add_special_tokens=False)[0].ids, "<u4")
-            cuts = np.flatnonzero(self.word_end[ids]) + 1
-            if len(cuts) == len(plain) and cuts[-1] == len(ids):
-                raw, start = ids.tobytes(), 0
-                for (word, _), end in zip(plain, (cuts * 4).tolist(), strict=True):
-                    self.known[word] = raw[start:end]
-                    start = end
-            else:
+            ids = self._ids(" ".join([t for _, t in plain]))
+            if not self._remember([w for w, _ in plain], ids, np.flatnonzero(self.word_end[ids]) + 1, 0):
                 other += plain
+        if other and self.divider:
+            token, token_id = self.divider
+            ids = self._ids(token.join([t for _, t in other]))
+            if self._remember([w for w, _ in other], ids, np.append(np.flatnonzero(ids == token_id), len(ids)), 1):
+                return
+        # a word may hold the dividing token itself
         for (word, _), e in zip(other, self.tokenizer.encode_batch_fast([t for _, t in other], add_special_tokens=False), strict=True):
             self.known[word] = np.array(e.ids, "<u4").tobytes()
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All words in a row, symbols at their ends apart, and where each text's words start."""
+        words = Words(texts)
+        data, starts, ends = _LOWER[words.data], words.starts, words.ends
+        as_written = np.zeros(words.docs + 1, bool)
+        low = data.tobytes()
+        for special in self.special:
+            at = low.find(special)
+            while at >= 0:
+                # lower-casing must not turn ordinary text into a special token
+                k = int(np.searchsorted(words.offsets, at, side="right")) - 1
+                as_written[k] = True
+                data[words.offsets[k] : words.offsets[k + 1]] = words.data[words.offsets[k] : words.offsets[k + 1]]
+                at = low.find(special, max(at + 1, int(words.offsets[k + 1])))
+        symbol = _SYMBOL[data]
+        runs = np.flatnonzero(symbol[1:] & ~symbol[:-1]) + 1
+        if len(runs):
+            word = np.flatnonzero(symbol[ends - 1])
+            run = runs[np.maximum(np.searchsorted(runs, ends[word], side="left") - 1, 0)]
+            inside = (run > starts[word]) & (run < ends[word]) & ~as_written[words.doc[word]]
+            word, run = word[inside], run[inside]
+            letter = _LETTER[data[run - 1]] | (_LATIN[data[run - 1]] & (data[run - 2] == 0xC3))
+            word, run = word[letter], run[letter]
+            starts, ends = np.insert(starts, word + 1, run), np.insert(ends, word, run)
+        offsets = np.concatenate(([0], np.cumsum(ends - starts)))
+        rows = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[words.word_byte])])
+        return rows, np.searchsorted(starts, words.offsets)
+
+    def encode(self, texts: pa.Array | list[bytes]) -> list[bytes]:
+        """Ids of each text (null: none) as little-endian unsigned 32-bit integers."""
         if len(self.known) > _KNOWN_WORDS:
             self.known.clear()
-        split = []
-        for text in texts:
-            low = text.lower()
-            # lower-casing must not turn ordinary text into a special token
-            split.append(text.split() if any(s in low for s in self.special) else _MARKS.sub(rb" \1", low).split())
-        new = set().union(*split).difference(self.known) if split else set()
+        words, first = self._words(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.large_binary()))
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        new = [w for w in distinct if w not in self.known]
         if new:
-            self._learn(list(new))
-        known = self.known
-        return [b"".join([known[w] for w in words]) for words in split]
+            self._learn(new)
+        ids = pa.array(map(self.known.__getitem__, distinct), pa.large_binary(), size=len(distinct)).take(words.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[first].tolist() if len(ids) else [0] * len(first)
+        raw = memoryview(ids.buffers()[2] or b"")
+        return [bytes(raw[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
 
 
 def token_pieces(docs: DataFrame, definition: str, text: str = "text", doc_id: str = "doc_id", capacity: int = CAPACITY,
@@ -114,9 +167,9 @@ def token_pieces(docs: DataFrame, definition: str, text: str = "text", doc_id: s
     def batches(it):
         encoder = WordEncoder.load(definition)
         for batch in it:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", _SLICE_BYTES):
                 row, piece, length, crc, ids = [], [], [], [], []
-                for k, found in enumerate(encoder.encode([x or b"" for x in part.column("text").cast(pa.binary()).to_pylist()])):
+                for k, found in enumerate(encoder.encode(part.column("text"))):
                     found += end
                     for n, start in enumerate(range(0, len(found), step)):
                         cut = found[start : start + step]

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -205,6 +206,15 @@ def test_word_encoder_matches_the_tokenizer():
         assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_are_learnt_once_whatever_symbols_end_them():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY), encoding="utf-8") as f:
+        encoder = packing.WordEncoder(f.read())
+    texts = ["abc abc### ABC) straß&&& don't$", None, "", "abc."]
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+    assert set(encoder.known) == {x.encode() for x in ("abc", "###", ")", "straß", "&&&", "don't", "$", ".")}
+
+
 def test_plan_uses_every_piece_once():
     counts = {2048: 2, 1500: 3, 548: 2, 300: 4, 248: 2, 1000: 5, 48: 1, 7: 600, 1: 3}
     used = Counter()
