@@ -91,7 +91,7 @@ def run_enrichment(
         enriched = rec.mark(
             derive_transaction_columns(attach_customers(tx_clean, kept, used_broadcast, by_category=True)), "joined"
         )
-        write_partitioned(enriched, out_path, ["category"], mode="overwrite", open_files=50)
+        write_partitioned(enriched, out_path, ["category"], mode="overwrite", open_files=50, compression="zstd")
         t2 = time.monotonic()
         log.info("customers read: %d rows", rec.rows("cu_in"))
         log.info("transactions read: %d rows", rec.rows("tx_in"))

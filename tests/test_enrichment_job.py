@@ -55,6 +55,15 @@ def test_enrichment_job(spark):
     assert metrics["write"].rows_out == 5
 
 
+def test_published_files_are_packed_tightly(spark):
+    d = run_dir(spark, "enrich-packed")
+    write_csv(spark.createDataFrame(TX, "transaction_id bigint, customer_id bigint, amount double, transaction_date string"), f"{d}/tx")
+    write_csv(spark.createDataFrame(CU, "customer_id bigint, first_name string, last_name string, category string"), f"{d}/cu")
+    enrichment.run_enrichment(spark, f"{d}/tx", f"{d}/cu", f"{d}/out")
+    files = enrichment.read_enriched(spark, f"{d}/out").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_names_are_looked_up_behind_the_shuffle_by_category(spark):
     tx = spark.createDataFrame(TX, "transaction_id bigint, customer_id bigint, amount double, transaction_date string")
     cu = clean_customers(spark.createDataFrame(CU, "customer_id bigint, first_name string, last_name string, category string"))
